@@ -1,0 +1,167 @@
+"""What the tasks of :mod:`starcast.models.shared_boosting` do with their share of the rows.
+
+Rows travel in blocks: a ``trial``, a ``fold`` and the bytes of a NumPy record array. The nodes of a tree are
+numbered from the root, 1, so that node n has the children 2n and 2n + 1. This module imports nothing from the
+package, which lets Spark send it along with the tasks.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass, field
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+
+ROOT = 1
+ROWS_PER_BLOCK = 8192
+# Gradients are whole multiples of 1 / GRADIENT_UNITS. Their sums are then exact in any order of addition.
+GRADIENT_UNITS = 2**20
+
+_BLOCKS = pa.schema({"trial": pa.int32(), "fold": pa.int32(), "rows": pa.binary()})
+_PIECES = _BLOCKS.insert(2, pa.field("node", pa.int64())).insert(3, pa.field("salt", pa.int64()))
+_CELL_COLUMNS = ("trial", "fold", "node", "feature", "bin", "n_rows", "gradient")
+_OUTCOME_COLUMNS = ("trial", "fold", "positive", "prediction", "n_rows")
+
+
+def _batch(records: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([dict(zip(schema.names, record)) for record in records], schema)
+
+
+def _number_batch(names: tuple[str, ...], *columns) -> pa.RecordBatch:
+    return pa.record_batch([column.astype(np.int64) for column in np.broadcast_arrays(*columns)], names=names)
+
+
+@dataclass
+class BoostingTasks:
+    """What every task must know to grow the current tree of each (trial, fold) fit."""
+
+    n_features: int
+    n_bins: int
+    n_folds: int
+    min_leaf_rows: int
+    max_depths: dict[int, int]
+    learning_rates: dict[int, float]
+    stage: int = 1
+    # What has been decided for the nodes that are too large for one task, by (trial, fold, node).
+    splits: dict[tuple[int, int, int], tuple[int, int]] = field(default_factory=dict)
+    leaves: dict[tuple[int, int, int], float] = field(default_factory=dict)
+
+    @property
+    def _record(self) -> np.dtype:
+        return np.dtype([("bins", "u1", self.n_features), ("sign", "i1"), ("held_out", "?"), ("margin", "f8")])
+
+    def copy_per_fit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn rows of ``bins``, ``positive`` and ``fold`` into blocks, one copy for each fit."""
+        for batch in batches:
+            rows = np.zeros(batch.num_rows, self._record)
+            rows["bins"] = batch["bins"].flatten().to_numpy().reshape(-1, self.n_features)
+            rows["sign"] = 2 * batch["positive"].to_numpy() - 1
+            for fold in range(self.n_folds):
+                rows["held_out"] = batch["fold"].to_numpy() == fold
+                yield _batch([(trial, fold, rows.tobytes()) for trial in self.max_depths], _BLOCKS)
+
+    def count_cells(self, nodes: set[tuple], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count the train rows and sum their gradients per feature and bin, in each of the given nodes."""
+        for key, rows in self._rows_by_node(batches):
+            if key in nodes:
+                train = rows[~rows["held_out"]]
+                counts, sums = self._histograms(np.zeros(len(train), int), 1, train["bins"], self._gradients(train))
+                filled = np.nonzero(counts[0])
+                yield _number_batch(_CELL_COLUMNS, *key, *filled, counts[0][filled], sums[0][filled])
+
+    def cut_by_node(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut blocks into pieces by the node that the decided splits lead their rows to.
+
+        A leaf may be of any size. Its rows need not meet, so each of its pieces gets its own ``salt``.
+        """
+        salts = count(TaskContext.get().partitionId() << 32)
+        for key, rows in self._rows_by_node(batches):
+            is_leaf = key in self.leaves
+            yield _batch([(*key, next(salts) if is_leaf else 0, block) for block in self._packed(rows)], _PIECES)
+
+    def finish_node(self, pieces: pa.Table) -> pa.Table:
+        """Grow the rest of the tree below one node, and add its leaf values to the rows' margins."""
+        key = trial, fold, node = tuple(pieces[name][0].as_py() for name in ("trial", "fold", "node"))
+        rows = self._unpacked(pieces["rows"].to_pylist())
+        if key in self.leaves:
+            values = self.leaves[key]
+        else:
+            values = self._leaf_values(rows, levels=self.max_depths[trial] - node.bit_length() + 1)
+        rows["margin"] += values / GRADIENT_UNITS * (1 if self.stage == 1 else self.learning_rates[trial])
+        return pa.table(_batch([(trial, fold, block) for block in self._packed(rows)], _BLOCKS))
+
+    def count_outcomes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Count each fit's held-out rows per true label and prediction."""
+        cells = np.arange(4)
+        for fit, rows in self._rows_by_fit(batches):
+            held_out = rows[rows["held_out"]]
+            counts = np.bincount(2 * (held_out["sign"] > 0) + (held_out["margin"] > 0), minlength=4)
+            yield _number_batch(_OUTCOME_COLUMNS, *fit, cells // 2, cells % 2, counts)
+
+    def _packed(self, rows: np.ndarray) -> list[bytes]:
+        return [rows[start : start + ROWS_PER_BLOCK].tobytes() for start in range(0, len(rows), ROWS_PER_BLOCK)]
+
+    def _unpacked(self, blocks: list[bytes]) -> np.ndarray:
+        return np.frombuffer(bytearray().join(blocks), self._record)
+
+    def _rows_by_fit(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
+        for batch in batches:
+            blocks = defaultdict(list)
+            for block in batch.to_pylist():
+                blocks[block["trial"], block["fold"]].append(block["rows"])
+            for fit, own in blocks.items():
+                yield fit, self._unpacked(own)
+
+    def _rows_by_node(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, np.ndarray]]:
+        for fit, all_rows in self._rows_by_fit(batches):
+            pending = [(ROOT, all_rows)]
+            while pending:
+                node, rows = pending.pop()
+                if len(rows) and (*fit, node) in self.splits:
+                    feature, last_left_bin = self.splits[(*fit, node)]
+                    left = rows["bins"][:, feature] <= last_left_bin
+                    pending += [(2 * node, rows.compress(left)), (2 * node + 1, rows.compress(~left))]
+                elif len(rows):
+                    yield (*fit, node), rows
+
+    def _gradients(self, rows: np.ndarray) -> np.ndarray:
+        """What the tree is fitted to: first the labels as -1 and 1, then the log loss's negative gradient."""
+        sign = rows["sign"].astype(float)
+        target = sign if self.stage == 1 else 4 * sign / (1 + np.exp(2 * sign * rows["margin"]))
+        return np.rint(target * GRADIENT_UNITS)
+
+    def _histograms(self, node: np.ndarray, n_nodes: int, bins: np.ndarray, gradients: np.ndarray) -> tuple:
+        """Row counts and gradient sums, each by node, feature and bin."""
+        shape = (n_nodes, self.n_features, self.n_bins)
+        cell = ((node[:, None] * self.n_features + np.arange(self.n_features)) * self.n_bins + bins).ravel()
+        counts = np.bincount(cell, minlength=np.prod(shape))
+        sums = np.bincount(cell, gradients.repeat(self.n_features), minlength=np.prod(shape))
+        return counts.reshape(shape), sums.reshape(shape)
+
+    def _best_splits(self, counts: np.ndarray, sums: np.ndarray) -> tuple:
+        """Per node: whether any split reduces the variance, and the best one's feature and last left bin."""
+        n_left, sum_left = counts.cumsum(axis=2, dtype=float), sums.cumsum(axis=2)
+        n_all, sum_all = n_left[:, :1, -1:], sum_left[:, :1, -1:]
+        n_right = n_all - n_left
+        gain = (sum_left * n_all - sum_all * n_left) ** 2 / np.maximum(n_left * n_right, 1)
+        gain = (gain * (np.minimum(n_left, n_right) >= self.min_leaf_rows)).reshape(len(counts), -1)
+        return gain.max(axis=1) > 0, *np.divmod(gain.argmax(axis=1), self.n_bins)
+
+    def _leaf_values(self, rows: np.ndarray, levels: int) -> np.ndarray:
+        """Each row's leaf value in a tree grown on the train rows among them; held-out rows only follow."""
+        bins, trains, gradients = np.ascontiguousarray(rows["bins"]), ~rows["held_out"], self._gradients(rows)
+        values = np.zeros(len(rows))
+        active, node, n_nodes = np.arange(len(rows)), np.zeros(len(rows), int), 1
+        while n_nodes:
+            train, train_node = active[trains[active]], node[trains[active]]
+            counts, sums = self._histograms(train_node, n_nodes, bins[train], gradients[train])
+            values[active] = (sums[:, 0].sum(axis=1) / np.maximum(counts[:, 0].sum(axis=1), 1))[node]
+            if levels == 0:
+                break
+            splits, feature, last_left_bin = self._best_splits(counts, sums)
+            active, node = active[splits[node]], node[splits[node]]
+            node = 2 * (splits.cumsum() - 1)[node] + (bins[active, feature[node]] > last_left_bin[node])
+            n_nodes, levels = 2 * splits.sum(), levels - 1
+        return values

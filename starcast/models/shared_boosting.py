@@ -1,0 +1,132 @@
+"""Cross-validation of many boosting settings in shared Spark jobs.
+
+MLlib needs a job for each level of each boosted tree, which comes to about 100,000 jobs for 20 settings and
+five folds. Here every (trial, fold) fit grows its current tree in the same jobs, by MLlib's boosting rule and
+in the manner of PLANET (Panda et al., VLDB 2009):
+
+* The root, and every other node with too many rows for one task, is split from histograms that Spark sums
+  over all partitions.
+* The rows are then shuffled by node, and each task finishes the subtrees of its bounded nodes.
+
+Held-out rows travel with the train rows and pick up their margins on the way, so no model is ever collected.
+"""
+
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import replace
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starcast.columns import FEATURES, LABEL
+from starcast.models import boosting_tasks
+from starcast.models.boosting_tasks import ROOT, BoostingTasks
+from starcast.models.settings import MAX_DEPTH, N_BINS, BoostingSetting
+from starcast.models.training import min_leaf_rows
+from starcast.operators.quantiles import exact_quantiles
+from starcast.operators.splitting import N_FOLDS
+from starcast.storage.scratch import Scratch
+
+cloudpickle.register_pickle_by_value(boosting_tasks)
+
+# The most train rows of one node that a task is given.
+MAX_ROWS_PER_TASK = 1_000_000
+
+_BLOCKS = "trial int, fold int, rows binary"
+_PIECES = "trial int, fold int, node bigint, salt bigint, rows binary"
+_CELLS = "trial bigint, fold bigint, node bigint, feature bigint, bin bigint, n_rows bigint, gradient bigint"
+_OUTCOMES = "trial bigint, fold bigint, positive bigint, prediction bigint, n_rows bigint"
+
+# Per node, the split with the greatest reduction in variance; ties go to the lowest feature and bin.
+_BEST_SPLITS = """
+    WITH totals AS (
+        SELECT /*+ REPARTITION(trial, fold, node) */
+               trial, fold, node, feature, bin, sum(n_rows) AS n_rows, sum(gradient) AS gradient
+        FROM {cells} GROUP BY trial, fold, node, feature, bin),
+    cuts AS (
+        SELECT trial, fold, node, feature, bin,
+               double(sum(n_rows) OVER up_to_bin) AS n_left, double(sum(gradient) OVER up_to_bin) AS sum_left,
+               double(sum(n_rows) OVER all_bins) AS n_all, double(sum(gradient) OVER all_bins) AS sum_all
+        FROM totals
+        WINDOW up_to_bin AS (PARTITION BY trial, fold, node, feature ORDER BY bin),
+               all_bins AS (PARTITION BY trial, fold, node, feature)),
+    gains AS (
+        SELECT *, n_all - n_left AS n_right, sum_left * n_all - sum_all * n_left AS excess,
+               if(least(n_left, n_right) >= {min_leaf_rows}, excess * excess / (n_left * n_right), 0) AS gain
+        FROM cuts)
+    SELECT trial, fold, node, feature, bin, gain, n_left, n_right, sum_all / n_all AS mean
+    FROM (SELECT *, row_number() OVER (PARTITION BY trial, fold, node ORDER BY gain DESC, feature, bin) AS place
+          FROM gains)
+    WHERE place = 1"""
+
+
+def _bin_number(name: str, upper_edges: list[float]) -> Column:
+    return F.size(F.filter(F.lit(sorted(set(upper_edges))), lambda edge: edge < F.col(name)))
+
+
+def _split_large_nodes(blocks: DataFrame, tasks: BoostingTasks, rows_per_task: int) -> None:
+    """Record in ``tasks`` the top of each fit's tree, down to nodes that are leaves or fit in a task."""
+    large = {(trial, fold, ROOT) for trial in tasks.max_depths for fold in range(tasks.n_folds)}
+    while large:
+        cells = blocks.mapInArrow(partial(tasks.count_cells, large), _CELLS)
+        large = set()
+        for best in blocks.sparkSession.sql(_BEST_SPLITS, cells=cells, min_leaf_rows=tasks.min_leaf_rows).collect():
+            fit, depth = (best.trial, best.fold), best.node.bit_length() - 1
+            if best.gain > 0 and depth < tasks.max_depths[best.trial]:
+                tasks.splits[(*fit, best.node)] = (best.feature, best.bin)
+                sizes = {2 * best.node: best.n_left, 2 * best.node + 1: best.n_right}
+                large |= {(*fit, child) for child, size in sizes.items() if size > rows_per_task}
+            else:
+                tasks.leaves[(*fit, best.node)] = best.mean
+
+
+def _grow_trees(blocks: DataFrame, tasks: BoostingTasks, n_rows: int, rows_per_task: int) -> DataFrame:
+    """The blocks after one more tree has been added to every fit."""
+    _split_large_nodes(blocks, tasks, rows_per_task)
+    n_copies = len(tasks.max_depths) * tasks.n_folds
+    n_cores = blocks.sparkSession.sparkContext.defaultParallelism
+    group = ["trial", "fold", "node", "salt"]
+    return (
+        blocks.mapInArrow(tasks.cut_by_node, _PIECES)
+        .repartition(max(n_cores, math.ceil(n_copies * n_rows / rows_per_task)), *group)
+        .groupBy(*group)
+        .applyInArrow(lambda pieces: tasks.finish_node(pieces), _BLOCKS)
+    )
+
+
+def cross_validate_boosting(
+    folded: DataFrame, trials: Mapping[int, BoostingSetting], rows_per_task: int = MAX_ROWS_PER_TASK
+) -> Iterator[tuple[int, list[tuple]]]:
+    """Yield each trial as it finishes, with its held-out counts as (fold, label, prediction, n_rows)."""
+    edges = exact_quantiles(folded, FEATURES, [step / N_BINS for step in range(1, N_BINS)]).collect()
+    if not edges:
+        yield from ((trial, []) for trial in trials)
+        return
+    n_rows, edges_of = edges[0].n_rows, {row.feature: row.quantiles for row in edges}
+    bins = F.array(*(_bin_number(name, edges_of[name]) for name in FEATURES)).alias("bins")
+    start = BoostingTasks(
+        n_features=len(FEATURES),
+        n_bins=N_BINS,
+        n_folds=N_FOLDS,
+        min_leaf_rows=min_leaf_rows(n_rows),
+        max_depths={trial: min(setting.max_depth, MAX_DEPTH) for trial, setting in trials.items()},
+        learning_rates={trial: setting.learning_rate for trial, setting in trials.items()},
+    )
+    blocks = folded.select(bins, LABEL, "fold").mapInArrow(start.copy_per_fit, _BLOCKS)
+
+    scratch = Scratch(folded.sparkSession)
+    try:
+        for stage in range(1, max(setting.n_stages for setting in trials.values()) + 1):
+            running = {trial: depth for trial, depth in start.max_depths.items() if trials[trial].n_stages >= stage}
+            tasks = replace(start, stage=stage, max_depths=running, splits={}, leaves={})
+            grown = _grow_trees(blocks.where(F.col("trial").isin(*running)), tasks, n_rows, rows_per_task)
+            earlier, scratch = scratch, Scratch(folded.sparkSession)
+            blocks = scratch.store(grown)
+            earlier.release()
+            for trial in (trial for trial in running if trials[trial].n_stages == stage):
+                outcomes = blocks.where(F.col("trial") == trial).mapInArrow(start.count_outcomes, _OUTCOMES)
+                yield trial, list(map(tuple, outcomes.groupBy("fold", LABEL, "prediction").sum("n_rows").collect()))
+    finally:
+        scratch.release()

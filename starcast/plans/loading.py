@@ -17,7 +17,7 @@ from starcast.storage.tables import output_folder, write_reports, write_tables
 def load_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Parse all exports once: a table per feed, the ``quarantine`` and the ``load_report``."""
     parsed = csv_feeds.parse_exports(csv_feeds.read_exports(spark, data_dir))
-    records = csv_feeds.store_records(parsed, Scratch(spark))
+    records = Scratch(spark).store(csv_feeds.route_records(parsed), partition_by=("table",))
     tables = {feed: csv_feeds.feed_table(records, feed) for feed in csv_feeds.FEEDS}
     return tables | {"quarantine": csv_feeds.quarantined(records), "load_report": csv_feeds.load_report(records)}
 

@@ -15,7 +15,6 @@ from starcast.functions.numbers import parse_decimal, parse_whole
 from starcast.session import small_table
 from starcast.sources.shop import SCHEMAS, SHOP_TABLES, read_table, stream_table, table_path
 from starcast.storage.files import Location
-from starcast.storage.scratch import Scratch
 
 FEEDS = {feed: SCHEMAS[feed] for feed in (*SHOP_TABLES, "shop_sellers")}
 REVIEW_FEED = "shop_reviews"
@@ -164,26 +163,22 @@ def is_loaded() -> Column:
     return F.col("outcome") == LOADED
 
 
-def store_records(records: DataFrame, scratch: Scratch) -> DataFrame:
-    """Store parsed records so that the files are parsed once, whatever is derived from them.
-
-    The loaded records of a feed get their own ``table`` partition. Only refused ones keep their raw text.
-    """
-    routed = records.withColumns(
+def route_records(records: DataFrame) -> DataFrame:
+    """Add the ``table`` that a loaded record belongs in. Only the other records keep their raw text."""
+    return records.withColumns(
         {"table": F.when(is_loaded(), F.col("feed")), "record": F.when(~is_loaded(), F.col("record"))}
     )
-    return scratch.store(routed, partition_by=("table",))
 
 
-def feed_table(stored_records: DataFrame, feed: str) -> DataFrame:
+def feed_table(routed: DataFrame, feed: str) -> DataFrame:
     """The loaded records of one feed, with its declared columns."""
-    return stored_records.where(F.col("table") == feed).select(*FEEDS[feed])
+    return routed.where(F.col("table") == feed).select(*FEEDS[feed])
 
 
-def quarantined(stored_records: DataFrame) -> DataFrame:
+def quarantined(routed: DataFrame) -> DataFrame:
     """One row per refused file or record, with the reason."""
     return (
-        stored_records.where(F.col("table").isNull())
+        routed.where(F.col("table").isNull())
         .select("file_id", "feed", F.coalesce("outcome", "status").alias("reason"), "record_no", "record")
         .where(F.col("reason") != LOADED)
     )

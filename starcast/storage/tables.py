@@ -7,7 +7,7 @@ Nothing is overwritten or deleted. Each output is meant to have one writer at a
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, TypeVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,8 @@ from starcast.session import concurrently
 from starcast.storage.files import Location
 from starcast.storage.scratch import Scratch
 
+T = TypeVar("T")
+
 log = logging.getLogger(__name__)
 
 
@@ -45,13 +47,14 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
         return self.folder / names[-1]
 
-    def commit(self, write: Callable[[Location], None], **note: Any) -> None:
+    def commit(self, write: Callable[[Location], T], **note: Any) -> T:
         """Let ``write`` fill a new subfolder, and make that the newest version if it succeeds."""
         names = self.names()
         number = int(names[-1].partition("-")[0]) + 1 if names else 1
         name = f"{number:010d}-{uuid4().hex[:8]}"
-        write(self.folder / name)
+        written = write(self.folder / name)
         (self._log / f"{name}.json").create_json(note)
+        return written
 
 
 class Table:
@@ -76,18 +79,15 @@ class Table:
         """The number of the newest batch in the table, or -1 if there is none."""
         return self._versions.latest_note().get("batch", -1)
 
+    def stamp(self) -> str | None:
+        """The name of the input that the table was built from, if its writer gave one."""
+        return self._versions.latest_note().get("stamp")
+
     def replace(self, rows: DataFrame, **note: Any) -> DataFrame:
         """Make ``rows`` the table's content and return the stored table."""
         self._commit(rows, n_parts=1, **note)
         return self.read()
 
-    def ensure(self, stamp: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The stored table if it was built from the input called ``stamp``, else a newly built one."""
-        if self._versions.latest_note().get("stamp") == stamp:
-            log.info("Reusing %s", self.folder.path)
-            return self.read()
-        return self.replace(build(), stamp=stamp)
-
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, unless this batch or a later one is already in the table."""
         note = self._versions.latest_note()
@@ -124,9 +124,6 @@ class SummaryTable:
     def read(self) -> DataFrame:
         return self._fold(self._table.read())
 
-    def replace(self, rows: DataFrame) -> None:
-        self._table.replace(self._fold(rows))
-
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Fold ``rows`` into the totals of their keys, unless this batch is already in them."""
         if batch <= self._table.last_batch():
@@ -153,6 +150,18 @@ def write_tables(folder: Location, **tables: DataFrame) -> dict[str, DataFrame]:
     return dict(zip(tables, concurrently(folder.spark, writes), strict=True))
 
 
+def ensure_tables(
+    folder: Location, stamp: str, names: Sequence[str], build: Callable[[], Mapping[str, DataFrame]]
+) -> dict[str, DataFrame]:
+    """The named tables as built from the input called ``stamp``. Only those not stored yet are written."""
+    tables = {name: Table(folder / name) for name in names}
+    outdated = [name for name, table in tables.items() if table.stamp() != stamp]
+    if outdated:
+        built = build()
+        concurrently(folder.spark, [partial(tables[name].replace, built[name], stamp=stamp) for name in outdated])
+    return {name: table.read() for name, table in tables.items()}
+
+
 def log_report(name: str, rows: DataFrame, max_rows: int = 50) -> None:
     """Show the start of a small stored report in the application's log."""
     if log.isEnabledFor(logging.INFO):
