@@ -9,6 +9,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,16 @@ _CELL_COLUMNS = ("trial", "fold", "node", "feature", "bin", "n_rows", "gradient"
 _OUTCOME_COLUMNS = ("trial", "fold", "positive", "prediction", "n_rows")
 
 
+class _Cells(NamedTuple):
+    """The filled cells of histograms, in the order of node, feature and bin."""
+
+    node: np.ndarray
+    feature: np.ndarray
+    bin: np.ndarray
+    n_rows: np.ndarray
+    gradient: np.ndarray
+
+
 def _batch(records: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, record)) for record in records], schema)
 
@@ -67,9 +78,8 @@ class BoostingTasks:
         for key, rows in self._rows_by_node(batches):
             if key in nodes:
                 train = rows[~rows["held_out"]]
-                counts, sums = self._histograms(np.zeros(len(train), int), 1, train["bins"], self._gradients(train))
-                filled = np.nonzero(counts[0])
-                yield _number_batch(_CELL_COLUMNS, *key, *filled, counts[0][filled], sums[0][filled])
+                cells = self._histograms(np.zeros(len(train), int), train["bins"], self._gradients(train))
+                yield _number_batch(_CELL_COLUMNS, *key, cells.feature, cells.bin, cells.n_rows, cells.gradient)
 
     def cut_by_node(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Cut blocks into pieces by the node that the decided splits lead their rows to.
@@ -132,36 +142,48 @@ class BoostingTasks:
         target = sign if self.stage == 1 else 4 * sign / (1 + np.exp(2 * sign * rows["margin"]))
         return np.rint(target * GRADIENT_UNITS)
 
-    def _histograms(self, node: np.ndarray, n_nodes: int, bins: np.ndarray, gradients: np.ndarray) -> tuple:
-        """Row counts and gradient sums, each by node, feature and bin."""
-        shape = (n_nodes, self.n_features, self.n_bins)
+    def _histograms(self, node: np.ndarray, bins: np.ndarray, gradients: np.ndarray) -> _Cells:
         cell = ((node[:, None] * self.n_features + np.arange(self.n_features)) * self.n_bins + bins).ravel()
-        counts = np.bincount(cell, minlength=np.prod(shape))
-        sums = np.bincount(cell, gradients.repeat(self.n_features), minlength=np.prod(shape))
-        return counts.reshape(shape), sums.reshape(shape)
-
-    def _best_splits(self, counts: np.ndarray, sums: np.ndarray) -> tuple:
-        """Per node: whether any split reduces the variance, and the best one's feature and last left bin."""
-        n_left, sum_left = counts.cumsum(axis=2, dtype=float), sums.cumsum(axis=2)
-        n_all, sum_all = n_left[:, :1, -1:], sum_left[:, :1, -1:]
+        counts, sums = np.bincount(cell), np.bincount(cell, gradients.repeat(self.n_features))
+        filled = np.flatnonzero(counts > 0)
+        histogram, bin_number = np.divmod(filled, self.n_bins)
+        return _Cells(*np.divmod(histogram, self.n_features), bin_number, counts[filled], sums[filled])
+
+    def _best_splits(self, cells: _Cells, sizes: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """The index of each node's best last left cell, for the nodes where a split reduces the variance."""
+        n_all, sum_all = sizes[cells.node], totals[cells.node]
+        # Each feature's cells add up to the node's total, so taking that off after them restarts the running sum.
+        is_last = np.diff(cells.node * self.n_features + cells.feature, append=-1) != 0
+        n_left = (cells.n_rows - is_last * n_all).cumsum(dtype=float)
+        sum_left = (cells.gradient - is_last * sum_all).cumsum()
         n_right = n_all - n_left
         gain = (sum_left * n_all - sum_all * n_left) ** 2 / np.maximum(n_left * n_right, 1)
-        gain = (gain * (np.minimum(n_left, n_right) >= self.min_leaf_rows)).reshape(len(counts), -1)
-        return gain.max(axis=1) > 0, *np.divmod(gain.argmax(axis=1), self.n_bins)
+        gain[np.minimum(n_left, n_right) < self.min_leaf_rows] = 0
+        best_gain = np.zeros(len(sizes))
+        np.maximum.at(best_gain, cells.node, gain)
+        best = np.flatnonzero((gain == best_gain[cells.node]) & (gain > 0))
+        return best[np.diff(cells.node[best], prepend=-1) != 0]
 
     def _leaf_values(self, rows: np.ndarray, levels: int) -> np.ndarray:
         """Each row's leaf value in a tree grown on the train rows among them; held-out rows only follow."""
         bins, trains, gradients = np.ascontiguousarray(rows["bins"]), ~rows["held_out"], self._gradients(rows)
         values = np.zeros(len(rows))
         active, node, n_nodes = np.arange(len(rows)), np.zeros(len(rows), int), 1
-        while n_nodes:
+        for levels_left in range(levels, -1, -1):
             train, train_node = active[trains[active]], node[trains[active]]
-            counts, sums = self._histograms(train_node, n_nodes, bins[train], gradients[train])
-            values[active] = (sums[:, 0].sum(axis=1) / np.maximum(counts[:, 0].sum(axis=1), 1))[node]
-            if levels == 0:
+            sizes = np.bincount(train_node, minlength=n_nodes)
+            totals = np.bincount(train_node, gradients[train], n_nodes)
+            values[active] = (totals / np.maximum(sizes, 1))[node]
+            is_mixed = (np.bincount(train_node, gradients[train] != values[train], n_nodes) > 0)[train_node]
+            if levels_left == 0 or not is_mixed.any():
                 break
-            splits, feature, last_left_bin = self._best_splits(counts, sums)
-            active, node = active[splits[node]], node[splits[node]]
-            node = 2 * (splits.cumsum() - 1)[node] + (bins[active, feature[node]] > last_left_bin[node])
-            n_nodes, levels = 2 * splits.sum(), levels - 1
+            train, train_node = train[is_mixed], train_node[is_mixed]
+            cells = self._histograms(train_node, bins.take(train, axis=0), gradients[train])
+            best = self._best_splits(cells, sizes, totals)
+            split_of = np.full(n_nodes, -1)
+            split_of[cells.node[best]] = np.arange(len(best))
+            split = split_of[node]
+            active, split = active[split >= 0], split[split >= 0]
+            node = 2 * split + (bins[active, cells.feature[best][split]] > cells.bin[best][split])
+            n_nodes = 2 * len(best)
         return values

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
 from pyspark.ml import Model
 from pyspark.ml.functions import vector_to_array
@@ -34,20 +35,20 @@ class Classifier:
 
         ``feature`` gives the model's input for a feature name; by default it is the column of that name.
         """
-        values = F.array(*map(feature, FEATURES))
-        scored = rows.withColumn("values", values).withColumn(
-            "features", feature_vector(F.coalesce(F.col("values")[at], F.lit(0.0)) for at in range(len(FEATURES)))
-        )
+        values = [feature(name) for name in FEATURES]
+        is_complete = reduce(and_, (value.isNotNull() for value in values))
+        # A vector cannot hold nulls, so they enter as zeros and the result is masked.
+        scored = rows.withColumn("features", feature_vector(F.coalesce(value, F.lit(0.0)) for value in values))
         votes, n_trees = F.lit(0.0), 0
         for number, part in enumerate(self.parts):
             output = f"probability_{number}"
-            scored = part.setProbabilityCol(output).setRawPredictionCol("").setPredictionCol("").transform(scored)
+            only_probability = {part.probabilityCol: output, part.rawPredictionCol: "", part.predictionCol: ""}
+            scored = part.transform(scored, only_probability)
             votes += vector_to_array(F.col(output))[1] * part.getNumTrees
             n_trees += part.getNumTrees
-        is_complete = F.array_size(F.array_compact("values")) == len(FEATURES)
-        return scored.select(
-            *rows.columns, F.when(is_complete, votes / max(n_trees, 1)).alias("probability")
-        ).withColumn("prediction", (F.col("probability") > DECISION_THRESHOLD).cast("int"))
+        probability = F.when(is_complete, votes / max(n_trees, 1)).alias("probability")
+        prediction = (F.col("probability") > DECISION_THRESHOLD).cast("int")
+        return scored.select(*rows.columns, probability).withColumn("prediction", prediction)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease at the splits; all 0 if there is no split."""

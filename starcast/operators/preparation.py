@@ -25,9 +25,10 @@ class Preparation:
     rows of one order can be on both sides. ``plans.evaluation.leak_free_model_metrics`` measures by how much.
     """
 
-    def __init__(self, cohort: DataFrame, exact_scaling: bool = True):
+    def __init__(self, cohort: DataFrame, exact_scaling: bool = True, refit_on_test: bool = True):
         self._cohort = cohort
         self._exact_scaling = exact_scaling
+        self._refit_on_test = refit_on_test
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -61,8 +62,8 @@ class Preparation:
 
     @cached_property
     def features(self) -> DataFrame:
-        """The usable rows, each split scaled by its own statistics."""
-        train, test = self.scaling(TRAIN), self.scaling(TEST)
+        """The usable rows, scaled. Test is scaled by its own statistics only with ``refit_on_test``."""
+        train, test = self.scaling(TRAIN), self.scaling(TEST if self._refit_on_test else TRAIN)
         is_train = in_split(TRAIN)
         return self.usable.withColumns(
             {name: F.when(is_train, train.scaled(name)).otherwise(test.scaled(name)) for name in FEATURES}

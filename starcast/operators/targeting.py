@@ -73,3 +73,18 @@ def gain_deciles(scored: DataFrame) -> DataFrame:
         .withColumn("cumulative_gain", ratio(F.sum("n_positive").over(so_far), all_positive))
         .withColumn("lift", ratio(F.col("n_positive") / F.col("n_rows"), all_positive / all_rows))
     )
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """Per band of ten percent of probability: how many rows the model expects to be positive, and how many are."""
+    from_pct = F.least(F.floor(F.col("probability") * 10) * 10, F.lit(90)).cast("int")
+    return (
+        scored.groupBy(from_pct.alias("from_pct"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum(LABEL).alias("n_positive"),
+            F.avg(summable(F.col("probability"))).cast("double").alias("mean_probability"),
+            F.avg(LABEL).alias("positive_share"),
+        )
+        .withColumn("overestimate", F.col("mean_probability") - F.col("positive_share"))
+    )

@@ -44,6 +44,12 @@ def csv_source_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return write_tables(output_folder(spark, out_dir), **load_exports(spark, data_dir))["load_report"]
 
 
+def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files and records that a load would refuse, with reason and raw text, to hand to their sender."""
+    records = csv_feeds.parse_exports(csv_feeds.read_exports(spark, data_dir))
+    return csv_feeds.quarantined(csv_feeds.route_records(records))
+
+
 def csv_to_labelled_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn raw exports into the stored, labelled cohort, with a quarantine table and the class counts."""
     out = output_folder(spark, out_dir)

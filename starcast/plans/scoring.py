@@ -1,9 +1,12 @@
 """Jobs that publish the final model, apply it in batch and watch its input.
 
 Jobs that apply the model take ``model_dir``, where :func:`final_model_publish` has put one. Without it they
-first publish a model from the source tables.
+first fit that same model on the source tables.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +27,16 @@ from starcast.operators.facts import (
 from starcast.operators.preparation import Preparation
 from starcast.operators.scaling import scale_stats
 from starcast.operators.splitting import in_split
-from starcast.operators.targeting import audience_candidates, gain_deciles, is_selected, threshold_curve
+from starcast.operators.targeting import (
+    AUDIENCE_THRESHOLD,
+    audience_candidates,
+    calibration,
+    gain_deciles,
+    is_selected,
+    mean_probability,
+    summable,
+    threshold_curve,
+)
 from starcast.plans.features import prepare
 from starcast.sources.shop import read_shop, read_table
 from starcast.storage.files import Location
@@ -65,13 +77,16 @@ def final_model_publish(
     return scored.select("row_hash", LABEL, is_ready().alias("scored"), "probability", "prediction")
 
 
+def _loaded_or_fitted(spark: SparkSession, model_dir: str | None, prepared: Callable[[], Preparation]) -> ReviewModel:
+    """The model for a report, which has no use for a saved copy of one that it fits itself."""
+    if model_dir:
+        return ReviewModel.load(Location(spark, model_dir))
+    return ReviewModel.fit(prepared(), STANDING_SETTINGS[FINAL_MODEL])
+
+
 def _scored_held_out(spark: SparkSession, data_dir: str, model_dir: str | None) -> DataFrame:
     prepared = prepare(spark, data_dir)
-    if model_dir:
-        model = ReviewModel.load(Location(spark, model_dir))
-    else:
-        model = ReviewModel.fit(prepared, STANDING_SETTINGS[FINAL_MODEL])
-    return model.score(_held_out(prepared)).where(is_ready())
+    return _loaded_or_fitted(spark, model_dir, lambda: prepared).score(_held_out(prepared)).where(is_ready())
 
 
 def model_threshold_curve(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -84,6 +99,11 @@ def model_gain_deciles(spark: SparkSession, data_dir: str, model_dir: str | None
     return gain_deciles(_scored_held_out(spark, data_dir, model_dir))
 
 
+def model_calibration(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Check on the held-out rows whether probabilities can be read as shares, as a campaign's budget assumes."""
+    return calibration(_scored_held_out(spark, data_dir, model_dir))
+
+
 def _unreviewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     items = read_table(spark, data_dir, "shop_order_items", item_no="int")
     return unreviewed_items(read_shop(spark, data_dir)._replace(items=items))
@@ -121,6 +141,21 @@ def rule_campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def audience_overlap(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Count the people whom the model, the rule, both or neither would contact, to see what the model adds."""
+    model = _loaded_or_fitted(spark, model_dir, partial(prepare, spark, data_dir))
+    people = (
+        model.score(_unreviewed_items(spark, data_dir))
+        .where(is_ready())
+        .groupBy(CUSTOMER, rule_probability().alias("rule_probability"))
+        .agg(mean_probability(F.sum(summable(F.col("probability"))), F.count("*")).alias("probability"))
+    )
+    by_rule = F.col("rule_probability") >= AUDIENCE_THRESHOLD
+    return people.groupBy(is_selected().alias("by_model"), by_rule.alias("by_rule")).agg(
+        F.count("*").alias("n_people"), F.avg("probability").alias("mean_probability")
+    )
+
+
 def request_inputs(requests: DataFrame) -> DataFrame:
     """The id, time and unscaled model input of each prediction request."""
     return with_durations(with_finite_price(requests)).select("request_id", "requested_at", *INPUT_COLUMNS)

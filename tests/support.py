@@ -1,12 +1,16 @@
 """Helpers to compare results with each other and with DuckDB."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from starcast.columns import FEATURES
 from starcast.sources.shop import SCHEMAS
 
 
@@ -22,7 +26,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def _sort_key(row: tuple) -> list:
-    exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
+    exact = [value for value in row if not isinstance(value, float) and value is not None]
     rounded = [round(value, 7) for value in row if isinstance(value, float)]
     return [[value is None for value in row], exact, rounded]
 
@@ -45,3 +49,45 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_close, got, wanted)), f"{got} != {wanted}"
+
+
+def rows_of(rows: DataFrame, *names: str) -> list[tuple]:
+    """The named columns, or all, as tuples in a fixed order."""
+    return _sorted_rows((rows.select(*names) if names else rows).toArrow())
+
+
+def macro_precision(tn: int, fp: int, fn: int, tp: int) -> float:
+    return (tn / (tn + fn) + tp / (tp + fp)) / 2
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def labelled_features(spark: SparkSession, n_rows: int, seed: int = 1, n_values: int = 8) -> DataFrame:
+    """Made-up feature rows whose label follows, with noise, from the customer mean and the days to hand-off."""
+    random = np.random.default_rng(seed)
+    values = random.integers(0, n_values, (n_rows, len(FEATURES))).astype(float)
+    columns = dict(zip(FEATURES, values.T))
+    signal = 2 * columns["mean_by_customer"] - columns["days_pay_delivery"] + random.normal(0, n_values / 4, n_rows)
+    hashes = [f"{value:016x}" for value in random.integers(0, 2**63, n_rows)]
+    label = pa.array(signal > n_values / 4).cast("int32")
+    return spark.createDataFrame(pa.table({"row_hash": hashes, **columns, "positive": label}))
+
+
+def assert_near_quantile(estimate: float | None, values: list[float], probability: float) -> None:
+    """The estimate is within a thousandth of the values, by position, of the true quantile."""
+    if not values:
+        assert estimate is None
+        return
+    values, n = sorted(values), len(values)
+    lowest, highest = math.floor((probability - 0.001) * n), math.ceil((probability + 0.001) * n + 1)
+    assert values[max(lowest, 1) - 1] <= estimate <= values[min(highest, n) - 1]
