@@ -1,10 +1,14 @@
 import os
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from starcast.plans.baseline_sql import RULE_CLASS_REPORT
+from starcast.plans.scoring import final_model_publish
 from tests import odd_shop
+from tests.support import run_sql
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +39,11 @@ def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return odd_shop.write_tables(tmp_path_factory.mktemp("odd"), odd_shop.odd_tables())
@@ -44,3 +53,17 @@ def odd_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     tables = {name: table.slice(0, 0) for name, table in odd_shop.odd_tables().items()}
     return odd_shop.write_tables(tmp_path_factory.mktemp("empty"), tables)
+
+
+@pytest.fixture(scope="session")
+def published(spark, medium_dir, tmp_path_factory) -> SimpleNamespace:
+    """A model published from the medium tables: its ``folder`` and its scores of the ``held_out`` rows."""
+    folder = str(tmp_path_factory.mktemp("model"))
+    return SimpleNamespace(folder=folder, held_out=final_model_publish(spark, medium_dir, folder).collect())
+
+
+@pytest.fixture(scope="session")
+def rule_precision(medium_dir) -> float:
+    """The baseline's macro precision on the medium tables."""
+    lines = run_sql(medium_dir, RULE_CLASS_REPORT).to_pylist()
+    return next(line["precision"] for line in lines if line["line"] == "macro_avg")
