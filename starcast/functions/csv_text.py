@@ -42,18 +42,17 @@ def csv_header(text: Column) -> Column:
     return F.regexp_extract(text, _RECORD, 1)
 
 
-def csv_fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quote_aware).otherwise(F.split(record, ","))
-
-
-def unquote(field: Column) -> Column:
-    """A field's text without its outer quotes, and with doubled quotes single."""
+def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def csv_fields(record: Column) -> Column:
+    """The fields of a record, without their outer quotes and with doubled quotes single."""
+    quote_aware = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), F.transform(quote_aware, _unquote)).otherwise(F.split(record, ","))
+
+
 def missing_as_null(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_WORDS), text)

@@ -44,6 +44,7 @@ def parse_whole(text: Column) -> Column:
 
 def whole_text(value: Column) -> Column:
     """The nearest whole number, halves away from zero, written in plain digits."""
-    return F.when(F.abs(value) < 2.0**63, F.round(value).cast("bigint").cast("string")).otherwise(
-        F.format_string("%.0f", value)
-    )
+    truncated = value.try_cast("bigint")
+    # Twice the remainder truncates to 1 or -1 from a half onwards, which avoids the decimals that round() uses.
+    nearest = truncated + ((value - truncated) * 2).cast("bigint")
+    return F.when(F.abs(value) < 2.0**63, nearest.cast("string")).otherwise(F.format_string("%.0f", value))

@@ -44,8 +44,8 @@ class ReviewModel:
         return self.classifier.score(self.encoding.with_status(rows), self.scaling.scaled)
 
     def score_batch(self, rows: DataFrame) -> DataFrame:
-        """:meth:`score` for stored rows that are few compared with the known customers."""
-        return replace(self, encoding=self.encoding.restricted_to(rows)).score(rows)
+        """:meth:`score` for stored rows that may be few compared with the known customers."""
+        return replace(self, encoding=self.encoding.for_batch(rows)).score(rows)
 
     def publish(self, folder: Location, proof: DataFrame) -> "ReviewModel":
         """Save this model in ``folder``, load it again, and return the loaded copy.

@@ -15,8 +15,7 @@ from starcast.functions.hashing import fingerprint
 # A fully grown tree grows with the data, yet every scoring task needs a copy of the model. Each leaf must
 # therefore hold 1 / MAX_LEAVES of the train rows, which restricts nothing up to that many rows.
 MAX_LEAVES = 50_000
-MIN_ROWS_PER_PARTITION = 50_000
-MAX_ROWS_PER_PARTITION = 2_000_000
+ROWS_IN_FIRST_PARTITION = 50_000
 
 # Declaring both classes saves MLlib a pass, and keeps it working when only one of them occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -27,9 +26,11 @@ def min_leaf_rows(n_rows: int) -> int:
 
 
 def partition_count(n_rows: int) -> int:
-    """Every partition sends a histogram per tree node, so their number and their size grow together."""
-    balanced = math.ceil((n_rows / MIN_ROWS_PER_PARTITION) ** (2 / 3))
-    return max(1, balanced, math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+    """Every partition sends a histogram per tree node, so partitions grow in size as well as in number.
+
+    A million rows get 8 partitions; a hundred billion get 16,000 of six million rows each.
+    """
+    return max(1, math.ceil((n_rows / ROWS_IN_FIRST_PARTITION) ** (2 / 3)))
 
 
 def feature_vector(features: Iterable[Column | str]) -> Column:

@@ -71,7 +71,7 @@ def clean_rows(shop: Shop, bounds: OutlierBounds = DEFAULT_BOUNDS) -> DataFrame:
 
 
 def with_salt(rows: DataFrame) -> DataFrame:
-    """Add the ``salt`` by which :func:`keep_repeated` spreads the clean rows of one key."""
+    """Add the ``salt`` by which the repeat filters spread the clean rows of one key."""
     return rows.withColumn("salt", F.hash(*CLEAN_COLUMNS))
 
 
@@ -81,24 +81,23 @@ def lone_keys(rows: DataFrame, key: str) -> DataFrame:
     return counts.where(F.col("n_rows") == 1).select(F.col(key).alias("lone_key"), "lone_salt")
 
 
-def keep_repeated(rows: DataFrame, key: str, lone: DataFrame) -> DataFrame:
-    """Drop the rows that :func:`lone_keys` found.
+def is_lone_row(key: str) -> Column:
+    """The condition on which salted rows are joined with :func:`lone_keys`.
 
     Matching on the salt as well as the key spreads a hot key's rows evenly over the join's tasks.
     """
-    is_lone = F.col(key).eqNullSafe(F.col("lone_key")) & (F.col("salt") == F.col("lone_salt"))
-    return rows.join(lone, is_lone, "left_anti")
+    return F.col(key).eqNullSafe(F.col("lone_key")) & (F.col("salt") == F.col("lone_salt"))
 
 
 def keep_repeated_states(rows: DataFrame) -> DataFrame:
     """The salted rows whose state has two rows or more. ``rows`` is read twice."""
     # Few states are lone. Storing them lets Spark see that, and filter the rows without shuffling them.
-    return keep_repeated(rows, STATE, materialize(lone_keys(rows, STATE)))
+    return rows.join(materialize(lone_keys(rows, STATE)), is_lone_row(STATE), "left_anti")
 
 
 def keep_repeat_customers(rows: DataFrame) -> DataFrame:
     """The salted rows whose person has two rows or more. ``rows`` is read twice."""
-    return keep_repeated(rows, CUSTOMER, lone_keys(rows, CUSTOMER))
+    return rows.join(lone_keys(rows, CUSTOMER), is_lone_row(CUSTOMER), "left_anti")
 
 
 def build_cohort(shop: Shop, bounds: OutlierBounds = DEFAULT_BOUNDS, with_order: bool = False) -> DataFrame:

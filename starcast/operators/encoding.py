@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.columns import CUSTOMER, MEAN_FEATURES, ORDER_FEATURES, SCORE, STATE, TRAIN
 from starcast.functions.numbers import all_present
+from starcast.operators.narrowing import narrowed
 from starcast.operators.splitting import N_FOLDS, in_split
 from starcast.session import concurrently
 from starcast.storage.files import Location
@@ -83,10 +84,9 @@ class MeanEncoding:
         """Add both means and the :func:`scoring_status` to unlabelled rows."""
         return self.apply(rows).withColumn("status", scoring_status())
 
-    def restricted_to(self, rows: DataFrame) -> "MeanEncoding":
-        """The encoding of only the people in ``rows``, so a small batch does not shuffle the whole lookup."""
-        people = rows.select(CUSTOMER).distinct()
-        return replace(self, customers=self.customers.join(people, CUSTOMER, "left_semi"))
+    def for_batch(self, batch: DataFrame) -> "MeanEncoding":
+        """An encoding that gives ``batch`` the same means, and is cheaper to apply if the batch is small."""
+        return replace(self, customers=narrowed(self.customers, batch, CUSTOMER))
 
     def save(self, folder: Location) -> None:
         self.customers.write.parquet((folder / "customer_means").path)

@@ -1,7 +1,8 @@
 """Joins from orders, customers, reviews, items, products and sellers to fact rows.
 
 No join is hinted: Spark broadcasts a side only if it finds it small. Otherwise adaptive execution splits the
-partitions of a hot key, and the joins are phrased so that it can.
+partitions of a hot key. It does so only if the next step does not reuse the join's partitioning, so no join here
+is directly followed by a join or grouping on its key.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,15 +10,15 @@ from pyspark.sql import functions as F
 
 from starcast.columns import CUSTOMER, DATE_TEXTS, DATE_TIMES, DURATIONS, FACT_COLUMNS, SCORE, STATE
 from starcast.functions.dates import days_between, parse_timestamp
+from starcast.functions.evaluation import computed_once
 from starcast.functions.numbers import finite
 from starcast.sources.shop import Shop
 
 
 def with_durations(rows: DataFrame) -> DataFrame:
     """Add the three parsed times and the signed days between them. "Delivery" is the carrier hand-off."""
-    parsed = [parse_timestamp(F.col(text)).alias(name) for text, name in zip(DATE_TEXTS, DATE_TIMES)]
-    # Filters cannot move below a generator, so each text is parsed once and not once per condition.
-    timed = rows.select("*", F.inline(F.array(F.struct(*parsed))))
+    parsed = {name: parse_timestamp(F.col(text)) for name, text in zip(DATE_TIMES, DATE_TEXTS)}
+    timed = rows.select("*", computed_once(**parsed))
     approved, carrier, estimated = map(F.col, DATE_TIMES)
     return timed.withColumns(
         {
@@ -109,4 +110,4 @@ def order_context(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def unreviewed_items(shop: Shop) -> DataFrame:
     """Each item of the orders without a review once, with its order's context. Items need ``item_no``."""
     context = order_context(orders_without(shop.orders, shop.reviews), shop.customers)
-    return join_products(shop.items.join(context, "order_id"), shop.products).distinct()
+    return join_products(shop.items.distinct().join(context, "order_id"), shop.products)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.operators.ranking import bucket_extents
+from starcast.storage.scratch import materialize
 
 # Buckets are about 0.2% of their values wide, so all doubles together fall into fewer than a million.
 BUCKETS_PER_LOG_UNIT = 512
@@ -23,6 +24,11 @@ def as_feature_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str]
     return numbers.unpivot(list(keep), list(names), "feature", "value")
 
 
+def _bucket(value: Column) -> Column:
+    """A whole number that never falls as ``value`` rises. It is never null, so joins add no check for that."""
+    return F.coalesce(F.floor(F.signum(value) * F.log(1 + F.abs(value)) * BUCKETS_PER_LOG_UNIT), F.lit(0))
+
+
 def _wanted_positions(probabilities: Column, start: Column, size: Column) -> Column:
     """The whole positions next to any quantile that lie in the run of ``size`` rows from ``start``."""
     exact = F.transform(probabilities, lambda p: p * (F.col("group_size") - 1))
@@ -40,26 +46,26 @@ def exact_quantiles(
 ) -> DataFrame:
     """Quantile p interpolated linearly at position p(n-1) of the n sorted values. Group keys are not null.
 
-    Spark's own ``percentile`` gathers a group's values in one task. Here equal values are counted first, the
-    counts are summed per narrow bucket of values, and only the buckets that hold a quantile are sorted.
+    Spark's own ``percentile`` gathers a group's values in one task. Here a first pass over ``rows`` counts the
+    values per narrow bucket, and a second shuffles only the distinct values of the buckets with a quantile.
     """
     group = [*by, "feature"]
     shares = F.lit([float(p) for p in probabilities])
     values = (
         as_feature_values(rows, names, by)
         .where(F.col("value").isNotNull())
-        .groupBy(*group, "value")
-        .agg(F.count("*").alias("n_equal"))
-        .withColumn("bucket", F.floor(F.asinh("value") * BUCKETS_PER_LOG_UNIT))
+        .withColumn("bucket", _bucket(F.col("value")))
     )
-    buckets = (
-        bucket_extents(values, group, F.col("n_equal"))
+    buckets = materialize(
+        bucket_extents(values, group)
         .withColumn("wanted", _wanted_positions(shares, F.col("bucket_start"), F.col("bucket_size")))
         .where(F.size("wanted") > 0)
     )
     end = F.col("bucket_start") + F.sum("n_equal").over(Window.partitionBy(*group, "bucket").orderBy("value"))
     picked = (
         values.join(buckets, [*group, "bucket"])
+        .groupBy(*buckets.columns, "value")
+        .agg(F.count("*").alias("n_equal"))
         .withColumn("end", end)
         .withColumn("position", F.explode("wanted"))
         .where(F.col("position").between(F.col("end") - F.col("n_equal"), F.col("end") - 1))

@@ -14,13 +14,13 @@ PREFIX_DIGITS = 3
 MAX_CANDIDATES = 10_000
 
 
-def bucket_extents(rows: DataFrame, within: Sequence[str], weight: Column) -> DataFrame:
+def bucket_extents(rows: DataFrame, within: Sequence[str]) -> DataFrame:
     """Per group and ``bucket``: the position where it starts, its size, and the size of its group."""
     group = Window.partitionBy(*within)
     bucket_end = F.sum("bucket_size").over(group.orderBy("bucket"))
     return (
         rows.groupBy(*within, "bucket")
-        .agg(F.sum(weight).alias("bucket_size"))
+        .agg(F.count("*").alias("bucket_size"))
         .withColumn("bucket_start", bucket_end - F.col("bucket_size"))
         .withColumn("group_size", F.sum("bucket_size").over(group))
     )
@@ -34,7 +34,7 @@ def with_position(rows: DataFrame, order_by: Sequence[Column | str], within: Seq
     """
     ranges = rows.repartitionByRange(*within, *order_by).withColumn("bucket", F.spark_partition_id())
     stored = materialize(ranges)
-    extents = materialize(bucket_extents(stored, within, F.lit(1)))
+    extents = materialize(bucket_extents(stored, within))
     place = F.row_number().over(Window.partitionBy(*within, "bucket").orderBy(*order_by))
     return stored.join(extents, [*within, "bucket"]).select(
         *rows.columns, (F.col("bucket_start") + place - 1).alias("position"), "group_size"

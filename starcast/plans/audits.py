@@ -2,20 +2,20 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.columns import CLEAN_COLUMNS, CUSTOMER, DATE_TEXTS, DATE_TIMES, DURATIONS, FACT_COLUMNS, SCORE
+from starcast.columns import CLEAN_COLUMNS, CUSTOMER, DATE_TEXTS, DATE_TIMES, DURATIONS, FACT_COLUMNS, SCORE, STATE
 from starcast.functions.numbers import ratio, total
 from starcast.operators import cleaning
 from starcast.operators.facts import weighted_fact_rows, with_durations
-from starcast.operators.metrics import with_zero_rows
 from starcast.operators.quantiles import approx_quantiles
 from starcast.session import small_table
-from starcast.sources.shop import read_shop, read_table
+from starcast.sources.shop import Shop, read_shop, read_table
 from starcast.storage.scratch import materialize
 
 FUNNEL_STAGES = ("joined", "chronology", "outliers", "complete", "distinct", "repeated_state", "repeat_customer")
+STAGE_NUMBERS = {stage: number for number, stage in enumerate(FUNNEL_STAGES, start=1)}
 DURATION_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
@@ -90,44 +90,54 @@ def fact_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows, customers and positive reviews that are left after each cleaning step."""
+def _pass_repeat_filter(rows: DataFrame, key: str, stage: int) -> DataFrame:
+    """Let the rows that have come as far as ``stage`` pass it, unless they are alone there with their key."""
+    has_arrived = F.col("last_stage") == stage - 1
+    lone = materialize(cleaning.lone_keys(rows.where(has_arrived), key))
+    last_stage = F.when(has_arrived & F.col("lone_salt").isNull(), stage).otherwise(F.col("last_stage"))
+    return rows.join(lone, cleaning.is_lone_row(key), "left").withColumn("last_stage", last_stage).select(*rows.columns)
+
+
+def _last_stages(shop: Shop) -> DataFrame:
+    """The distinct fact rows with their ``n_copies`` and the number of the ``last_stage`` that they pass."""
     chronological = cleaning.is_chronological()
     plausible = chronological & cleaning.DEFAULT_BOUNDS.contain_row()
-    n_stages_passed = (
-        F.when(plausible & cleaning.is_complete(), 4).when(plausible, 3).when(chronological, 2).otherwise(1)
+    last_stage = (
+        F.when(plausible & cleaning.is_complete(), STAGE_NUMBERS["distinct"])
+        .when(plausible, STAGE_NUMBERS["outliers"])
+        .when(chronological, STAGE_NUMBERS["chronology"])
+        .otherwise(STAGE_NUMBERS["joined"])
     )
-    collapsed = (
-        weighted_fact_rows(read_shop(spark, data_dir))
-        .groupBy(*CLEAN_COLUMNS)
-        .agg(F.sum("n_copies").alias("n_copies"))
-        .withColumn("n_stages_passed", n_stages_passed)
-    )
-    facts = materialize(cleaning.with_salt(collapsed))
-    distinct = facts.where(F.col("n_stages_passed") == 4).withColumn("n_copies", F.lit(1))
-    in_repeated_state = cleaning.keep_repeated_states(distinct)
-    survivors = [
-        facts.withColumn("stage_no", F.explode(F.sequence(F.lit(1), "n_stages_passed"))),
-        distinct.withColumn("stage_no", F.lit(5)),
-        in_repeated_state.withColumn("stage_no", F.lit(6)),
-        cleaning.keep_repeat_customers(in_repeated_state).withColumn("stage_no", F.lit(7)),
-    ]
-    stage_names = F.lit(list(FUNNEL_STAGES))
-    counts = (
-        reduce(DataFrame.unionByName, survivors)
-        .groupBy(F.element_at(stage_names, F.col("stage_no")).alias("stage"))
-        .agg(
-            F.sum("n_copies").alias("n_rows"),
-            F.count_distinct(CUSTOMER).alias("n_customers"),
-            total("n_copies", F.col(SCORE) >= cleaning.MIN_POSITIVE_SCORE).alias("n_positive"),
+    distinct = weighted_fact_rows(shop).groupBy(*CLEAN_COLUMNS).agg(F.sum("n_copies").alias("n_copies"))
+    rows = cleaning.with_salt(distinct).withColumn("last_stage", last_stage)
+    rows = materialize(rows.select(CUSTOMER, STATE, SCORE, "salt", "n_copies", "last_stage"))
+    rows = _pass_repeat_filter(rows, STATE, STAGE_NUMBERS["repeated_state"])
+    return _pass_repeat_filter(rows, CUSTOMER, STAGE_NUMBERS["repeat_customer"])
+
+
+def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows, customers and positive reviews that are left after each cleaning step."""
+    per_person, overall = [], []
+    for stage, number in STAGE_NUMBERS.items():
+        survives = F.col("last_stage") >= number
+        weight = F.col("n_copies") if number < STAGE_NUMBERS["distinct"] else F.lit(1)
+        n_rows, n_positive, n_earlier = f"rows_{number}", f"positive_{number}", f"rows_{max(number - 1, 1)}"
+        per_person += [
+            total(weight, survives).alias(n_rows),
+            total(weight, survives & (cleaning.positive_label() == 1)).alias(n_positive),
+        ]
+        overall.append(
+            F.struct(
+                F.lit(number).alias("stage_no"),
+                F.lit(stage).alias("stage"),
+                total(n_rows).alias("n_rows"),
+                (total(n_earlier) - total(n_rows)).alias("n_dropped"),
+                F.count_if(F.col(CUSTOMER).isNotNull() & (F.col(n_rows) > 0)).alias("n_customers"),
+                total(n_positive).alias("n_positive"),
+            )
         )
-    )
-    n_dropped = F.coalesce(F.lag("n_rows").over(Window.orderBy("stage_no")) - F.col("n_rows"), F.lit(0))
-    return (
-        with_zero_rows(counts, stage=FUNNEL_STAGES)
-        .withColumn("stage_no", F.array_position(stage_names, F.col("stage")).cast("int"))
-        .select("stage_no", "stage", "n_rows", n_dropped.alias("n_dropped"), "n_customers", "n_positive")
-    )
+    people = _last_stages(read_shop(spark, data_dir)).groupBy(CUSTOMER).agg(*per_person)
+    return people.agg(F.array(*overall).alias("stages")).select(F.inline("stages"))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

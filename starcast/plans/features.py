@@ -47,7 +47,7 @@ def mean_encoded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def robust_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the exact quartiles and scaling divisor of each feature, on train and separately on test."""
-    return scale_stats(prepare(spark, data_dir).encoded.where(has_means()), ["split"])
+    return scale_stats(prepare(spark, data_dir).usable, ["split"])
 
 
 def approx_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.columns import CUSTOMER, FEATURES, LABEL, STATE, TEST, TRAIN
+from starcast.columns import CUSTOMER, FEATURES, LABEL, ORDER_FEATURES, STATE, TEST, TRAIN
 from starcast.functions.dates import week_start
+from starcast.functions.numbers import all_present
 from starcast.models.classifier import saved_setting
 from starcast.models.published import INPUT_COLUMNS, ReviewModel
 from starcast.models.rule import rule_probability
@@ -33,8 +34,6 @@ from starcast.operators.targeting import (
     calibration,
     gain_deciles,
     is_selected,
-    mean_probability,
-    summable,
     threshold_curve,
 )
 from starcast.plans.features import prepare
@@ -131,12 +130,15 @@ def campaign_audience(
 
 def rule_campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select a baseline audience from people's past scores alone, to compare with the model's."""
-    items = prepare(spark, data_dir).encoding.with_status(_unreviewed_items(spark, data_dir))
+    encoding = prepare(spark, data_dir).encoding
+    # All of a person's rows get the same probability, so they are counted before the lookup is joined.
     return (
-        items.where(is_ready())
-        .groupBy(CUSTOMER, "mean_by_customer")
+        _unreviewed_items(spark, data_dir)
+        .where(all_present(ORDER_FEATURES))
+        .join(encoding.states, STATE, "left_semi")
+        .groupBy(CUSTOMER)
         .agg(F.count("*").alias("n_rows"), F.count_distinct("order_id").alias("n_orders"))
-        .select(CUSTOMER, "n_rows", "n_orders", rule_probability().alias("probability"))
+        .join(encoding.customers.select(CUSTOMER, rule_probability().alias("probability")), CUSTOMER)
         .where(is_selected())
     )
 
@@ -144,15 +146,13 @@ def rule_campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def audience_overlap(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Count the people whom the model, the rule, both or neither would contact, to see what the model adds."""
     model = _loaded_or_fitted(spark, model_dir, partial(prepare, spark, data_dir))
-    people = (
-        model.score(_unreviewed_items(spark, data_dir))
-        .where(is_ready())
-        .groupBy(CUSTOMER, rule_probability().alias("rule_probability"))
-        .agg(mean_probability(F.sum(summable(F.col("probability"))), F.count("*")).alias("probability"))
-    )
-    by_rule = F.col("rule_probability") >= AUDIENCE_THRESHOLD
-    return people.groupBy(is_selected().alias("by_model"), by_rule.alias("by_rule")).agg(
-        F.count("*").alias("n_people"), F.avg("probability").alias("mean_probability")
+    ready = model.score(_unreviewed_items(spark, data_dir)).where(is_ready())
+    people = audience_candidates(materialize(ready.select(CUSTOMER, "order_id", "probability")))
+    by_rule = rule_probability() >= AUDIENCE_THRESHOLD
+    return (
+        people.join(model.encoding.customers.select(CUSTOMER, by_rule.alias("by_rule")), CUSTOMER)
+        .groupBy(is_selected().alias("by_model"), "by_rule")
+        .agg(F.count("*").alias("n_people"), F.avg("probability").alias("mean_probability"))
     )
 
 
@@ -175,7 +175,8 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch weekly whether requests still look like train rows, whose scaled median is 0 and range 1."""
     ready = _scaled_requests(spark, data_dir).where(is_ready())
-    stats = scale_stats(ready.withColumn("week_start", week_start(F.col("requested_at"))), by=["week_start"])
+    weekly = materialize(ready.select(week_start(F.col("requested_at")).alias("week_start"), *FEATURES))
+    stats = scale_stats(weekly, by=["week_start"])
     return stats.select("week_start", "feature", "n_rows", "median", (F.col("q3") - F.col("q1")).alias("iqr"))
 
 

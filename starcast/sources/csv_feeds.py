@@ -10,7 +10,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.functions.csv_text import csv_fields, csv_header, csv_records, missing_as_null, unquote
+from starcast.functions.csv_text import csv_fields, csv_header, csv_records, missing_as_null
+from starcast.functions.evaluation import computed_once
 from starcast.functions.numbers import parse_decimal, parse_whole
 from starcast.session import small_table
 from starcast.sources.shop import SCHEMAS, SHOP_TABLES, read_table, stream_table, table_path
@@ -92,7 +93,7 @@ def _with_header(exports: DataFrame, feeds: Mapping[str, Mapping[str, str]]) ->
     )
     return (
         exports.withColumn("header_text", csv_header(F.col("csv_text")))
-        .withColumn("header", F.transform(csv_fields(F.col("header_text")), unquote))
+        .withColumn("header", csv_fields(F.col("header_text")))
         .withColumn("status", status)
     )
 
@@ -105,9 +106,8 @@ def _record_texts(files: DataFrame, names: Sequence[str]) -> DataFrame:
     return (
         files.withColumns({"at": positions, "width": F.size("header"), "records": records})
         .select("file_id", "feed", "status", "at", "width", F.posexplode_outer(body).alias("index", "record"))
-        .withColumn("fields", csv_fields(F.col("record")))
-        .withColumns({name: unquote(F.get("fields", F.col("at")[name] - 1)) for name in names})
-        .withColumns({name: missing_as_null(F.col(name)) for name in names})
+        .select("*", computed_once(fields=F.transform(csv_fields(F.col("record")), missing_as_null)))
+        .withColumns({name: F.get("fields", F.col("at")[name] - 1) for name in names})
     )
 
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.columns import CLEAN_COLUMNS, CUSTOMER, LABEL, STATE
-from starcast.operators.cleaning import clean_rows, positive_label, with_salt
+from starcast.columns import CLEAN_COLUMNS, CUSTOMER, LABEL, SCORE, STATE
+from starcast.operators.cleaning import clean_rows, is_lone_row, positive_label, with_salt
+from starcast.operators.narrowing import is_small, narrowed
 from starcast.sources.shop import Shop, read_shop, read_table
 from starcast.storage.files import Location
 from starcast.storage.scratch import Scratch, scratch_space
@@ -16,31 +17,41 @@ from starcast.storage.tables import Table, output_folder
 LOAD_STARTS = ("2023-01-01", "2023-07-01")
 
 
+def _sources_of_load(shop: Shop, scratch: Scratch) -> Shop:
+    """The sources, cut down to the reviewed orders if those are few, so that only they are shuffled."""
+    if is_small(shop.items):
+        return shop
+    reviews = scratch.store(shop.reviews.select("order_id", SCORE))
+    if not is_small(reviews):
+        return shop._replace(reviews=reviews)
+    orders, items = (scratch.store(narrowed(rows, reviews, "order_id")) for rows in (shop.orders, shop.items))
+    customers, products = narrowed(shop.customers, orders, "customer_id"), narrowed(shop.products, items, "product_id")
+    return Shop(orders, customers, reviews, items, products)
+
+
 def _unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The salted rows that are not in ``seen``. Only the seen rows with a matching salt are compared in full."""
-    similar = seen.join(rows.select("salt").distinct(), "salt", "left_semi")
+    """The salted rows that are not in ``seen``."""
     is_same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in CLEAN_COLUMNS]
-    return rows.alias("new").join(similar.alias("old"), is_same, "left_anti")
+    return rows.alias("new").join(narrowed(seen, rows, "salt").alias("old"), is_same, "left_anti")
 
 
-def _sole_rows(rows: DataFrame, key: str) -> DataFrame:
+def _once_lone_keys(rows: DataFrame, key: str) -> DataFrame:
     """The keys that have a single row, or had one until this load, with that row's salt."""
     return (
-        rows.groupBy(F.col(key).alias("sole_key"))
+        rows.groupBy(F.col(key).alias("lone_key"))
         .agg(
             F.count("*").alias("n_now"),
             F.count_if(~F.col("is_new")).alias("n_before"),
-            F.min_by("salt", "is_new").alias("sole_salt"),
+            F.min_by("salt", "is_new").alias("lone_salt"),
         )
         .where((F.col("n_now") == 1) | (F.col("n_before") == 1))
     )
 
 
-def _keep_repeated(rows: DataFrame, key: str, sole: DataFrame) -> DataFrame:
+def _keep_repeated(rows: DataFrame, key: str, once_lone: DataFrame) -> DataFrame:
     """Drop the rows that are still alone with their key, and count those that no longer are as new."""
-    is_sole = F.col(key).eqNullSafe(F.col("sole_key")) & (F.col("salt") == F.col("sole_salt"))
     return (
-        rows.join(sole, is_sole, "left")
+        rows.join(once_lone, is_lone_row(key), "left")
         .where(~F.col("n_now").eqNullSafe(1))
         .withColumn("is_new", F.col("is_new") | F.col("n_now").isNotNull())
         .select(*rows.columns)
@@ -50,10 +61,10 @@ def _keep_repeated(rows: DataFrame, key: str, sole: DataFrame) -> DataFrame:
 def _entering(seen: DataFrame, load: int, scratch: Scratch) -> DataFrame:
     """The clean rows that pass both repeat filters after ``load`` but did not before it."""
     rows = seen.withColumn("is_new", F.col("seen_load") == load)
-    rows = _keep_repeated(rows, STATE, scratch.store(_sole_rows(rows, STATE)))
+    rows = _keep_repeated(rows, STATE, scratch.store(_once_lone_keys(rows, STATE)))
     people = scratch.store(rows.where("is_new").select(F.col(CUSTOMER).alias("person")).distinct())
     rows = rows.join(people, F.col(CUSTOMER).eqNullSafe(F.col("person")), "left_semi")
-    entering = _keep_repeated(rows, CUSTOMER, _sole_rows(rows, CUSTOMER)).where("is_new")
+    entering = _keep_repeated(rows, CUSTOMER, _once_lone_keys(rows, CUSTOMER)).where("is_new")
     return entering.select(*CLEAN_COLUMNS, positive_label().alias(LABEL), F.lit(load).alias("entered_load"))
 
 
@@ -79,7 +90,7 @@ class StoredCohort:
             raise ValueError(f"Load {unfinished} was stopped midway and must be applied before load {load}")
         with scratch_space(shop.reviews.sparkSession) as scratch:
             if load != unfinished:
-                rows = with_salt(clean_rows(shop).select(*CLEAN_COLUMNS))
+                rows = with_salt(clean_rows(_sources_of_load(shop, scratch)).select(*CLEAN_COLUMNS))
                 if self._seen.exists():
                     rows = _unseen(scratch.store(rows), self._seen.read())
                 self._seen.append(rows.withColumn("seen_load", F.lit(load)), load)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.operators.facts import join_products, order_context
+from starcast.operators.narrowing import narrowed
 from starcast.plans.scoring import ITEM_PREDICTION_COLUMNS, published_model
 from starcast.sources.shop import read_table, stream_table
 from starcast.storage.scratch import materialize, scratch_space
@@ -10,11 +11,6 @@ from starcast.storage.tables import Table, output_folder
 from starcast.streaming.micro_batches import run_stream
 
 
-def _referred_to(table: DataFrame, items: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table that a batch refers to, found without shuffling the table if the batch is small."""
-    return table.join(items.select(key).distinct(), key, "left_semi")
-
-
 def score_order_item_stream(
     spark: SparkSession,
     data_dir: str,
@@ -32,8 +28,8 @@ def score_order_item_stream(
     predictions = Table(out / "item_predictions")
 
     def score(items: DataFrame, batch: int) -> None:
-        enriched = join_products(items, _referred_to(products, items, "product_id"))
-        enriched = enriched.join(_referred_to(context, items, "order_id"), "order_id", "left")
+        enriched = join_products(items, narrowed(products, items, "product_id"))
+        enriched = enriched.join(narrowed(context, items, "order_id"), "order_id", "left")
         with scratch_space(spark) as scratch:
             predictions.append(model.score_batch(scratch.store(enriched)).select(*ITEM_PREDICTION_COLUMNS), batch)
 

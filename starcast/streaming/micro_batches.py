@@ -3,6 +3,8 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.session import small_table
@@ -26,6 +28,20 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_STATE_STORE)
 
 
+def without_retries(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each numeric ``key``. Copies may come arbitrarily late, so every key stays in state.
+
+    Spark does not thin out a stream's copies before it shuffles them, so a storm of retries would end up in one
+    task. Each task therefore first drops the copies that it can see for itself.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 def run_stream(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: Location, interval: str | None = None
 ) -> None:

@@ -11,13 +11,15 @@ from starcast.plans.features import prepare
 from starcast.plans.scoring import published_model, request_inputs
 from starcast.sources.shop import stream_table
 from starcast.storage.files import Location
+from starcast.storage.scratch import scratch_space
 from starcast.storage.tables import SummaryTable, Table, output_folder
-from starcast.streaming.micro_batches import run_stream
+from starcast.streaming.micro_batches import run_stream, without_retries
+
+ANSWER_COLUMNS = ("request_id", "requested_at", CUSTOMER, "status", "probability", "prediction")
 
 
 def _new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each request once. Retries may come arbitrarily late, so there is no watermark and every id is kept."""
-    return request_inputs(stream_table(spark, data_dir, "score_requests")).dropDuplicates(["request_id"])
+    return without_retries(request_inputs(stream_table(spark, data_dir, "score_requests")), "request_id")
 
 
 def score_request_stream(
@@ -33,8 +35,7 @@ def score_request_stream(
     answers = Table(out / "request_predictions")
 
     def answer(requests: DataFrame, batch: int) -> None:
-        scored = model.score_batch(requests)
-        answers.append(scored.select("request_id", "requested_at", CUSTOMER, "status", "probability", "prediction"), batch)
+        answers.append(model.score_batch(requests).select(*ANSWER_COLUMNS), batch)
 
     run_stream(_new_requests(spark, data_dir), answer, out / "checkpoints" / "request_predictions", interval)
     return answers.read()
@@ -72,7 +73,9 @@ def campaign_audience_stream(
             F.col("requested_at").alias("last_requested_at"),
             summable(F.col("probability")).alias("probability_sum"),
         )
-        totals.upsert(changes, batch)
+        # Summing by person right after the lookup by person would keep a hot person's rows in one task.
+        with scratch_space(spark) as scratch:
+            totals.upsert(scratch.store(changes), batch)
 
     run_stream(_new_requests(spark, data_dir), update, out / "checkpoints" / "request_audience", interval)
     return current_audience(spark, out.path)
@@ -97,7 +100,7 @@ def request_coverage_stream(
 
     def update(requests: DataFrame, batch: int) -> None:
         changes = (
-            encoding.restricted_to(requests)
+            encoding.for_batch(requests)
             .with_status(requests)
             .select(
                 F.col("requested_at").cast("date").alias("request_day"),

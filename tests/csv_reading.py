@@ -19,7 +19,7 @@ def exports_in(data_dir: str) -> list[dict]:
 
 
 def read_records(text: str | None) -> list[list[str]]:
-    return [record for record in csv.reader(io.StringIO((text or "").removeprefix("﻿"), newline="")) if record]
+    return [record for record in csv.reader(io.StringIO((text or "").removeprefix("\ufeff"), newline="")) if record]
 
 
 def typed(text: str | None, kind: str):

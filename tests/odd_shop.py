@@ -9,9 +9,30 @@ import pyarrow.parquet as pq
 
 N_ORDERS = 400
 # The same name in two Unicode forms, and two characters that UTF-16 would order the other way.
-_ODD_TEXTS = [None, "", " ", "São", "São", "～", "\U0001f4e6", "a|b"]
+_ODD_TEXTS = [None, "", " ", "São", "Sa\u0303o", "\uff5e", "\U0001f4e6", "a|b"]
 _ODD_DATES = [None, "", "soon", "2018-02-30", "2018-02-18 24:00:00", "18/02/2018", "9999-01-01", "2018-02-18\n"]
 _ODD_PRICES = [None, float("nan"), float("inf"), float("-inf"), 0.0, -0.0, -3.125, 0.005, 1.005, 9.001, 9.002, 1e15]
+_LONG_COMMENT = 'so ""good"",\r\n' * 20_000
+# Deliberately awkward exports, as (feed, text).
+_ODD_FILES = [
+    ("shop_reviews", 'note,order_id,review_comment,review_score\nx,o1,"a, ""b""\nc\\",4.0\n,o2,,\n'),
+    ("shop_reviews", '\ufeff\r\n\r\n"review_score","order_id"\r\n"5","NA"\r\n\r\n"five"," o3"\r\n"-0","o4"'),
+    ("shop_reviews", 'order_id,review_score\no5\no6,1,\no7,2,surplus\n,\n""\n \n'),
+    ("shop_reviews", "order_id,review_score\na,2147483647\nb,2147483648\nc,4.5\nd,+4\ne, 4\nf,4.\ng,007\n"),
+    ("shop_reviews", 'order_id,review_score\nh,\u0664\ni,"4\n"\nj,1e1\nk,-2147483648.00\n\ufeffl,#N/A\nna,3\n'),
+    ("shop_reviews", f'order_id,review_score,review_comment\no8,1,"{_LONG_COMMENT}"\no9,2,a\u2028b\x85c'),
+    ("shop_reviews", "order_id,review_score,price,seller_id\no10,3,free,\n"),
+    ("shop_reviews", "order_id,review_score"),
+    ("shop_reviews", "Order_id,review_score\no11,5\n"),
+    ("shop_reviews", None),
+    ("shop_reviews", ""),
+    ("shop_reviews", "\ufeff\n\r\n"),
+    ("shop_reviews ", "order_id,review_score\no12,5\n"),
+    ("", None),
+    ("shop_order_items", 'price,seller_id,product_id,order_id\n"12,90",s,p,o\n12,90,s,p,o\n.5,s,null,o\n-0.50,s,p,o'),
+    ("shop_products", "product_id,product_photos_qty\np,1\n"),
+    ("shop_sellers", "seller_id,seller_city,seller_state\ns\nNone,x,y\n"),
+]
 _NUMBER_TYPES = {
     "review_score": pa.int32(),
     "item_no": pa.int32(),
@@ -93,7 +114,8 @@ def odd_tables() -> dict[str, pa.Table]:
     # Twin orders: their rows collapse with the original's, or differ only in a city that hashes alike.
     for twin, city in (("twin", None), ("twin2", None), ("twin3", "")):
         orders.append(orders[20] | {"order_id": twin, "customer_id": twin})
-        customers.append({"customer_id": twin, "customer_city": city, "customer_unique_id": "u1", "customer_state": "SP"})
+        buyer = {"customer_unique_id": "u1", "customer_state": "SP"}
+        customers.append({"customer_id": twin, "customer_city": city, **buyer})
         reviews.append({"order_id": twin, "review_score": 5, "answered_at": make.choice(answer_times)})
         items += [item | {"order_id": twin, "item_no": number} for number, item in enumerate(items[:12])]
     products = [
@@ -116,6 +138,7 @@ def odd_tables() -> dict[str, pa.Table]:
         }
         for number in range(300)
     ]
+    files = [{"file_id": number, "feed": feed, "csv_text": text} for number, (feed, text) in enumerate(_ODD_FILES)]
     return {
         "shop_orders": table_of(orders),
         "shop_customers": table_of(customers),
@@ -124,31 +147,5 @@ def odd_tables() -> dict[str, pa.Table]:
         "shop_products": table_of(products),
         "shop_sellers": table_of(sellers),
         "score_requests": table_of(make.with_repeats(requests)),
-        "csv_files": table_of([{"file_id": number, "feed": feed, "csv_text": text} for number, (feed, text) in ODD_FILES]),
+        "csv_files": table_of(files),
     }
-
-
-_LONG_COMMENT = 'so ""good"",\r\n' * 20_000
-ODD_FILES = list(
-    enumerate(
-        [
-            ("shop_reviews", 'note,order_id,review_comment,review_score\nx,o1,"a, ""b""\nc\\",4.0\n,o2,,\n'),
-            ("shop_reviews", '﻿\r\n\r\n"review_score","order_id"\r\n"5","NA"\r\n\r\n"five"," o3"\r\n"-0","o4"'),
-            ("shop_reviews", 'order_id,review_score\no5\no6,1,\no7,2,surplus\n,\n""\n \n'),
-            ("shop_reviews", "order_id,review_score\na,2147483647\nb,2147483648\nc,4.5\nd,+4\ne, 4\nf,4.\ng,007\n"),
-            ("shop_reviews", 'order_id,review_score\nh,٤\ni,"4\n"\nj,1e1\nk,-2147483648.00\n﻿l,#N/A\nna,3\n'),
-            ("shop_reviews", f'order_id,review_score,review_comment\no8,1,"{_LONG_COMMENT}"\no9,2,a b\x85c'),
-            ("shop_reviews", "order_id,review_score,price,seller_id\no10,3,free,\n"),
-            ("shop_reviews", "order_id,review_score"),
-            ("shop_reviews", "Order_id,review_score\no11,5\n"),
-            ("shop_reviews", None),
-            ("shop_reviews", ""),
-            ("shop_reviews", "﻿\n\r\n"),
-            ("shop_reviews ", "order_id,review_score\no12,5\n"),
-            ("", None),
-            ("shop_order_items", 'price,seller_id,product_id,order_id\n"12,90",s,p,o\n12,90,s,p,o\n.5,s,null,o\n-0.50,s,p,o'),
-            ("shop_products", "product_id,product_photos_qty\np,1\n"),
-            ("shop_sellers", "seller_id,seller_city,seller_state\ns\nNone,x,y\n"),
-        ]
-    )
-)

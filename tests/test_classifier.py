@@ -27,7 +27,7 @@ def held_out(spark):
 
 @both_kinds
 def test_a_fit_learns_and_repeats_in_any_layout(train, held_out, monkeypatch, setting):
-    monkeypatch.setattr(training, "MAX_ROWS_PER_PARTITION", 500)
+    monkeypatch.setattr(training, "ROWS_IN_FIRST_PARTITION", 500)
     model = fit_classifier(train, setting)
     scored = rows_of(model.score(held_out), "row_hash", "positive", "probability", "prediction")
     assert sum(label == prediction for _, label, _, prediction in scored) > 0.82 * len(scored)

@@ -3,7 +3,7 @@ from random import Random
 import pytest
 
 from starcast.columns import FEATURES
-from starcast.models.comparison import choose_model
+from starcast.models.comparison import COUNTS_SCHEMA, choose_model
 from starcast.operators.metrics import class_report, confusion_counts, with_macro_figures
 from starcast.operators.targeting import calibration, gain_deciles, threshold_curve
 from starcast.session import small_table
@@ -28,7 +28,12 @@ def test_class_report(spark):
 
 @pytest.mark.parametrize(
     ("cells", "expected"),
-    [((0, 4, 0, 6), (0.3, 0.5, 0.375)), ((0, 0, 0, 6), (1, 1, 1)), ((0, 0, 2, 0), (0, 0, 0)), ((0, 0, 0, 0), (0, 0, 0))],
+    [
+        ((0, 4, 0, 6), (0.3, 0.5, 0.375)),
+        ((0, 0, 0, 6), (1, 1, 1)),
+        ((0, 0, 2, 0), (0, 0, 0)),
+        ((0, 0, 0, 0), (0, 0, 0)),
+    ],
 )
 def test_macro_figures_cover_the_classes_that_occur(spark, cells, expected):
     (figures,) = rows_of(with_macro_figures(counts_of(spark, *cells)), "macro_precision", "macro_recall", "macro_f1")
@@ -95,7 +100,7 @@ def test_balance_decides_only_among_equally_precise_models(spark):
         for rank, feature in enumerate(FEATURES, start=1)
     ]
     choice = choose_model(
-        small_table(spark, counts, "model string, split string, n_rows int, n_positive int, tn int, fp int, fn int, tp int"),
+        small_table(spark, counts, COUNTS_SCHEMA),
         small_table(spark, importances, "model string, feature string, importance double, importance_rank int"),
     )
     assert rows_of(choice, "choice_rank", "model", "contender", "chosen") == [

@@ -18,7 +18,8 @@ def test_the_published_model_scores_exactly_the_usable_test_rows_well(published,
     encoded = run_sql(medium_dir, features_sql.MEAN_ENCODED_ROWS).to_pylist()
     expected = [(row["row_hash"], row["positive"], row["usable"]) for row in encoded if row["split"] == "test"]
     assert sorted(row[:3] for row in published.held_out) == sorted(expected)
-    assert all(row.scored == (row.probability is not None) == (row.prediction is not None) for row in published.held_out)
+    for row in published.held_out:
+        assert row.scored == (row.probability is not None) == (row.prediction is not None)
 
     cells = Counter((row.positive, row.prediction) for row in published.held_out)
     assert macro_precision(cells[0, 0], cells[0, 1], cells[1, 0], cells[1, 1]) >= rule_precision - 0.05

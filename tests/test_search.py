@@ -39,7 +39,8 @@ def test_shared_boosting_predicts_as_separate_mllib_fits_do(spark):
     # With eight values per feature, both give every value its own bin.
     folded = materialize(with_stratified_folds(labelled_features(spark, 3000)))
     trials = {1: BoostingSetting(6, 0.2, 2), 2: BoostingSetting(3, 0.5, 3), 3: BoostingSetting(1, 0.1, 1)}
-    assert cell_counts(cross_validate_boosting(folded, trials)) == cell_counts(cross_validate_separately(folded, trials))
+    expected = cell_counts(cross_validate_separately(folded, trials))
+    assert cell_counts(cross_validate_boosting(folded, trials)) == expected
 
 
 def test_deep_trees_are_the_same_however_few_rows_fit_in_a_task(spark):
