@@ -12,25 +12,26 @@ from pyspark.sql import functions as F
 from starcast.columns import FEATURES, LABEL
 from starcast.functions.hashing import fingerprint
 
-# A fully grown tree grows with the data, yet every scoring task needs a copy of the model. Each leaf must
-# therefore hold 1 / MAX_LEAVES of the train rows, which restricts nothing up to that many rows.
-MAX_LEAVES = 50_000
-ROWS_IN_FIRST_PARTITION = 50_000
+# A fully grown tree grows with the data, yet every scoring task needs a copy of the model. So trees are grown
+# in full only on up to MAX_ROWS_GROWN_IN_FULL rows; on more, each leaf must hold 1 / MAX_LEAVES of them.
+MAX_ROWS_GROWN_IN_FULL = 50_000
+MAX_LEAVES = 10_000
+PARTITION_UNIT_ROWS = 50_000
 
 # Declaring both classes saves MLlib a pass, and keeps it working when only one of them occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
 def min_leaf_rows(n_rows: int) -> int:
-    return max(1, math.ceil(n_rows / MAX_LEAVES))
+    return 1 if n_rows <= MAX_ROWS_GROWN_IN_FULL else math.ceil(n_rows / MAX_LEAVES)
 
 
 def partition_count(n_rows: int) -> int:
     """Every partition sends a histogram per tree node, so partitions grow in size as well as in number.
 
-    A million rows get 8 partitions; a hundred billion get 16,000 of six million rows each.
+    A million rows get 9 partitions; a hundred billion get 16,000 of six million rows each.
     """
-    return max(1, math.ceil((n_rows / ROWS_IN_FIRST_PARTITION) ** (2 / 3)))
+    return 1 + math.ceil((n_rows / PARTITION_UNIT_ROWS) ** (2 / 3))
 
 
 def feature_vector(features: Iterable[Column | str]) -> Column:

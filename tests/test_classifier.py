@@ -27,7 +27,7 @@ def held_out(spark):
 
 @both_kinds
 def test_a_fit_learns_and_repeats_in_any_layout(train, held_out, monkeypatch, setting):
-    monkeypatch.setattr(training, "ROWS_IN_FIRST_PARTITION", 500)
+    monkeypatch.setattr(training, "PARTITION_UNIT_ROWS", 500)
     model = fit_classifier(train, setting)
     scored = rows_of(model.score(held_out), "row_hash", "positive", "probability", "prediction")
     assert sum(label == prediction for _, label, _, prediction in scored) > 0.82 * len(scored)
@@ -64,6 +64,7 @@ def test_a_forest_fitted_in_parts_has_all_its_trees_and_none_twice(train):
 
 
 def test_the_size_of_a_tree_is_bounded(train, monkeypatch):
+    monkeypatch.setattr(training, "MAX_ROWS_GROWN_IN_FULL", 1000)
     monkeypatch.setattr(training, "MAX_LEAVES", 10)
     assert max(tree.numNodes for tree in trees_of(train, 23)) <= 2 * 10 + 1
 
