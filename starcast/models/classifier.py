@@ -87,8 +87,9 @@ def fit_on(training: TrainingRows, setting: Setting, in_parts: bool = True) -> C
     """Fit one classifier. Callers that already run many fits side by side gain nothing from ``in_parts``."""
     if training.n_rows == 0:
         return Classifier(setting, parts=[])
+    # MLlib adds the partition's number to the seed, so the parts' seeds lie far apart.
     estimators = [
-        part.estimator(min_leaf_rows(training.n_rows), seed=hash((FIT_SEED, number)))
+        part.estimator(min_leaf_rows(training.n_rows), seed=FIT_SEED + (number << 32))
         for number, part in enumerate(_part_settings(setting) if in_parts else [setting])
     ]
     fits = [partial(estimator.fit, training.rows) for estimator in estimators]

@@ -20,6 +20,8 @@ N_TRIALS = 20
 MAX_DEPTH = 30
 # Splits are sought between this many quantile bins of each feature.
 N_BINS = 32
+# Summing equal gradients leaves a variance of about 1e-16, on which MLlib would go on splitting.
+_ROUNDING_NOISE = 1e-12
 
 # Candidate features per split. They are given as counts because MLlib rounds "sqrt" and "log2" up.
 _CANDIDATE_FEATURES = {
@@ -95,6 +97,7 @@ class BoostingSetting:
             stepSize=self.learning_rate,
             maxDepth=min(self.max_depth, MAX_DEPTH),
             minInstancesPerNode=min_leaf_rows,
+            minInfoGain=_ROUNDING_NOISE,
             lossType="logistic",
             featureSubsetStrategy="all",
             maxBins=N_BINS,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.columns import FEATURES, LABEL
 from starcast.functions.hashing import fingerprint
+from starcast.storage.scratch import ensure_checkpoint_folder
 
 # A fully grown tree grows with the data, yet every scoring task needs a copy of the model. So trees are grown
 # in full only on up to MAX_ROWS_GROWN_IN_FULL rows; on more, each leaf must hold 1 / MAX_LEAVES of them.
@@ -58,6 +59,7 @@ def training_rows(train: DataFrame, *keep: str) -> Iterator[TrainingRows]:
     Bootstrap samples depend on a row's partition and place. Here both follow from the rows alone, so neither
     the input's layout, the cluster's size nor a lost executor changes the samples.
     """
+    ensure_checkpoint_folder(train.sparkSession)
     n_rows = train.count()
     columns = [*FEATURES, LABEL, *keep]
     rows = (

@@ -16,21 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from starcast.storage.files import Location
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="starcast-"))
-    return spark.sparkContext.getCheckpointDir()
+def ensure_checkpoint_folder(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only a local session may go without naming one."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        folder = tempfile.mkdtemp(prefix="starcast-")
+    # MLlib cuts the lineage of its iterations only if the context knows the folder too.
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
 
 
 class Scratch:
     """A new, uniquely named folder that lasts until it is released or the application ends."""
 
     def __init__(self, spark: SparkSession):
-        self.folder = Location(spark, _shared_folder(spark)) / f"starcast-{uuid4().hex}"
+        self.folder = Location(spark, ensure_checkpoint_folder(spark)) / f"starcast-{uuid4().hex}"
         self._system, self._path = self.folder.hadoop()
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)

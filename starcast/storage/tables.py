@@ -31,7 +31,7 @@ class Versions:
 
     def names(self) -> list[str]:
         """The subfolders of the committed versions, oldest first."""
-        return [name.removesuffix(".json") for name in self._log.names() if name.endswith(".json")]
+        return [name.removesuffix(".json") for name in self._log.names(r"[0-9]+-[0-9a-f]+\.json")]
 
     def note(self, name: str) -> dict[str, Any]:
         return (self._log / f"{name}.json").read_json()

@@ -19,6 +19,8 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with clock changes, on which no result may depend.
         .config("spark.sql.session.timeZone", "America/Sao_Paulo")
+        # The tests' jobs are too short to repay an optimising compiler.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")

@@ -46,6 +46,7 @@ def test_a_fit_learns_and_repeats_in_any_layout(train, held_out, monkeypatch, se
 def test_a_single_class_is_always_predicted(train, held_out, setting, label):
     model = fit_classifier(train.withColumn("positive", F.lit(label)), setting)
     assert set(rows_of(model.score(held_out), "prediction")) == {(label,)}
+    assert set(model.importances().values()) == {0}
 
 
 def test_without_train_rows_nothing_is_positive_and_null_features_give_null(train, held_out):
