@@ -7,11 +7,23 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from starcast.plans import audits, baseline, cohort, evaluation, facts, features, loading, scoring, study, tuning
+from starcast.plans import (
+    audits,
+    baseline,
+    campaigns,
+    cohort,
+    evaluation,
+    facts,
+    features,
+    loading,
+    scoring,
+    study,
+    tuning,
+)
 from starcast.session import build_session
 from starcast.streaming import cohort_refresh, items, requests, review_files
 
-_BATCH_MODULES = (study, loading, facts, cohort, audits, features, baseline, evaluation, tuning, scoring)
+_BATCH_MODULES = (study, loading, facts, cohort, audits, features, baseline, evaluation, tuning, scoring, campaigns)
 _STREAMING_MODULES = (requests, items, review_files, cohort_refresh)
 
 # How each optional parameter of a job is given on the command line.
@@ -26,17 +38,9 @@ _OPTIONS = {
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions that turn a session and a data folder into a DataFrame."""
-    return {
-        name: function
-        for module in (*_BATCH_MODULES, *_STREAMING_MODULES)
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-        and inspect.signature(function).return_annotation is DataFrame
-    }
+    """Every job by name."""
+    modules = (*_BATCH_MODULES, *_STREAMING_MODULES)
+    return {name: getattr(module, name) for module in modules for name in module.__all__}
 
 
 def _parser() -> argparse.ArgumentParser:

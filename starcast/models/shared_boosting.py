@@ -40,11 +40,12 @@ _CELLS = "trial bigint, fold bigint, node bigint, feature bigint, bin bigint, n_
 _OUTCOMES = "trial bigint, fold bigint, positive bigint, prediction bigint, n_rows bigint"
 
 # Per node, the split with the greatest reduction in variance; ties go to the lowest feature and bin.
+# The tasks have summed their own rows already, so a single shuffle by node serves all steps.
 _BEST_SPLITS = """
     WITH totals AS (
-        SELECT /*+ REPARTITION(trial, fold, node) */
-               trial, fold, node, feature, bin, sum(n_rows) AS n_rows, sum(gradient) AS gradient
-        FROM {cells} GROUP BY trial, fold, node, feature, bin),
+        SELECT trial, fold, node, feature, bin, sum(n_rows) AS n_rows, sum(gradient) AS gradient
+        FROM (SELECT * FROM {cells} DISTRIBUTE BY trial, fold, node)
+        GROUP BY trial, fold, node, feature, bin),
     cuts AS (
         SELECT trial, fold, node, feature, bin,
                double(sum(n_rows) OVER up_to_bin) AS n_left, double(sum(gradient) OVER up_to_bin) AS sum_left,

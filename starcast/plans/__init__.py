@@ -1,5 +1,5 @@
 """Batch jobs. Each takes a session and the folder of the source tables, and returns its main result.
 
-A job that stores tables or models also takes ``out_dir``. Beside each module, a ``*_sql`` module states the
-same results in plain DuckDB SQL where that is possible; the tests compare the two.
+A module lists its jobs in ``__all__``. A job that stores tables or models also takes ``out_dir``. Beside each
+module, a ``*_sql`` module states the same results in DuckDB SQL where that is possible; the tests compare the two.
 """

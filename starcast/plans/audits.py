@@ -14,6 +14,14 @@ from starcast.session import small_table
 from starcast.sources.shop import Shop, read_shop, read_table
 from starcast.storage.scratch import materialize
 
+__all__ = [
+    "approx_duration_quantiles",
+    "cleaning_funnel",
+    "fact_missing_values",
+    "join_fanout_profile",
+    "source_key_audit",
+]
+
 FUNNEL_STAGES = ("joined", "chronology", "outliers", "complete", "distinct", "repeated_state", "repeat_customer")
 STAGE_NUMBERS = {stage: number for number, stage in enumerate(FUNNEL_STAGES, start=1)}
 DURATION_PERCENTS = (1, 5, 25, 50, 75, 95, 99)

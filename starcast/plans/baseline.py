@@ -14,6 +14,14 @@ from starcast.plans.features import out_of_fold_encoding, prepare
 from starcast.session import concurrently
 from starcast.sources.shop import read_shop
 
+__all__ = [
+    "rule_class_report",
+    "rule_confusion_counts",
+    "rule_cutoff_cross_validation",
+    "rule_metrics_by_state",
+    "split_leakage_audit",
+]
+
 CUTOFFS_PER_STAR = 4
 # Mean scores closer than this count as tied, so that the order of additions cannot pick the winner.
 SCORE_TOLERANCE = 1e-12

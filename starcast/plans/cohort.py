@@ -9,6 +9,16 @@ from starcast.operators.facts import fact_rows
 from starcast.sources.shop import read_shop
 from starcast.storage.tables import Table, output_folder
 
+__all__ = [
+    "class_balance",
+    "clean_order_rows",
+    "labelled_cohort",
+    "positive_share_by_delay",
+    "rejected_fact_rows",
+    "repeat_customer_profile",
+    "state_positive_reviews",
+]
+
 
 def clean_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the valid, complete and distinct rows of all buyers, and how many fact rows each stands for."""

@@ -7,6 +7,8 @@ from starcast.operators.facts import fact_rows, first_fact_rows, join_products,
 from starcast.sources.shop import read_shop, read_table
 from starcast.storage.tables import Table, output_folder
 
+__all__ = ["delivery_durations", "fact_preview", "item_seller_details", "order_fact_table"]
+
 
 def order_fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store one row per combination of order, review and item, with the customer and product attached."""

@@ -13,6 +13,23 @@ from starcast.operators.splitting import in_split, split_by_order, with_order_fo
 from starcast.sources.shop import read_shop
 from starcast.storage.tables import Table, log_report, output_folder, write_tables
 
+__all__ = [
+    "approx_scale_stats",
+    "customer_mean_scores",
+    "customer_mean_upsert",
+    "feature_label_profile",
+    "holdout_split",
+    "mean_encoded_rows",
+    "model_feature_table",
+    "order_grouped_split",
+    "out_of_fold_encoding",
+    "robust_scale_stats",
+    "split_sizes",
+    "state_mean_scores",
+    "stratified_folds",
+    "train_scaled_test_rows",
+]
+
 
 def prepare(spark: SparkSession, data_dir: str) -> Preparation:
     """The preparation of the cohort that the source tables in ``data_dir`` give."""

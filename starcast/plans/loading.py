@@ -13,6 +13,8 @@ from starcast.sources.shop import SHOP_TABLES, Shop
 from starcast.storage.scratch import Scratch
 from starcast.storage.tables import output_folder, write_reports, write_tables
 
+__all__ = ["csv_quarantine", "csv_review_scan", "csv_source_load", "csv_to_labelled_cohort"]
+
 
 def load_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """Parse all exports once: a table per feed, the ``quarantine`` and the ``load_report``."""

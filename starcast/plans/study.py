@@ -22,6 +22,8 @@ from starcast.sources.shop import Shop
 from starcast.storage.files import Location
 from starcast.storage.tables import Table, ensure_tables, log_report, output_folder, write_reports
 
+__all__ = ["review_model_study"]
+
 _LOAD_TABLES = (*FEEDS, "quarantine", "load_report")
 _COHORT_TABLES = ("cohort", "fact_preview")
 _FEATURE_TABLES = ("features", "customer_means", "state_means", "scale_stats", "class_balance", "split_sizes")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from starcast.columns import CUSTOMER, DATE_TEXTS, SCORE, STATE
 from starcast.session import concurrently
+from starcast.storage.files import Location
+from starcast.storage.tables import Table
 
 _DATES = dict.fromkeys(DATE_TEXTS, "string")
 
@@ -64,9 +66,13 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, **further_columns: str) -> DataFrame:
-    """The declared columns of a source table, plus any further ones, given as ``name="type"``."""
+    """The declared columns of a source table, plus any further ones, given as ``name="type"``.
+
+    ``data_dir`` holds ``<name>.parquet``, or is a folder into which CSV exports have been loaded.
+    """
     schema = SCHEMAS[name] | further_columns
-    rows = spark.read.parquet(table_path(data_dir, name))
+    loaded = Table(Location(spark, data_dir) / name)
+    rows = loaded.read() if loaded.exists() else spark.read.parquet(table_path(data_dir, name))
     missing = [column for column in schema if column not in rows.columns]
     if missing:
         raise MissingColumnError(f"{name} lacks {', '.join(missing)}; it has {', '.join(rows.columns)}")

@@ -13,6 +13,8 @@ from starcast.storage.files import Location
 from starcast.storage.scratch import Scratch, scratch_space
 from starcast.storage.tables import Table, output_folder
 
+__all__ = ["cohort_incremental_refresh"]
+
 # The days on which the second and third load begin.
 LOAD_STARTS = ("2023-01-01", "2023-07-01")
 
@@ -102,7 +104,8 @@ def cohort_incremental_refresh(
 ) -> DataFrame:
     """Merge the reviews into the stored cohort period by period, noting in which load each row entered.
 
-    Reviews without a time belong to the last load.
+    Reviews without a time belong to the last load. A finished period is not read again, so reviews that reach
+    it late must be given to :meth:`StoredCohort.apply_load` as a further load.
     """
     shop = read_shop(spark, data_dir)
     reviews = read_table(spark, data_dir, "shop_reviews", answered_at="timestamp_ntz")

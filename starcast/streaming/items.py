@@ -10,6 +10,8 @@ from starcast.storage.scratch import materialize, scratch_space
 from starcast.storage.tables import Table, output_folder
 from starcast.streaming.micro_batches import run_stream
 
+__all__ = ["score_order_item_stream"]
+
 
 def score_order_item_stream(
     spark: SparkSession,

@@ -15,6 +15,8 @@ from starcast.storage.scratch import scratch_space
 from starcast.storage.tables import SummaryTable, Table, output_folder
 from starcast.streaming.micro_batches import run_stream, without_retries
 
+__all__ = ["campaign_audience_stream", "request_coverage_stream", "score_request_stream"]
+
 ANSWER_COLUMNS = ("request_id", "requested_at", CUSTOMER, "status", "probability", "prediction")
 
 

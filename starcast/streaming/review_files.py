@@ -12,6 +12,8 @@ from starcast.sources import csv_feeds
 from starcast.storage.tables import SummaryTable, Table, output_folder
 from starcast.streaming.micro_batches import run_stream
 
+__all__ = ["csv_review_file_stream"]
+
 
 def csv_review_file_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None

@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from starcast.plans import cohort_sql, loading
+from starcast.plans import cohort, cohort_sql, loading
 from starcast.sources.csv_feeds import FEEDS
 from starcast.storage.tables import read_output
 from tests import odd_shop
@@ -98,4 +98,8 @@ def test_cohort_from_exports_however_they_are_cut(spark, medium_dir, tmp_path):
     assert_same_rows(loading.csv_to_labelled_cohort(spark, medium_dir, f"{tmp_path}/out"), expected)
     balance = read_output(spark, f"{tmp_path}/out/class_balance")
     assert_same_rows(balance, run_sql(str(tmp_path), cohort_sql.CLASS_BALANCE))
-    assert_same_rows(loading.csv_to_labelled_cohort(spark, write_folder(tmp_path / "in", recut(exports))), expected)
+    recut_folder = write_folder(tmp_path / "in", recut(exports))
+    assert_same_rows(loading.csv_to_labelled_cohort(spark, recut_folder), expected)
+
+    loading.csv_source_load(spark, recut_folder, f"{tmp_path}/loaded")
+    assert_same_rows(cohort.labelled_cohort(spark, f"{tmp_path}/loaded"), expected)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starcast.models.published import INPUT_COLUMNS, ReviewModel, VerificationError
 from starcast.operators.scaling import RobustScaling
-from starcast.plans import features_sql, scoring, scoring_sql
+from starcast.plans import campaigns, campaigns_sql, features_sql, scoring, scoring_sql
 from starcast.sources.shop import read_table
 from starcast.storage.files import Location
 from starcast.storage.tables import Versions, read_output
@@ -44,21 +44,21 @@ def test_a_missing_model_is_reported_rather_than_refitted(spark, medium_dir, tmp
 
 def test_reports_on_a_refitted_and_on_the_saved_model_agree(spark, published, medium_dir):
     scored = [row for row in published.held_out if row.scored]
-    curve = rows_of(scoring.model_threshold_curve(spark, medium_dir), "threshold_pct", "n_selected", "precision")
+    curve = rows_of(campaigns.model_threshold_curve(spark, medium_dir), "threshold_pct", "n_selected", "precision")
     assert [n for _, n, _ in curve] == [sum(row.probability >= pct / 100 for row in scored) for pct in range(101)]
     assert curve[50][2] > curve[0][2]
 
-    deciles = rows_of(scoring.model_gain_deciles(spark, medium_dir, published.folder), "decile", "n_positive", "lift")
+    deciles = rows_of(campaigns.model_gain_deciles(spark, medium_dir, published.folder), "decile", "n_positive", "lift")
     assert sum(n for _, n, _ in deciles) == sum(row.positive for row in scored)
     assert deciles[0][2] > 1 > deciles[9][2]
 
-    bands = rows_of(scoring.model_calibration(spark, medium_dir, published.folder), "n_rows")
+    bands = rows_of(campaigns.model_calibration(spark, medium_dir, published.folder), "n_rows")
     assert sum(n for (n,) in bands) == len(scored)
 
 
 def test_unreviewed_items_are_scored_and_become_the_audience(spark, published, medium_dir, tmp_path):
-    scoring.campaign_audience(spark, medium_dir, str(tmp_path), published.folder)
-    people = scoring.campaign_audience(spark, medium_dir, str(tmp_path), published.folder).collect()
+    campaigns.campaign_audience(spark, medium_dir, str(tmp_path), published.folder)
+    people = campaigns.campaign_audience(spark, medium_dir, str(tmp_path), published.folder).collect()
     predictions = read_output(spark, f"{tmp_path}/predictions")
     statuses = run_sql(medium_dir, scoring_sql.UNREVIEWED_ITEM_STATUSES)
     assert_same_rows(predictions.drop("probability", "prediction"), statuses)
@@ -76,8 +76,8 @@ def test_unreviewed_items_are_scored_and_become_the_audience(spark, published, m
     selected = sorted((row.customer_unique_id, row.probability) for row in people if row.probability >= 0.5)
     assert rows_of(read_output(spark, f"{tmp_path}/audience")) == selected
 
-    by_rule = set(run_sql(medium_dir, scoring_sql.RULE_CAMPAIGN_AUDIENCE)["customer_unique_id"].to_pylist())
-    overlap = scoring.audience_overlap(spark, medium_dir, published.folder).collect()
+    by_rule = set(run_sql(medium_dir, campaigns_sql.RULE_CAMPAIGN_AUDIENCE)["customer_unique_id"].to_pylist())
+    overlap = campaigns.audience_overlap(spark, medium_dir, published.folder).collect()
     expected = Counter((person.selected, person.customer_unique_id in by_rule) for person in people)
     assert {(row.by_model, row.by_rule): row.n_people for row in overlap} == expected
 
@@ -97,8 +97,8 @@ def test_odd_items_get_a_status(spark, odd_dir):
 @pytest.mark.parametrize("data", ["medium_dir", "odd_dir"])
 def test_estimated_reach_is_close(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    exact = {row["customer_state"]: row for row in run_sql(data_dir, scoring_sql.EXACT_CAMPAIGN_REACH).to_pylist()}
-    estimates = scoring.approx_campaign_reach(spark, data_dir).collect()
+    exact = {row["customer_state"]: row for row in run_sql(data_dir, campaigns_sql.EXACT_CAMPAIGN_REACH).to_pylist()}
+    estimates = campaigns.approx_campaign_reach(spark, data_dir).collect()
     assert len(estimates) == len(exact)
     for state, n_orders, n_people in estimates:
         assert n_orders == exact[state]["n_orders"]

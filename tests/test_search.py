@@ -35,12 +35,14 @@ def test_draws_repeat_and_cover_their_ranges():
     assert all(0.1 <= rate <= 0.2 for rate in drawn(BoostingSetting, "learning_rate"))
 
 
-def test_shared_boosting_predicts_as_separate_mllib_fits_do(spark):
+def test_shared_boosting_predicts_as_the_mllib_fits_of_a_larger_search_do(spark, monkeypatch):
     # With eight values per feature, both give every value its own bin.
     folded = materialize(with_stratified_folds(labelled_features(spark, 3000)))
     trials = {1: BoostingSetting(6, 0.2, 2), 2: BoostingSetting(3, 0.5, 3), 3: BoostingSetting(1, 0.1, 1)}
-    expected = cell_counts(cross_validate_separately(folded, trials))
-    assert cell_counts(cross_validate_boosting(folded, trials)) == expected
+    shared = cell_counts(cross_validate_boosting(folded, trials))
+    monkeypatch.setattr(search, "MAX_ROWS_BOOSTED_TOGETHER", 2999)
+    monkeypatch.delattr(search, "cross_validate_boosting")
+    assert cell_counts(search.cross_validate(folded, trials)) == shared
 
 
 def test_deep_trees_are_the_same_however_few_rows_fit_in_a_task(spark):
@@ -74,7 +76,7 @@ def test_a_stopped_search_resumes_and_the_first_best_trial_wins(spark, tmp_path,
             raise InterruptedError
         yield from cross_validate_separately(folded, pending)
 
-    monkeypatch.setitem(search.CROSS_VALIDATORS, ForestSetting, stop_after_one_trial)
+    monkeypatch.setattr(search, "cross_validate", stop_after_one_trial)
     with pytest.raises(InterruptedError):
         random_search(train, trials, folder)
     result = random_search(train, trials, folder)
