@@ -77,7 +77,7 @@ class BoostingTasks:
         """Count the train rows and sum their gradients per feature and bin, in each of the given nodes."""
         for key, rows in self._rows_by_node(batches):
             if key in nodes:
-                train = rows[~rows["held_out"]]
+                train = rows.compress(~rows["held_out"])
                 cells = self._histograms(np.zeros(len(train), int), train["bins"], self._gradients(train))
                 yield _number_batch(_CELL_COLUMNS, *key, cells.feature, cells.bin, cells.n_rows, cells.gradient)
 
@@ -106,7 +106,7 @@ class BoostingTasks:
         """Count each fit's held-out rows per true label and prediction."""
         cells = np.arange(4)
         for fit, rows in self._rows_by_fit(batches):
-            held_out = rows[rows["held_out"]]
+            held_out = rows.compress(rows["held_out"])
             counts = np.bincount(2 * (held_out["sign"] > 0) + (held_out["margin"] > 0), minlength=4)
             yield _number_batch(_OUTCOME_COLUMNS, *fit, cells // 2, cells % 2, counts)
 

@@ -115,10 +115,10 @@ def cross_validate_boosting(
         max_depths={trial: min(setting.max_depth, MAX_DEPTH) for trial, setting in trials.items()},
         learning_rates={trial: setting.learning_rate for trial, setting in trials.items()},
     )
-    blocks = folded.select(bins, LABEL, "fold").mapInArrow(start.copy_per_fit, _BLOCKS)
 
     scratch = Scratch(folded.sparkSession)
     try:
+        blocks = scratch.store(folded.select(bins, LABEL, "fold")).mapInArrow(start.copy_per_fit, _BLOCKS)
         for stage in range(1, max(setting.n_stages for setting in trials.values()) + 1):
             running = {trial: depth for trial, depth in start.max_depths.items() if trials[trial].n_stages >= stage}
             tasks = replace(start, stage=stage, max_depths=running, splits={}, leaves={})

@@ -76,6 +76,25 @@ def test_a_stray_quote_spoils_no_other_record(spark, tmp_path):
     assert rows_of(scanned, "order_id", "review_comment") == [("a", '5" nail'), ("b", "x, y")]
 
 
+def test_any_text_survives_being_written_and_scanned(spark, tmp_path):
+    # Made-up comments, strung together at random from the pieces that CSV readers trip over.
+    pieces = [",", '"', '""', "\n", "\r\n", "\n\n", "\\", " ", "\t", "\0", "#", "'", "a", "é", "\ufeff", "\U0001f4e6"]
+    random, exports, expected = Random(5), [], []
+    for file_id in range(200):
+        text = io.StringIO()
+        quoting, line_end = random.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), random.choice(["\n", "\r\n"])
+        names = random.sample(["order_id", "review_score", "review_comment"], 3)
+        writer = csv.DictWriter(text, names, quoting=quoting, lineterminator=line_end)
+        writer.writeheader()
+        for score in range(random.randrange(6)):
+            order, comment = ("".join(random.choices(pieces, k=random.randrange(7))) for _ in range(2))
+            writer.writerow({"order_id": order, "review_score": score, "review_comment": comment})
+            expected.append((file_id, order or None, score, comment or None))
+        exports.append({"file_id": file_id, "feed": "shop_reviews", "csv_text": text.getvalue()})
+    data_dir = odd_shop.write_tables(tmp_path, {"csv_files": odd_shop.table_of(exports)})
+    assert Counter(rows_of(loading.csv_review_scan(spark, data_dir))) == Counter(expected)
+
+
 def recut(exports: list[dict]) -> list[dict]:
     """The same records, each sent twice, in other files, order and quoting, and with the columns reversed."""
     result = []
