@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -34,11 +35,11 @@ def build_session(app_name: str = "starcast", overrides: dict[str, str] | None =
 def concurrent_results(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[T]:
     """Run independent Spark actions side by side and yield their results in the given order.
 
-    The threads inherit the caller's job group, so cancelling the caller cancels their jobs too.
+    The threads inherit the caller's context and job group, so cancelling the caller cancels their jobs too.
     """
     pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         for future in futures:
             yield future.result()
     finally:

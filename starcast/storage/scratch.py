@@ -5,16 +5,21 @@ tells the planner the result's true size: a join against it is broadcast only if
 otherwise a plain shuffle join, whose hot keys adaptive execution can split.
 """
 
+import atexit
 import re
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast.storage.files import Location
 
+_temporary: ContextVar["Scratch | None"] = ContextVar("temporary", default=None)
+
 
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may go without naming one."""
@@ -24,6 +29,7 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="starcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     # MLlib cuts the lineage of its iterations only if the context knows the folder too.
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
@@ -61,6 +67,17 @@ def scratch_space(spark: SparkSession) -> Iterator[Scratch]:
         scratch.release()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return a table that stays readable until the application ends."""
-    return Scratch(rows.sparkSession).store(rows)
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that :func:`materialize` stores during the ``with`` block when it ends."""
+    with scratch_space(spark) as scratch:
+        token = _temporary.set(scratch)
+        try:
+            yield
+        finally:
+            _temporary.reset(token)
+
+
+def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Compute ``rows`` once. The table lasts as long as the enclosing :func:`temporary_tables`, or the application."""
+    return (_temporary.get() or Scratch(rows.sparkSession)).store(rows, partition_by)
