@@ -134,7 +134,8 @@ def encode_corpus(
         vocabulary = vocabulary or _learn_vocabulary(batches, scratch)
         free_shuffle_files(corpus.spark)
         words = batches.select(F.col("batch").alias("owner"), F.posexplode("words").alias("code", "word"))
-        known = words.join(vocabulary.words, "word").select("owner", "code", "word_id")
+        known = scratch.store(words.join(vocabulary.words, "word").select("owner", "code", "word_id"))
+        free_shuffle_files(corpus.spark)
         paired = batches.select("batch", "documents", "codes").groupBy("batch").cogroup(known.groupBy("owner"))
         encoded = materialize(paired.applyInArrow(_translate, "documents binary, tokens binary"))
     free_shuffle_files(corpus.spark)
