@@ -13,7 +13,7 @@ Tokens are those of :mod:`~starcast.llm.vocabulary`, so a null or empty text is
 training document every token is the unknown word, whose probability is then 1.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import find_rows, group_rows, offsets_of, run_offsets, segment_sums, sum_by
+from starcast.functions.numbers import total
+from starcast.llm.arrays import find_rows, group_rows, offsets_of, owners, run_offsets, segment_sums, sum_by
 from starcast.llm.shards import (
     BLOCKS,
     Columns,
@@ -30,6 +31,7 @@ from starcast.llm.shards import (
     Shards,
     block_row,
     decode_block,
+    encode_block,
     free_shuffle_files,
     of_kind,
 )
@@ -40,12 +42,13 @@ from starcast.storage.scratch import Scratch, materialize, scratch_space
 MAX_DISCOUNTED_COUNT = 5
 # What a count gives up if Good-Turing takes nothing from it, so that every context has mass left to back off with.
 MIN_DISCOUNT = 0.01
-# The trigram table is consulted a part at a time, which divides the disk space that the look-ups need.
+# The trigram table is built and consulted a part at a time, which divides the disk space that its shuffles need.
 TRIGRAM_PASSES = 3
 
 # Logarithms travel as whole multiples of this, so their sum does not depend on its order.
 _LOG_UNIT = 2.0**-32
-_CONTEXTS, _BIGRAMS, _TRIGRAMS, _FREQUENCIES, _QUESTIONS, _TERMS = range(6)
+_CONTEXTS, _BIGRAMS, _TRIGRAMS, _QUESTIONS, _TERMS = range(5)
+_COUNTED = "shard int, load bigint, bigrams binary, predecessors binary, frequencies array<array<bigint>>"
 
 # For the tokens of some questions: this order's factor of each probability, and whether the next order is needed.
 Answer = Callable[..., tuple[np.ndarray, np.ndarray]]
@@ -117,36 +120,46 @@ def _send_counts(shards: Shards, batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield shards.send(_TRIGRAMS, shards.of(v, w), [v, w, u, count])
 
 
-def _add_up_counts(shards: Shards, inbox: Inbox) -> Iterator[pa.RecordBatch]:
-    """Trigrams meet by their last two words, so each learns the count of the bigram that it would back off to."""
+def _add_up_counts(inbox: Inbox) -> Iterator[pa.RecordBatch]:
+    """Trigrams meet by their last two words, so a shard also has the counts of the bigrams that they back off to."""
     totals = [np.zeros(0, np.int64)] * 4
     for chunk in inbox.chunks(_TRIGRAMS):
         *keys, count = map(np.concatenate, zip(totals, chunk))
         totals = sum_by(keys, count)
     v, w, u, count = totals
     offsets = run_offsets(v, w)
-    bigram_count = segment_sums(count, offsets)
-    yield block_row(inbox.shard, _BIGRAMS, [v[offsets[:-1]], w[offsets[:-1]], bigram_count], load=count.sum())
-    yield shards.send(_TRIGRAMS, shards.of(u, v), [u, v, w, count, np.repeat(bigram_count, np.diff(offsets))])
-    n_cells = MAX_DISCOUNTED_COUNT + 2
-    frequencies = [np.bincount(counts[counts < n_cells], minlength=n_cells) for counts in (bigram_count, count)]
-    yield block_row(inbox.shard, _FREQUENCIES, frequencies)
+    bigram_count, n_cells = segment_sums(count, offsets), MAX_DISCOUNTED_COUNT + 2
+    yield pa.record_batch(
+        {
+            "shard": pa.array([inbox.shard], pa.int32()),
+            "load": [count.sum()],
+            "bigrams": [encode_block([v[offsets[:-1]], w[offsets[:-1]], bigram_count])],
+            "predecessors": [encode_block([owners(np.diff(offsets)), u, count])],
+            "frequencies": [[np.bincount(own[own < n_cells], minlength=n_cells) for own in (bigram_count, count)]],
+        }
+    )
 
 
-def _stored_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    return (decode_block(block.as_py()) for batch in batches for block in batch["block"])
+def _estimate(words: WordCounts, counted: DataFrame) -> Estimates:
+    small_counts = range(MAX_DISCOUNTED_COUNT + 2)
+    unigrams = [words.sizes[words.counts == count].sum() for count in small_counts]
+    sums = (F.array(*(total(F.col("frequencies")[order][count]) for count in small_counts)) for order in range(2))
+    return Estimates(words, *(GoodTuring.fit(dict(enumerate(own))) for own in (unigrams, *counted.agg(*sums).first())))
 
 
-def _estimate(words: WordCounts, counted: DataFrame) -> Estimates:
-    def as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bigrams, trigrams in _stored_blocks(batches):
-            yield pa.record_batch({"count": np.arange(len(bigrams)), "bigrams": bigrams, "trigrams": trigrams})
+def _in_part(shards: Shards, part: int, to: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(to * TRIGRAM_PASSES // shards.count == part)
+
 
-    rows = of_kind(counted, _FREQUENCIES).mapInArrow(as_rows, "count bigint, bigrams bigint, trigrams bigint")
-    frequencies = rows.groupBy("count").sum("bigrams", "trigrams").collect()
-    unigrams = {count: words.sizes[words.counts == count].sum() for count in range(MAX_DISCOUNTED_COUNT + 2)}
-    bigrams, trigrams = ({row[0]: row[order] for row in frequencies} for order in (1, 2))
-    return Estimates(words, *map(GoodTuring.fit, (unigrams, bigrams, trigrams)))
+def _send_trigrams(shards: Shards, part: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each trigram to its context, with the count of its last two words."""
+    for batch in batches:
+        for blocks in zip(batch["bigrams"], batch["predecessors"]):
+            (v, w, bigram_count), (bigram, u, count) = (decode_block(block.as_py()) for block in blocks)
+            to = shards.of(u, v[bigram])
+            sent = _in_part(shards, part, to)
+            own = bigram[sent]
+            yield shards.send(_TRIGRAMS, to[sent], [u[sent], v[own], w[own], count[sent], bigram_count[own]])
 
 
 def _trigram_table(estimates: Estimates, inbox: Inbox) -> Iterator[pa.RecordBatch]:
@@ -165,7 +178,7 @@ def _send_word_sums(
     shards: Shards, estimates: Estimates, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The bigrams of a frequent word lie in all shards. Only their sums are brought together."""
-    for v, w, count in _stored_blocks(batches):
+    for v, w, count in (decode_block(block.as_py()) for batch in batches for block in batch["block"]):
         v, freed, seen = sum_by([v], estimates.bigrams.freed(count), estimates.unigram_probability(w))
         yield shards.send(_CONTEXTS, shards.of(v), [v, freed.view(np.int64), seen.view(np.int64)])
 
@@ -219,7 +232,7 @@ def _ask_trigrams(shards: Shards, part: int, batches: Iterable[pa.RecordBatch])
     for batch in token_batches(batches):
         u, v, w = _trigrams(batch)
         to = shards.of(u, v)
-        asked = np.flatnonzero(to * TRIGRAM_PASSES // shards.count == part)
+        asked = _in_part(shards, part, to)
         doc = np.repeat(batch.doc_ids, batch.lengths)
         yield shards.send(_QUESTIONS, to[asked], [column[asked] for column in (doc, u, v, w)])
 
@@ -253,12 +266,12 @@ def _word_statistics(words: WordCounts, batches: Iterable[pa.RecordBatch]) -> It
 
 @dataclass(frozen=True)
 class KatzModel:
-    """Three stored, sharded tables: ``trigrams`` with their contexts' weights, ``bigrams``, and the ``words``' weights."""
+    """Stored, sharded tables: the parts of ``trigrams`` with their weights, ``bigrams``, and ``words`` with theirs."""
 
     vocabulary: Vocabulary
     estimates: Estimates
     shards: Shards
-    trigrams: DataFrame
+    trigrams: Sequence[DataFrame]
     bigrams: DataFrame
     words: DataFrame
 
@@ -268,15 +281,17 @@ class KatzModel:
         spark, shards = corpus.batches.sparkSession, corpus.shards
         partial_counts = corpus.batches.mapInArrow(partial(_send_counts, shards), BLOCKS)
         with scratch_space(spark) as scratch:
-            counted = scratch.store(shards.reduce(partial_counts, partial(_add_up_counts, shards)), ("kind",))
-            free_shuffle_files(spark)
-            estimates = _estimate(corpus.vocabulary.counts, counted)
-            trigrams = materialize(shards.reduce(of_kind(counted, _TRIGRAMS), partial(_trigram_table, estimates)))
-            free_shuffle_files(spark)
-            bigrams = materialize(of_kind(counted, _BIGRAMS))
+            counted = scratch.store(shards.reduce(partial_counts, _add_up_counts, _COUNTED))
+            estimates, parts = _estimate(corpus.vocabulary.counts, counted), []
+            for part in range(TRIGRAM_PASSES):
+                free_shuffle_files(spark)
+                sent = counted.mapInArrow(partial(_send_trigrams, shards, part), BLOCKS)
+                parts.append(materialize(shards.reduce(sent, partial(_trigram_table, estimates))))
+            kind, block = F.lit(_BIGRAMS).alias("kind"), F.col("bigrams").alias("block")
+            bigrams = materialize(counted.select("shard", kind, "load", block))
         word_sums = bigrams.mapInArrow(partial(_send_word_sums, shards, estimates), BLOCKS)
         words = materialize(shards.reduce(word_sums, partial(_word_table, estimates)))
-        return cls(corpus.vocabulary, estimates, shards, trigrams, bigrams, words)
+        return cls(corpus.vocabulary, estimates, shards, parts, bigrams, words)
 
     def score(self, corpus: EncodedCorpus) -> DataFrame:
         """Per document: its log10 probability as ``score``, ``n_tokens``, and ``n_known`` of them seen in training.
@@ -296,9 +311,7 @@ class KatzModel:
 
     def _consult_trigrams(self, corpus: EncodedCorpus, part: int, scratch: Scratch) -> DataFrame:
         questions = corpus.batches.mapInArrow(partial(_ask_trigrams, self.shards, part), BLOCKS)
-        first, end = (-(-self.shards.count * bound // TRIGRAM_PASSES) for bound in (part, part + 1))
-        table = self.trigrams.where(F.col("shard").between(first, end - 1))
-        return self._consult(table, _trigram_answers, questions, 2, scratch)
+        return self._consult(self.trigrams[part], _trigram_answers, questions, 2, scratch)
 
     def _back_off(self, answers: DataFrame, lower_orders: list[tuple[DataFrame, Callable]], scratch: Scratch) -> DataFrame:
         """The terms among ``answers``, and recursively those of the questions that they leave open."""
