@@ -32,12 +32,14 @@ def build_session(app_name: str = "starcast", overrides: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=SETTINGS | (overrides or {})).getOrCreate()
 
 
-def concurrent_results(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> Iterator[T]:
+def concurrent_results(
+    spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = MAX_CONCURRENT_ACTIONS
+) -> Iterator[T]:
     """Run independent Spark actions side by side and yield their results in the given order.
 
     The threads inherit the caller's context and job group, so cancelling the caller cancels their jobs too.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         for future in futures:

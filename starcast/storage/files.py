@@ -1,7 +1,6 @@
 """Small metadata files on any file system that Spark can reach."""
 
 import json
-import re
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -21,23 +20,13 @@ class Location:
 
     def hadoop(self):
         """The Hadoop file system and path objects of this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
         system, path = self.hadoop()
         return system.exists(path)
 
-    def names(self, pattern: str) -> list[str]:
-        """The sorted names in this folder that match a regular expression; none if the folder is absent."""
-        system, path = self.hadoop()
-        if not system.exists(path):
-            return []
-        # Printed as "{path,path}", the listing crosses from the JVM in one call rather than several per entry.
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-        return sorted(re.findall(rf"/({pattern})[,}}]", jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)))
-
     def read_json(self) -> Any:
         system, path = self.hadoop()
         stream = system.open(path)

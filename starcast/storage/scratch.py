@@ -9,9 +9,10 @@ import atexit
 import re
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,6 +79,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
             _temporary.reset(token)
 
 
+def releases_intermediates(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job within :func:`temporary_tables`. Its result must read nothing but the outputs that it has stored."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with temporary_tables(spark):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
 def materialize(rows: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Compute ``rows`` once. The table lasts as long as the enclosing :func:`temporary_tables`, or the application."""
     return (_temporary.get() or Scratch(rows.sparkSession)).store(rows, partition_by)

@@ -5,6 +5,7 @@ Nothing is overwritten or deleted. Each output is meant to have one writer at a
 """
 
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import Any, TypeVar
@@ -19,43 +20,50 @@ from starcast.storage.scratch import Scratch
 
 T = TypeVar("T")
 
+# So many appended parts of equal rank are merged into one, so a table of n batches has about log(n) parts.
+PARTS_PER_MERGE = 8
+
 log = logging.getLogger(__name__)
 
 
 class Versions:
-    """The committed versions of one output folder."""
+    """The committed versions of one output folder, numbered from 1 without gaps."""
 
     def __init__(self, folder: Location):
         self.folder = folder
-        self._log = folder / "_log"
 
-    def names(self) -> list[str]:
-        """The subfolders of the committed versions, oldest first."""
-        return [name.removesuffix(".json") for name in self._log.names(r"[0-9]+-[0-9a-f]+\.json")]
+    def count(self) -> int:
+        """Found by doubling and halving, so the log is never listed however long it gets."""
+        limit = 1
+        while self._entry(limit).exists():
+            limit *= 2
+        return bisect_left(range(1, limit), True, limit // 2, key=lambda number: not self._entry(number).exists())
 
-    def note(self, name: str) -> dict[str, Any]:
-        return (self._log / f"{name}.json").read_json()
+    def newest(self) -> tuple[str | None, dict[str, Any]]:
+        """The subfolder and the note of the newest version; None and an empty note before the first commit."""
+        entry = self._entry(number).read_json() if (number := self.count()) else {"folder": None, "note": {}}
+        return entry["folder"], entry["note"]
 
     def latest_note(self) -> dict[str, Any]:
-        """The note of the newest version; empty before the first commit."""
-        names = self.names()
-        return self.note(names[-1]) if names else {}
+        return self.newest()[1]
 
     def latest(self) -> Location:
-        names = self.names()
-        if not names:
+        name, _ = self.newest()
+        if not name:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
-        return self.folder / names[-1]
+        return self.folder / name
 
     def commit(self, write: Callable[[Location], T], **note: Any) -> T:
         """Let ``write`` fill a new subfolder, and make that the newest version if it succeeds."""
-        names = self.names()
-        number = int(names[-1].partition("-")[0]) + 1 if names else 1
+        number = self.count() + 1
         name = f"{number:010d}-{uuid4().hex[:8]}"
         written = write(self.folder / name)
-        (self._log / f"{name}.json").create_json(note)
+        self._entry(number).create_json({"folder": name, "note": note})
         return written
 
+    def _entry(self, number: int) -> Location:
+        return self.folder / "_log" / f"{number:010d}.json"
+
 
 class Table:
     """A Parquet table that can be replaced or extended by numbered batches, each applied once."""
@@ -65,15 +73,13 @@ class Table:
         self._versions = Versions(folder)
 
     def exists(self) -> bool:
-        return bool(self._versions.names())
+        return self._versions.count() > 0
 
     def read(self) -> DataFrame:
-        names = self._versions.names()
-        if not names:
+        parts, note = self._parts()
+        if not parts:
             raise FileNotFoundError(f"No table has been written to {self.folder.path}")
-        note = self._versions.note(names[-1])
-        paths = [(self.folder / name).path for name in names[-note["n_parts"] :]]
-        return self.folder.spark.read.schema(StructType.fromJson(note["schema"])).parquet(*paths)
+        return self._read(parts, StructType.fromJson(note["schema"]))
 
     def last_batch(self) -> int:
         """The number of the newest batch in the table, or -1 if there is none."""
@@ -85,14 +91,28 @@ class Table:
 
     def replace(self, rows: DataFrame, **note: Any) -> DataFrame:
         """Make ``rows`` the table's content and return the stored table."""
-        self._commit(rows, n_parts=1, **note)
+        self._commit(rows, earlier=[], rank=None, **note)
         return self.read()
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, unless this batch or a later one is already in the table."""
-        note = self._versions.latest_note()
-        if batch > note.get("batch", -1):
-            self._commit(rows, n_parts=note.get("n_parts", 0) + 1, batch=batch)
+        parts, note = self._parts()
+        if batch <= note.get("batch", -1):
+            return
+        n_kept, rank, n_others = len(parts), 0, PARTS_PER_MERGE - 1
+        while [own for _, own in parts[:n_kept][-n_others:]] == [rank] * n_others:
+            n_kept, rank = n_kept - n_others, rank + 1
+        if rank:
+            rows = rows.unionByName(self._read(parts[n_kept:], rows.schema)).hint("rebalance")
+        self._commit(rows, earlier=parts[:n_kept], rank=rank, batch=batch)
+
+    def _parts(self) -> tuple[list[list], dict[str, Any]]:
+        """The subfolders in use, each with the number of times its rows have been merged, and the newest note."""
+        name, note = self._versions.newest()
+        return [*note["earlier"], [name, note["rank"]]] if name else [], note
+
+    def _read(self, parts: Sequence[list], schema: StructType) -> DataFrame:
+        return self.folder.spark.read.schema(schema).parquet(*((self.folder / name).path for name, _ in parts))
 
     def _commit(self, rows: DataFrame, **note: Any) -> None:
         schema = rows.schema.jsonValue()

@@ -4,10 +4,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.plans.features import customer_mean_upsert, model_feature_table
 from starcast.session import concurrently, small_table
 from starcast.storage.files import Location
 from starcast.storage.scratch import Scratch, scratch_space
-from starcast.storage.tables import SummaryTable, Table, ensure_tables
+from starcast.storage.tables import SummaryTable, Table, Versions, ensure_tables
 from tests.support import rows_of
 
 
@@ -80,3 +81,27 @@ def test_concurrent_actions_stay_in_the_callers_job_group(spark):
         assert concurrently(spark, [lambda: context.getLocalProperty("spark.jobGroup.id")] * 2) == ["nightly"] * 2
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_table_of_many_batches_reads_few_parts_and_never_lists_its_log(spark, folder, monkeypatch):
+    table, probes, exists = Table(folder), [], Location.exists
+    for batch in range(200):
+        table.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+    monkeypatch.setattr(Location, "exists", lambda location: probes.append(location) or exists(location))
+    rows = table.read()
+    assert rows_of(rows) == [(batch,) for batch in range(200)]
+    assert len(rows.inputFiles()) == 4
+    assert len(probes) < 20
+
+
+def test_a_job_with_an_output_folder_leaves_no_scratch(spark, small_dir, tmp_path, monkeypatch):
+    made, create = [], Scratch.__init__
+    monkeypatch.setattr(Scratch, "__init__", lambda scratch, session: made.append(scratch) or create(scratch, session))
+    assert model_feature_table(spark, small_dir, str(tmp_path)).count() > 0
+    assert made and not any(scratch.folder.exists() for scratch in made)
+
+
+def test_a_finished_upsert_is_not_undone_by_a_rerun(spark, small_dir, folder):
+    merged = rows_of(customer_mean_upsert(spark, small_dir, folder.path))
+    assert rows_of(customer_mean_upsert(spark, small_dir, folder.path)) == merged
+    assert Versions(folder / "customer_means").count() == 2
