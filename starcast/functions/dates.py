@@ -1,5 +1,7 @@
 """Times without a zone, and the days between them."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ SECONDS_PER_DAY = 86_400
 _DATE_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 # The years that nanosecond timestamps cover in full. Others, such as 0000 and 9999, are placeholders.
 _FIRST_YEAR, _LAST_YEAR = "1678", "2261"
+_FORMAT_FIELD = "yyyy|MM|dd|HH|mm|ss"
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -18,6 +21,19 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(valid, trimmed.try_cast("timestamp_ntz"))
 
 
+def as_iso_text(text: Column, date_format: str) -> Column:
+    """Text in ``date_format`` rearranged for :func:`parse_timestamp`; null for any other text.
+
+    The format has the fields ``yyyy``, ``MM`` and ``dd``, optionally ``HH``, ``mm`` and ``ss``, and literal text.
+    """
+    if not all(field in date_format for field in ("yyyy", "MM", "dd")):
+        raise ValueError(f"The date format {date_format!r} needs the fields yyyy, MM and dd")
+    fields = re.sub(_FORMAT_FIELD, lambda field: f"(?<{field[0]}>[0-9]{{{len(field[0])}}})", re.escape(date_format))
+    iso = re.sub(_FORMAT_FIELD, lambda own: f"${{{own[0]}}}" if own[0] in date_format else "00", "yyyy-MM-dd HH:mm:ss")
+    pattern = rf"\A *{fields} *\z"
+    return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, iso))
+
+
 def days_between(start: Column, end: Column) -> Column:
     """Signed, fractional days from ``start`` to ``end``, whatever the session's time zone."""
     return (end - start).cast("bigint") / SECONDS_PER_DAY

@@ -1,6 +1,7 @@
 """Jobs that start from raw CSV exports.
 
 ``data_dir`` is a folder of CSV files, or a folder with a ``csv_files`` table that holds one file per row.
+``csv`` holds the :class:`~starcast.sources.csv_feeds.CsvOptions` for exports with other names, dates or sizes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,23 @@ from pyspark.sql import functions as F
 from starcast.columns import SCORE
 from starcast.operators.cleaning import build_cohort, class_counts
 from starcast.sources import csv_feeds
+from starcast.sources.csv_feeds import DEFAULT_CSV, CsvOptions
+from starcast.sources.exports import FEEDS, Exports
 from starcast.sources.shop import SHOP_TABLES, Shop
-from starcast.storage.scratch import Scratch
+from starcast.storage.scratch import materialize, releases_intermediates
 from starcast.storage.tables import output_folder, write_reports, write_tables
 
 __all__ = ["csv_quarantine", "csv_review_scan", "csv_source_load", "csv_to_labelled_cohort"]
 
 
-def load_exports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _routed_records(spark: SparkSession, data_dir: str, csv: CsvOptions) -> DataFrame:
+    return csv_feeds.route_records(csv_feeds.parse_exports(Exports(spark, data_dir, csv.feed_paths), csv))
+
+
+def load_exports(spark: SparkSession, data_dir: str, csv: CsvOptions = DEFAULT_CSV) -> dict[str, DataFrame]:
     """Parse all exports once: a table per feed, the ``quarantine`` and the ``load_report``."""
-    parsed = csv_feeds.parse_exports(csv_feeds.read_exports(spark, data_dir))
-    records = Scratch(spark).store(csv_feeds.route_records(parsed), partition_by=("table",))
-    tables = {feed: csv_feeds.feed_table(records, feed) for feed in csv_feeds.FEEDS}
+    records = materialize(_routed_records(spark, data_dir, csv), partition_by=("table",))
+    tables = {feed: csv_feeds.feed_table(records, feed) for feed in FEEDS}
     return tables | {"quarantine": csv_feeds.quarantined(records), "load_report": csv_feeds.load_report(records)}
 
 
@@ -29,33 +35,38 @@ def distinct_sources(tables: dict[str, DataFrame]) -> Shop:
     return Shop(*(tables[feed].distinct() for feed in SHOP_TABLES))
 
 
-def csv_review_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_review_scan(spark: SparkSession, data_dir: str, csv: CsvOptions = DEFAULT_CSV) -> DataFrame:
     """Read every record of the review exports by header name, multi-line comments included.
 
     Short records are padded with nulls, those with surplus fields are skipped, and null keys stay.
     """
-    records = csv_feeds.parse_reviews(csv_feeds.read_exports(spark, data_dir))
+    records = csv_feeds.parse_reviews(spark, data_dir, csv)
     return records.where(F.col("outcome") != "malformed").select("file_id", "order_id", SCORE, "review_comment")
 
 
-def csv_source_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@releases_intermediates
+def csv_source_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv: CsvOptions = DEFAULT_CSV
+) -> DataFrame:
     """Load the six feeds into typed tables, quarantine the rest, and account for every file and record.
 
     Each table is replaced as a whole, so running again after a stop neither loses nor doubles records.
     """
-    return write_tables(output_folder(spark, out_dir), **load_exports(spark, data_dir))["load_report"]
+    return write_tables(output_folder(spark, out_dir), **load_exports(spark, data_dir, csv))["load_report"]
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(spark: SparkSession, data_dir: str, csv: CsvOptions = DEFAULT_CSV) -> DataFrame:
     """List the files and records that a load would refuse, with reason and raw text, to hand to their sender."""
-    records = csv_feeds.parse_exports(csv_feeds.read_exports(spark, data_dir))
-    return csv_feeds.quarantined(csv_feeds.route_records(records))
+    return csv_feeds.quarantined(_routed_records(spark, data_dir, csv))
 
 
-def csv_to_labelled_cohort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+@releases_intermediates
+def csv_to_labelled_cohort(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, csv: CsvOptions = DEFAULT_CSV
+) -> DataFrame:
     """Turn raw exports into the stored, labelled cohort, with a quarantine table and the class counts."""
     out = output_folder(spark, out_dir)
-    tables = load_exports(spark, data_dir)
+    tables = load_exports(spark, data_dir, csv)
     stored = write_tables(out, cohort=build_cohort(distinct_sources(tables)), quarantine=tables["quarantine"])
     write_reports(out, class_balance=class_counts(stored["cohort"]))
     return stored["cohort"]

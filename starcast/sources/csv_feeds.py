@@ -1,122 +1,89 @@
-"""Typed records from raw CSV exports, with an account of everything that could not be loaded.
-
-A set of exports is a DataFrame with one whole file per row: ``file_id``, ``feed`` and ``csv_text``.
-"""
+"""Typed records from raw CSV exports, with an account of everything that could not be loaded."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.columns import DATE_TEXTS
 from starcast.functions.csv_text import csv_fields, csv_header, csv_records, missing_as_null
+from starcast.functions.dates import as_iso_text
 from starcast.functions.evaluation import computed_once
 from starcast.functions.numbers import parse_decimal, parse_whole
-from starcast.session import small_table
-from starcast.sources.shop import SCHEMAS, SHOP_TABLES, read_table, stream_table, table_path
-from starcast.storage.files import Location
+from starcast.sources.csv_lines import records_from_lines
+from starcast.sources.exports import FEEDS, Exports
+from starcast.storage.scratch import materialize
 
-FEEDS = {feed: SCHEMAS[feed] for feed in (*SHOP_TABLES, "shop_sellers")}
 REVIEW_FEED = "shop_reviews"
 JOIN_KEYS = ("order_id", "customer_id", "product_id", "seller_id")
 LOADED = "loaded"
 
 _NUMBER_PARSERS = {"int": parse_whole, "double": parse_decimal}
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_FOLDER_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.[cC][sS][vV]"}
-
-
-def _feed_of(path: Column) -> Column:
-    """The feed that a file's folder is named for, or else the one that its own name starts with."""
-    folder = F.regexp_extract(path, r"([^/]*)/[^/]*\z", 1)
-    name = F.regexp_extract(path, r"/([A-Za-z_]*[A-Za-z])[^/]*\z", 1)
-    return F.when(folder.isin(*FEEDS), folder).otherwise(name)
-
-
-def _as_exports(files: DataFrame) -> DataFrame:
-    path = F.col("path")
-    text = F.col("content").cast("string")
-    return files.select(path.alias("file_id"), _feed_of(path).alias("feed"), text.alias("csv_text"))
-
-
-def _scan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(**_FOLDER_OPTIONS).load(folder)
-
-
-def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files ``<feed>/*.csv`` and ``<feed>*.csv`` below a folder as exports, identified by their paths."""
-    files = _scan_folder(spark, folder)
-    # Spark lists files of zero bytes but reads no row for them, and they too must be accounted for.
-    listed = small_table(spark, [(uri,) for uri in files.inputFiles()], "uri string")
-    path = F.url_decode(F.replace(F.regexp_replace("uri", ":///", ":/"), F.lit("+"), F.lit("%2B")))
-    unread = listed.select(path.alias("path")).join(files.select("path"), "path", "left_anti")
-    return _as_exports(files.unionByName(unread, allowMissingColumns=True))
-
+_FILE_COLUMNS = ("file_id", "feed", "status", "at", "width")
 
-def _has_export_table(spark: SparkSession, data_dir: str) -> bool:
-    return Location(spark, table_path(data_dir, "csv_files")).exists()
+Feeds = Mapping[str, Mapping[str, str]]
 
 
-def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exports in ``data_dir``: its ``csv_files`` table if it has one, else its CSV files."""
-    if _has_export_table(spark, data_dir):
-        return read_table(spark, data_dir, "csv_files")
-    return read_csv_folder(spark, data_dir)
+@dataclass(frozen=True)
+class CsvOptions:
+    """How exports are found and read.
 
+    * ``feed_paths`` names each feed's file or folder, relative to the input folder, in place of the naming rules.
+    * ``date_format`` is the only valid form of the order dates, such as ``dd/MM/yyyy HH:mm:ss``; by default ISO.
+    * ``split_files`` lets many tasks read one file, which may then have any size. It costs a stored copy of the lines
+      and needs balanced quotes. Otherwise a file is read by one task, and a stray quote harms no other record.
+    """
 
-def stream_exports(spark: SparkSession, data_dir: str, files_per_batch: int = 1000) -> DataFrame:
-    """:func:`read_exports` as a stream that picks up files as they land."""
-    if _has_export_table(spark, data_dir):
-        return stream_table(spark, data_dir, "csv_files", files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_exports(reader.options(maxFilesPerTrigger=files_per_batch, **_FOLDER_OPTIONS).load(data_dir))
+    feed_paths: Mapping[str, str] | None = None
+    date_format: str | None = None
+    split_files: bool = False
 
 
-def export_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Path, size and time of change of the files behind :func:`read_exports`, without reading them."""
-    if _has_export_table(spark, data_dir):
-        files = spark.read.format("binaryFile").load(table_path(data_dir, "csv_files"))
-    else:
-        files = _scan_folder(spark, data_dir)
-    return files.select("path", "length", "modificationTime")
+DEFAULT_CSV = CsvOptions()
 
 
-def _with_header(exports: DataFrame, feeds: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """Add each file's column names as ``header``, and the ``status`` that follows from them."""
-    required = F.coalesce(*(F.when(F.col("feed") == feed, F.lit(list(names))) for feed, names in feeds.items()))
+def _with_header(files: DataFrame, feeds: Feeds, names: Sequence[str]) -> DataFrame:
+    """Add what follows from a file's ``header_text``: its ``status``, its ``width``, and where each name is ``at``."""
+    required = F.coalesce(*(F.when(F.col("feed") == feed, F.lit(list(own))) for feed, own in feeds.items()))
     status = (
         F.when(~F.col("feed").isin(*feeds), "unknown_feed")
         .when(F.coalesce("header_text", F.lit("")) == "", "empty")
         .when(F.size(F.array_except(required, "header")) > 0, "missing_column")
         .otherwise(LOADED)
     )
-    return (
-        exports.withColumn("header_text", csv_header(F.col("csv_text")))
-        .withColumn("header", csv_fields(F.col("header_text")))
-        .withColumn("status", status)
+    positions = F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in names))
+    return files.withColumn("header", csv_fields(F.col("header_text"))).withColumns(
+        {"status": status, "at": positions, "width": F.size("header")}
     )
 
 
-def _record_texts(files: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per record with the text of each named column; a file without records keeps one empty row."""
-    positions = F.struct(*(F.array_position("header", name).cast("int").alias(name) for name in names))
+def _records_of_texts(texts: DataFrame, feeds: Feeds, names: Sequence[str]) -> DataFrame:
+    """One row per record of whole files; a file without records keeps one empty row."""
+    files = _with_header(texts.withColumn("header_text", csv_header(F.col("csv_text"))), feeds, names)
     records = F.when(F.col("status") == LOADED, csv_records(F.col("csv_text")))
-    body = F.slice("records", 2, F.greatest(F.size("records"), F.lit(0)))
-    return (
-        files.withColumns({"at": positions, "width": F.size("header"), "records": records})
-        .select("file_id", "feed", "status", "at", "width", F.posexplode_outer(body).alias("index", "record"))
-        .select("*", computed_once(fields=F.transform(csv_fields(F.col("record")), missing_as_null)))
-        .withColumns({name: F.get("fields", F.col("at")[name] - 1) for name in names})
-    )
+    body = F.posexplode_outer(F.slice("records", 2, F.greatest(F.size("records"), F.lit(0))))
+    return files.withColumn("records", records).select(*_FILE_COLUMNS, body.alias("index", "record"))
+
+
+def _records_of_lines(exports: Exports, feeds: Feeds, names: Sequence[str]) -> DataFrame:
+    """One row per record of files that are read in pieces, and one empty row per file."""
+    records = records_from_lines(exports.lines())
+    headers = records.where(F.col("number") == 1).select("file_id", F.col("record").alias("header_text"))
+    files = _with_header(exports.files().join(headers, "file_id", "left"), feeds, names).select(*_FILE_COLUMNS)
+    files = materialize(files)
+    body = records.where(F.col("number") > 1).select("file_id", (F.col("number") - 2).alias("index"), "record")
+    return body.join(files.where(F.col("status") == LOADED), "file_id").unionByName(files, allowMissingColumns=True)
 
 
 def parse_exports(
-    exports: DataFrame, feeds: Mapping[str, Mapping[str, str]] = FEEDS, optional: Sequence[str] = ()
+    exports: Exports, csv: CsvOptions = DEFAULT_CSV, optional: Sequence[str] = (), as_stream: bool = False
 ) -> DataFrame:
-    """One row per record, read by header name, in a single pass that shuffles nothing.
+    """One row per record, read by header name. Whole files take a single pass that shuffles nothing.
 
-    Besides the typed columns of all ``feeds`` and the ``optional`` text columns, a row has:
+    Besides the typed columns of the wanted feeds and the ``optional`` text columns, a row has:
 
     * ``status`` of its file: ``loaded``, ``unknown_feed``, ``empty`` or ``missing_column``;
     * ``outcome``: ``loaded``, ``malformed`` (surplus fields) or ``null_key``; null in the one row that stands
@@ -124,6 +91,7 @@ def parse_exports(
     * ``bad_number``: whether text in a numeric column was unreadable and became null;
     * ``record_no`` and ``record``: its place after the header, and its raw text.
     """
+    feeds = {feed: FEEDS[feed] for feed in exports.wanted}
     types = {name: kind for schema in feeds.values() for name, kind in schema.items()}
     numbers = {name: _NUMBER_PARSERS[kind](F.col(name)) for name, kind in types.items() if kind != "string"}
 
@@ -140,23 +108,29 @@ def parse_exports(
         .when(null_key, "null_key")
         .otherwise(LOADED)
     )
-    return _record_texts(_with_header(exports, feeds), [*types, *optional]).select(
+    names, dates = [*types, *optional], DATE_TEXTS if csv.date_format else ()
+    typed = numbers | {name: as_iso_text(F.col(name), csv.date_format) for name in dates}
+    if csv.split_files and not as_stream:
+        records = _records_of_lines(exports, feeds, names)
+    else:
+        records = _records_of_texts(exports.stream() if as_stream else exports.texts(), feeds, names)
+    fields = records.select("*", computed_once(fields=F.transform(csv_fields(F.col("record")), missing_as_null)))
+    return fields.withColumns({name: F.get("fields", F.col("at")[name] - 1) for name in names}).select(
         "file_id",
         "feed",
         "status",
         outcome.alias("outcome"),
         bad_number.alias("bad_number"),
-        (F.col("index") + 1).alias("record_no"),
+        (F.col("index") + 1).cast("bigint").alias("record_no"),
         "record",
-        *(numbers[name].alias(name) if name in numbers else name for name in types),
+        *(typed[name].alias(name) if name in typed else name for name in types),
         *optional,
     )
 
 
-def parse_reviews(exports: DataFrame) -> DataFrame:
-    """:func:`parse_exports` for the review files alone, with their comments."""
-    reviews = exports.where(F.col("feed") == REVIEW_FEED)
-    return parse_exports(reviews, {REVIEW_FEED: FEEDS[REVIEW_FEED]}, optional=["review_comment"])
+def parse_reviews(spark: SparkSession, data_dir: str, csv: CsvOptions, as_stream: bool = False) -> DataFrame:
+    """:func:`parse_exports` for the review files, with their comments, and for the files that belong to no feed."""
+    return parse_exports(Exports(spark, data_dir, csv.feed_paths, [REVIEW_FEED]), csv, ["review_comment"], as_stream)
 
 
 def is_loaded() -> Column:

@@ -40,6 +40,7 @@ SCHEMAS = {
         "price": "double",
         **_DATES,
     },
+    "request_reviews": {"feedback_id": "bigint", "request_id": "bigint", SCORE: "int", "answered_at": "timestamp_ntz"},
     "csv_files": {"file_id": "bigint", "feed": "string", "csv_text": "string"},
 }
 

@@ -9,16 +9,21 @@ from starcast.columns import LABEL, SCORE
 from starcast.operators.cleaning import positive_label
 from starcast.session import concurrently
 from starcast.sources import csv_feeds
+from starcast.storage.scratch import releases_intermediates
 from starcast.storage.tables import SummaryTable, Table, output_folder
 from starcast.streaming.micro_batches import run_stream
 
 __all__ = ["csv_review_file_stream"]
 
 
+@releases_intermediates
 def csv_review_file_stream(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Append each new review file's labelled records, quarantine the rest, and keep counts per score."""
+    """Append each new review file's labelled records, quarantine the rest, and keep counts per score.
+
+    Files of the other feeds are not read. Those that belong to no feed are quarantined.
+    """
     out = output_folder(spark, out_dir)
     reviews, quarantine = Table(out / "labelled_reviews"), Table(out / "review_quarantine")
     counts = SummaryTable(out / "review_counts", [SCORE, LABEL], {"n_reviews": F.sum})
@@ -33,6 +38,6 @@ def csv_review_file_stream(
         ]
         concurrently(spark, writes)
 
-    stream = csv_feeds.route_records(csv_feeds.parse_reviews(csv_feeds.stream_exports(spark, data_dir)))
+    stream = csv_feeds.route_records(csv_feeds.parse_reviews(spark, data_dir, csv_feeds.DEFAULT_CSV, as_stream=True))
     run_stream(stream, load, out / "checkpoints" / "labelled_reviews", interval)
     return counts.read()

@@ -6,11 +6,13 @@ from random import Random
 import pytest
 
 from starcast.plans import cohort, cohort_sql, loading
-from starcast.sources.csv_feeds import FEEDS
+from starcast.sources.csv_feeds import CsvOptions
+from starcast.sources.exports import FEEDS, Exports
 from starcast.storage.tables import read_output
+from starcast.streaming.review_files import csv_review_file_stream
 from tests import odd_shop
 from tests.csv_reading import exports_in, loaded_values, read_file, read_records, write_folder
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, session_settings
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
@@ -122,3 +124,40 @@ def test_cohort_from_exports_however_they_are_cut(spark, medium_dir, tmp_path):
 
     loading.csv_source_load(spark, recut_folder, f"{tmp_path}/loaded")
     assert_same_rows(cohort.labelled_cohort(spark, f"{tmp_path}/loaded"), expected)
+
+
+def test_review_files_are_found_by_prefix_or_any_folder_in_batch_and_stream(spark, tmp_path):
+    inbox = tmp_path / "shop_orders" / "in"
+    names = ["shop_reviews_1.csv", "shop_reviews_jan.csv", "shop_reviews_part2.csv", "shop_reviews/2024/a.csv"]
+    for name in [*names, "reviews.csv", "shop_order_items.csv"]:
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text(f"order_id,review_score\n{name},5\n" * (1000 if "items" in name else 1))
+    # Opening the large file of the other feed would fail under this limit.
+    with session_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert rows_of(loading.csv_review_scan(spark, str(inbox)), "order_id") == sorted(zip(names))
+        assert rows_of(csv_review_file_stream(spark, str(inbox), f"{tmp_path}/out")) == [(5, 1, 4)]
+    quarantine = read_output(spark, f"{tmp_path}/out/review_quarantine")
+    assert rows_of(quarantine, "feed", "reason") == [("reviews", "unknown_feed")]
+
+
+def test_a_file_read_by_many_tasks_gives_the_same_tables_and_quarantine(spark, odd_dir, tmp_path):
+    folder = write_folder(tmp_path, exports_in(odd_dir))
+    # Made-up records: some span lines, some lack their key and some have a surplus field.
+    forms = ['o{},5,"a\n\n""b"",\r\nc"\r\n', "o{},4,plain\n\n", ",{},\n", "o{},3,x,surplus\n", 'o{},2,"\n"\n']
+    records = (Random(number).choice(forms).format(number) for number in range(9000))
+    (tmp_path / "shop_reviews_big.csv").write_text("order_id,review_score,review_comment\n" + "".join(records))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}):
+        assert Exports(spark, folder).lines().where("file_id LIKE '%big.csv'").select("piece").distinct().count() > 5
+        split = loading.load_exports(spark, folder, CsvOptions(split_files=True))
+        scanned = loading.csv_review_scan(spark, folder, CsvOptions(split_files=True))
+    assert_same_rows(scanned, loading.csv_review_scan(spark, folder))
+    for name, table in loading.load_exports(spark, folder).items():
+        assert_same_rows(split[name], table)
+
+
+def test_a_feed_can_have_any_file_name_and_its_own_date_format(spark, tmp_path):
+    header = ",".join(FEEDS["shop_orders"])
+    (tmp_path / "dump.txt").write_text(f"{header}\no,c, 03.02.2023 17:05 ,2023-02-04,3.2.2023 17:05\n")
+    options = CsvOptions({"shop_orders": "dump.txt"}, date_format="dd.MM.yyyy HH:mm")
+    orders = loading.load_exports(spark, str(tmp_path), options)["shop_orders"]
+    assert rows_of(orders) == [("o", "c", "2023-02-03 17:05:00", None, None)]
