@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from starcast.columns import FEATURES
 from starcast.models.settings import ForestSetting, Setting, setting_from_json, setting_to_json
-from starcast.models.training import TrainingRows, feature_vector, min_leaf_rows, train_stamp, training_rows
+from starcast.models.training import FIT_SEED, TrainingRows, feature_vector, train_stamp, training_rows
 from starcast.session import concurrently
 from starcast.storage.files import Location
 from starcast.storage.tables import Versions
 
-FIT_SEED = 4567
 DECISION_THRESHOLD = 0.5
 # MLlib's bookkeeping per tree node runs in one thread per fit, so a forest is fitted in parts side by side.
 TREES_PER_PART = 20
@@ -29,13 +28,14 @@ class Classifier:
 
     setting: Setting
     parts: Sequence[Model]
+    features: Sequence[str] = FEATURES
 
     def score(self, rows: DataFrame, feature: Callable[[str], Column] = F.col) -> DataFrame:
         """Add ``probability`` and ``prediction``, which are null where a feature is.
 
         ``feature`` gives the model's input for a feature name; by default it is the column of that name.
         """
-        values = [feature(name) for name in FEATURES]
+        values = [feature(name) for name in self.features]
         is_complete = reduce(and_, (value.isNotNull() for value in values))
         # A vector cannot hold nulls, so they enter as zeros and the result is masked.
         scored = rows.withColumn("features", feature_vector(F.coalesce(value, F.lit(0.0)) for value in values))
@@ -52,9 +52,9 @@ class Classifier:
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the impurity decrease at the splits; all 0 if there is no split."""
-        sums = dict.fromkeys(FEATURES, 0.0)
+        sums = dict.fromkeys(self.features, 0.0)
         for part in self.parts:
-            for name, share in zip(FEATURES, part.featureImportances.toArray().tolist()):
+            for name, share in zip(self.features, part.featureImportances.toArray().tolist()):
                 sums[name] += share * part.getNumTrees
         whole = sum(sums.values()) or 1.0
         return {name: value / whole for name, value in sums.items()}
@@ -63,17 +63,16 @@ class Classifier:
         saves = [partial(part.save, (folder / f"trees-{number}").path) for number, part in enumerate(self.parts)]
         concurrently(folder.spark, saves)
         (folder / "classifier.json").create_json(
-            {"setting": setting_to_json(self.setting), "features": FEATURES, "n_parts": len(self.parts)}
+            {"setting": setting_to_json(self.setting), "features": self.features, "n_parts": len(self.parts)}
         )
 
     @classmethod
     def load(cls, folder: Location) -> "Classifier":
         saved = (folder / "classifier.json").read_json()
-        if tuple(saved["features"]) != FEATURES:
-            raise ValueError(f"The model in {folder.path} expects other features: {saved['features']}")
         setting = setting_from_json(saved["setting"])
         paths = [(folder / f"trees-{number}").path for number in range(saved["n_parts"])]
-        return cls(setting, concurrently(folder.spark, [partial(setting.model_class.load, path) for path in paths]))
+        parts = concurrently(folder.spark, [partial(setting.model_class.load, path) for path in paths])
+        return cls(setting, parts, tuple(saved["features"]))
 
 
 def _part_settings(setting: Setting) -> list[Setting]:
@@ -86,18 +85,18 @@ def _part_settings(setting: Setting) -> list[Setting]:
 def fit_on(training: TrainingRows, setting: Setting, in_parts: bool = True) -> Classifier:
     """Fit one classifier. Callers that already run many fits side by side gain nothing from ``in_parts``."""
     if training.n_rows == 0:
-        return Classifier(setting, parts=[])
+        return Classifier(setting, [], training.features)
     # MLlib adds the partition's number to the seed, so the parts' seeds lie far apart.
     estimators = [
-        part.estimator(min_leaf_rows(training.n_rows), seed=FIT_SEED + (number << 32))
+        part.estimator(len(training.features), seed=FIT_SEED + (number << 32))
         for number, part in enumerate(_part_settings(setting) if in_parts else [setting])
     ]
     fits = [partial(estimator.fit, training.rows) for estimator in estimators]
-    return Classifier(setting, concurrently(training.rows.sparkSession, fits))
+    return Classifier(setting, concurrently(training.rows.sparkSession, fits), training.features)
 
 
 def fit_classifier(train: DataFrame, setting: Setting) -> Classifier:
-    with training_rows(train) as training:
+    with training_rows(train, setting.max_fit_rows) as training:
         return fit_on(training, setting)
 
 

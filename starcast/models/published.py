@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass, replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from starcast.operators.scaling import RobustScaling
 from starcast.operators.splitting import in_split
 from starcast.session import concurrently
 from starcast.storage.files import Location
+from starcast.storage.scratch import Scratch, scratch_space
 from starcast.storage.tables import Versions
 
 # All that scoring needs to know about a row.
@@ -47,7 +49,13 @@ class ReviewModel:
         """:meth:`score` for stored rows that may be few compared with the known customers."""
         return replace(self, encoding=self.encoding.for_batch(rows)).score(rows)
 
-    def publish(self, folder: Location, proof: DataFrame) -> "ReviewModel":
+    def disagreements(self, other: "ReviewModel", rows: DataFrame, scratch: Scratch) -> DataFrame:
+        """The rows to which ``other`` gives another probability than this model."""
+        # Spark cannot split a hot person's rows in two joins by person that follow each other, so the first is stored.
+        expected = scratch.store(self.score(rows).select(*INPUT_COLUMNS, F.col("probability").alias("expected")))
+        return other.score(expected).where(~F.col("probability").eqNullSafe(F.col("expected")))
+
+    def publish(self, folder: Location, proof: DataFrame, **note: Any) -> "ReviewModel":
         """Save this model in ``folder``, load it again, and return the loaded copy.
 
         The copy becomes the folder's current model only after it has scored ``proof`` exactly as this one does.
@@ -57,14 +65,13 @@ class ReviewModel:
             concurrently(folder.spark, [partial(part.save, version) for part in (self.classifier, self.encoding)])
             (version / "scaling.json").create_json(asdict(self.scaling))
             loaded = self._read(version)
-            expected = self.score(proof).select(*INPUT_COLUMNS, F.col("probability").alias("expected"))
-            differs = ~F.col("probability").eqNullSafe(F.col("expected"))
-            n_different = loaded.score(expected).agg(F.count_if(differs)).first()[0]
+            with scratch_space(folder.spark) as scratch:
+                n_different = self.disagreements(loaded, proof, scratch).count()
             if n_different:
                 raise VerificationError(f"The model saved in {version.path} differs on {n_different} rows")
             return loaded
 
-        return Versions(folder).commit(save_and_verify)
+        return Versions(folder).commit(save_and_verify, **note)
 
     @classmethod
     def load(cls, folder: Location) -> "ReviewModel":

@@ -1,9 +1,10 @@
 """Settings of the two kinds of classifier, and the ranges in which they are searched."""
 
 import math
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, replace
 from random import Random
-from typing import Any, ClassVar
+from typing import Any, ClassVar, TypeVar
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -12,10 +13,13 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 
-from starcast.columns import FEATURES
+K = TypeVar("K")
 
 SEARCH_SEED = 2015
 N_TRIALS = 20
+# A fully grown tree grows with its rows, yet every scoring task needs a copy of the model. So a fit takes at most
+# this many train rows, chosen by a seeded hash, unless its setting names another bound or None.
+MAX_FIT_ROWS = 100_000
 # MLlib grows no deeper trees; greater depths act as this one.
 MAX_DEPTH = 30
 # Splits are sought between this many quantile bins of each feature.
@@ -24,11 +28,7 @@ N_BINS = 32
 _ROUNDING_NOISE = 1e-12
 
 # Candidate features per split. They are given as counts because MLlib rounds "sqrt" and "log2" up.
-_CANDIDATE_FEATURES = {
-    "sqrt": math.isqrt(len(FEATURES)),
-    "log2": int(math.log2(len(FEATURES))),
-    "all": len(FEATURES),
-}
+_CANDIDATE_FEATURES = {"sqrt": math.isqrt, "log2": lambda n_features: int(math.log2(n_features)), "all": int}
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,7 @@ class ForestSetting:
     max_depth: int = MAX_DEPTH
     min_split: int = 2
     max_features: str = "sqrt"
+    max_fit_rows: int | None = MAX_FIT_ROWS
 
     @classmethod
     def draw(cls, random: Random) -> "ForestSetting":
@@ -53,13 +54,18 @@ class ForestSetting:
             max_features=random.choice(list(_CANDIDATE_FEATURES)),
         )
 
-    def estimator(self, min_leaf_rows: int, seed: int) -> RandomForestClassifier:
+    @property
+    def n_levels(self) -> int:
+        """How many tree levels a fit may have to grow, as a measure of its cost."""
+        return self.n_trees * min(self.max_depth, MAX_DEPTH)
+
+    def estimator(self, n_features: int, seed: int) -> RandomForestClassifier:
         """MLlib limits the size of children, not parents, so ``min_split`` acts as half as many per child."""
         return RandomForestClassifier(
             numTrees=self.n_trees,
             maxDepth=min(self.max_depth, MAX_DEPTH),
-            minInstancesPerNode=max(math.ceil(self.min_split / 2), min_leaf_rows),
-            featureSubsetStrategy=str(_CANDIDATE_FEATURES[self.max_features]),
+            minInstancesPerNode=math.ceil(self.min_split / 2),
+            featureSubsetStrategy=str(_CANDIDATE_FEATURES[self.max_features](n_features)),
             impurity="gini",
             bootstrap=True,
             maxBins=N_BINS,
@@ -80,6 +86,7 @@ class BoostingSetting:
     learning_rate: float = 0.1
     max_depth: int = 3
     criterion: str = "friedman_mse"
+    max_fit_rows: int | None = MAX_FIT_ROWS
 
     @classmethod
     def draw(cls, random: Random) -> "BoostingSetting":
@@ -90,16 +97,21 @@ class BoostingSetting:
             criterion=random.choice(["friedman_mse", "squared_error"]),
         )
 
-    def estimator(self, min_leaf_rows: int, seed: int) -> GBTClassifier:
+    @property
+    def n_levels(self) -> int:
+        return self.n_stages * min(self.max_depth, MAX_DEPTH)
+
+    def estimator(self, n_features: int, seed: int) -> GBTClassifier:
         """Both criteria rank a node's splits alike, by variance reduction, which is what MLlib uses."""
         return GBTClassifier(
             maxIter=self.n_stages,
             stepSize=self.learning_rate,
             maxDepth=min(self.max_depth, MAX_DEPTH),
-            minInstancesPerNode=min_leaf_rows,
             minInfoGain=_ROUNDING_NOISE,
             lossType="logistic",
             featureSubsetStrategy="all",
+            # Every job carries the trees grown since the last checkpoint, so deep ones need one sooner.
+            checkpointInterval=min(10, max(1, MAX_DEPTH // self.max_depth)),
             maxBins=N_BINS,
             seed=seed,
         )
@@ -122,6 +134,10 @@ def draw_trials(family: type[Setting], n_trials: int = N_TRIALS, seed: int = SEA
     return {trial: family.draw(random) for trial in range(1, n_trials + 1)}
 
 
+def with_fit_bound(settings: Mapping[K, Setting], max_fit_rows: int | None) -> dict[K, Setting]:
+    return {key: replace(setting, max_fit_rows=max_fit_rows) for key, setting in settings.items()}
+
+
 def setting_to_json(setting: Setting) -> dict[str, Any]:
     return {"kind": setting.kind, **asdict(setting)}
 

@@ -1,7 +1,6 @@
-"""Train rows laid out so that fitting is repeatable and a model's size is bounded."""
+"""Train rows laid out so that fitting is repeatable."""
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,28 +10,22 @@ from pyspark.sql import functions as F
 
 from starcast.columns import FEATURES, LABEL
 from starcast.functions.hashing import fingerprint
+from starcast.operators.sampling import bounded_sample
 from starcast.storage.scratch import ensure_checkpoint_folder
 
-# A fully grown tree grows with the data, yet every scoring task needs a copy of the model. So trees are grown
-# in full only on up to MAX_ROWS_GROWN_IN_FULL rows; on more, each leaf must hold 1 / MAX_LEAVES of them.
-MAX_ROWS_GROWN_IN_FULL = 50_000
-MAX_LEAVES = 10_000
+FIT_SEED = 4567
 PARTITION_UNIT_ROWS = 50_000
 
 # Declaring both classes saves MLlib a pass, and keeps it working when only one of them occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-def min_leaf_rows(n_rows: int) -> int:
-    return 1 if n_rows <= MAX_ROWS_GROWN_IN_FULL else math.ceil(n_rows / MAX_LEAVES)
-
-
 def partition_count(n_rows: int) -> int:
     """Every partition sends a histogram per tree node, so partitions grow in size as well as in number.
 
-    A million rows get 9 partitions; a hundred billion get 16,000 of six million rows each.
+    A million rows get 8 partitions; a hundred billion get 16,000 of six million rows each.
     """
-    return 1 + math.ceil((n_rows / PARTITION_UNIT_ROWS) ** (2 / 3))
+    return 1 + round((n_rows / PARTITION_UNIT_ROWS) ** (2 / 3))
 
 
 def feature_vector(features: Iterable[Column | str]) -> Column:
@@ -50,23 +43,27 @@ class TrainingRows:
 
     rows: DataFrame
     n_rows: int
+    features: Sequence[str] = FEATURES
 
 
 @contextmanager
-def training_rows(train: DataFrame, *keep: str) -> Iterator[TrainingRows]:
-    """Cache ``train`` for fitting, with the further columns in ``keep``.
+def training_rows(
+    train: DataFrame, max_fit_rows: int | None, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
+) -> Iterator[TrainingRows]:
+    """Cache at most ``max_fit_rows`` rows of ``train`` for fitting, with the further columns in ``keep``.
 
     Bootstrap samples depend on a row's partition and place. Here both follow from the rows alone, so neither
     the input's layout, the cluster's size nor a lost executor changes the samples.
     """
     ensure_checkpoint_folder(train.sparkSession)
+    train = bounded_sample(train, sorted(set(train.columns) - set(keep)), max_fit_rows, FIT_SEED)
     n_rows = train.count()
-    columns = [*FEATURES, LABEL, *keep]
+    columns = [*features, LABEL, *keep]
     rows = (
         train.repartition(partition_count(n_rows), *sorted(train.columns))
         .sortWithinPartitions(*columns)
         .select(
-            feature_vector(FEATURES).alias("features"),
+            feature_vector(features).alias("features"),
             F.col(LABEL).cast("double").alias("label", metadata=_TWO_CLASSES),
             *keep,
         )
@@ -74,6 +71,6 @@ def training_rows(train: DataFrame, *keep: str) -> Iterator[TrainingRows]:
     )
     try:
         rows.count()
-        yield TrainingRows(rows, n_rows)
+        yield TrainingRows(rows, n_rows, features)
     finally:
         rows.unpersist()

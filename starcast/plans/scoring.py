@@ -4,6 +4,8 @@ Jobs that apply the model take ``model_dir``, where :func:`final_model_publish`
 first fit that same model on the source tables.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from starcast.columns import CUSTOMER, FEATURES, LABEL, TEST, TRAIN
 from starcast.functions.dates import week_start
 from starcast.models.classifier import saved_setting
 from starcast.models.published import INPUT_COLUMNS, ReviewModel
-from starcast.models.settings import STANDING_SETTINGS
+from starcast.models.settings import MAX_FIT_ROWS, STANDING_SETTINGS, Setting
 from starcast.operators.encoding import is_ready
 from starcast.operators.facts import unreviewed_items, with_durations, with_finite_price
 from starcast.operators.preparation import Preparation
@@ -20,7 +22,7 @@ from starcast.operators.splitting import in_split
 from starcast.plans.features import prepare
 from starcast.sources.shop import read_shop, read_table
 from starcast.storage.files import Location
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, releases_intermediates
 from starcast.storage.tables import Table, Versions, output_folder
 
 __all__ = ["final_model_publish", "request_feature_drift", "request_features", "score_unreviewed_orders"]
@@ -34,27 +36,36 @@ def held_out_inputs(prepared: Preparation) -> DataFrame:
     return prepared.rows.where(in_split(TEST)).select("row_hash", LABEL, *INPUT_COLUMNS)
 
 
-def _publish(prepared: Preparation, folder: Location, search_dir: str | None = None) -> ReviewModel:
-    setting = STANDING_SETTINGS[FINAL_MODEL]
-    if search_dir:
-        setting = saved_setting(Location(folder.spark, search_dir) / FINAL_MODEL)
+def final_setting(spark: SparkSession, search_dir: str | None, max_fit_rows: int | None) -> Setting:
+    """The forest search's winner in ``search_dir``, or else the standing setting, with the given bound."""
+    setting = saved_setting(Location(spark, search_dir) / FINAL_MODEL) if search_dir else STANDING_SETTINGS[FINAL_MODEL]
+    return replace(setting, max_fit_rows=max_fit_rows)
+
+
+def _publish(prepared: Preparation, folder: Location, setting: Setting) -> ReviewModel:
     return ReviewModel.fit(prepared, setting).publish(folder, proof=held_out_inputs(prepared).drop(LABEL))
 
 
-def published_model(data_dir: str, out: Location, model_dir: str | None) -> ReviewModel:
+def published_model(
+    data_dir: str, out: Location, model_dir: str | None, prepared: Preparation | None = None
+) -> ReviewModel:
     """The model in ``model_dir``. Without one, the job's own model, which its first run publishes in ``out``."""
     folder = Location(out.spark, model_dir) if model_dir else out / "model"
-    if model_dir or Versions(folder).names():
+    if model_dir or Versions(folder).count():
         return ReviewModel.load(folder)
-    return _publish(prepare(out.spark, data_dir), folder)
+    return _publish(prepared or prepare(out.spark, data_dir), folder, STANDING_SETTINGS[FINAL_MODEL])
 
 
 def final_model_publish(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, search_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    search_dir: str | None = None,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Publish the tuned forest with its lookups and scaling, and score the held-out rows with the saved copy."""
-    prepared = prepare(spark, data_dir)
-    scored = _publish(prepared, output_folder(spark, model_dir), search_dir).score(held_out_inputs(prepared))
+    setting, prepared = final_setting(spark, search_dir, max_fit_rows), prepare(spark, data_dir)
+    scored = _publish(prepared, output_folder(spark, model_dir), setting).score(held_out_inputs(prepared))
     return scored.select("row_hash", LABEL, is_ready().alias("scored"), "probability", "prediction")
 
 
@@ -63,6 +74,7 @@ def read_unreviewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return unreviewed_items(read_shop(spark, data_dir)._replace(items=items))
 
 
+@releases_intermediates
 def score_unreviewed_orders(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from starcast.plans.facts_sql import with_durations
 from starcast.plans.features_sql import FEATURE_STEPS, feature_values, scaled_features
 
 
-def _with_status(table: str) -> str:
+def with_status(table: str) -> str:
     return f"""
     SELECT * REPLACE (if(isfinite(price), price, NULL) AS price), CASE
         WHEN product_photos_qty IS NULL OR isfinite(price) IS NOT TRUE
@@ -18,13 +18,13 @@ def _with_status(table: str) -> str:
 
 # Requests and order items with their unscaled features and status, for use after WITH.
 SCORING_STEPS = f"""{FEATURE_STEPS},
-    requests AS ({_with_status("(SELECT DISTINCT ON (request_id) * FROM score_requests)")}),
+    requests AS ({with_status("(SELECT DISTINCT ON (request_id) * FROM score_requests)")}),
     item_lines AS (
         SELECT * FROM shop_order_items
         LEFT JOIN shop_orders USING (order_id)
         LEFT JOIN shop_customers USING (customer_id)
         LEFT JOIN shop_products USING (product_id)),
-    items AS ({_with_status("item_lines")}),
+    items AS ({with_status("item_lines")}),
     unreviewed AS (
         SELECT DISTINCT ON (order_id, item_no) *
         FROM items SEMI JOIN shop_orders USING (order_id) ANTI JOIN shop_reviews USING (order_id))"""

@@ -1,28 +1,42 @@
-"""The whole study in one job: from raw CSV exports to four saved classifiers and their reports."""
+"""The whole study in one job: from raw CSV exports to four saved classifiers, the published choice and its scores."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starcast.columns import TEST, TRAIN
+from starcast.columns import CUSTOMER, TEST, TRAIN
 from starcast.functions.hashing import fingerprint
 from starcast.models import comparison
 from starcast.models.classifier import Classifier, fit_and_save
-from starcast.models.search import random_search
-from starcast.models.settings import DEFAULT_SETTINGS, N_TRIALS, BoostingSetting, ForestSetting, draw_trials
+from starcast.models.published import INPUT_COLUMNS, ReviewModel
+from starcast.models.search import CONCURRENT_FITS, random_search
+from starcast.models.settings import (
+    DEFAULT_SETTINGS,
+    MAX_FIT_ROWS,
+    N_TRIALS,
+    BoostingSetting,
+    ForestSetting,
+    draw_trials,
+    with_fit_bound,
+)
 from starcast.operators.cleaning import build_cohort, class_counts
-from starcast.operators.facts import first_fact_rows
+from starcast.operators.encoding import MeanEncoding
+from starcast.operators.facts import fact_rows, first_fact_rows, orders_without, with_durations
 from starcast.operators.metrics import class_report, confusion_cells, with_macro_figures
 from starcast.operators.preparation import Preparation
+from starcast.operators.scaling import RobustScaling
 from starcast.operators.splitting import in_split
 from starcast.plans.loading import distinct_sources, load_exports
 from starcast.session import concurrently
-from starcast.sources.csv_feeds import FEEDS, export_listing
-from starcast.sources.shop import Shop
+from starcast.sources.csv_feeds import DEFAULT_CSV, CsvOptions
+from starcast.sources.exports import FEEDS, Exports
+from starcast.sources.shop import SHOP_TABLES, Shop
 from starcast.storage.files import Location
-from starcast.storage.tables import Table, ensure_tables, log_report, output_folder, write_reports
+from starcast.storage.scratch import releases_intermediates
+from starcast.storage.tables import Table, Versions, ensure_tables, log_report, output_folder, write_reports
 
-__all__ = ["review_model_study"]
+__all__ = ["review_model_study", "study_to_scored_orders"]
 
 _LOAD_TABLES = (*FEEDS, "quarantine", "load_report")
 _COHORT_TABLES = ("cohort", "fact_preview")
@@ -46,52 +60,99 @@ def _feature_tables(cohort: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def _fit_models(train: DataFrame, out: Location, n_trials: int) -> dict[str, Classifier]:
+def _fit_models(
+    train: DataFrame, out: Location, n_trials: int, max_fit_rows: int | None, concurrent_fits: int
+) -> dict[str, Classifier]:
     def search(name: str) -> Classifier:
-        result = random_search(train, draw_trials(_SEARCHES[name], n_trials), out / "models" / name)
+        trials = with_fit_bound(draw_trials(_SEARCHES[name], n_trials), max_fit_rows)
+        result = random_search(train, trials, out / "models" / name, concurrent_fits)
         Table(out / "reports" / f"{name}_trials").replace(result.scores)
         return result.winner
 
     fits = {
         name: partial(fit_and_save, train, setting, out / "models" / name)
-        for name, setting in DEFAULT_SETTINGS.items()
+        for name, setting in with_fit_bound(DEFAULT_SETTINGS, max_fit_rows).items()
     }
     fits |= {name: partial(search, name) for name in _SEARCHES}
     return dict(zip(fits, concurrently(out.spark, fits.values())))
 
 
-def _report(models: dict[str, Classifier], features: DataFrame, folder: Location) -> DataFrame:
+def _report(models: dict[str, Classifier], features: DataFrame, folder: Location) -> dict[str, DataFrame]:
     counts = comparison.model_counts(models, features)
-    importances = comparison.feature_importances(folder.spark, models)
-    reports = write_reports(
+    return write_reports(
         folder,
         model_metrics=with_macro_figures(counts),
         model_settings=comparison.model_settings(folder.spark, models),
         class_report=class_report(counts.where(in_split(TEST)), by=["model"]),
         confusion=confusion_cells(counts.where(in_split(TEST)), by=["model"]),
-        importances=importances,
-        model_choice=comparison.choose_model(counts, importances),
+        importances=comparison.feature_importances(folder.spark, models),
+        model_choice=comparison.choose_model(comparison.Evaluation(models, counts), searched=_SEARCHES),
     )
-    return reports["model_metrics"]
 
 
+def _publish_choice(name: str, classifier: Classifier, tables: dict[str, DataFrame], out: Location) -> None:
+    """Publish a fitted model with the study's train means and scaling, unless that very fit is published already."""
+    note = {"model": name, "fit": Versions(out / "models" / name).newest()[0]}
+    if Versions(out / "model").latest_note() != note:
+        encoding = MeanEncoding(tables["customer_means"], tables["state_means"])
+        scaling = RobustScaling.from_stats(tables["scale_stats"].where(in_split(TRAIN)).collect())
+        proof = tables["cohort"].select(*INPUT_COLUMNS)
+        ReviewModel(classifier, encoding, scaling).publish(out / "model", proof, **note)
+
+
+@releases_intermediates
 def review_model_study(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_trials: int = N_TRIALS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_trials: int = N_TRIALS,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
+    concurrent_fits: int = CONCURRENT_FITS,
+    csv: CsvOptions = DEFAULT_CSV,
 ) -> DataFrame:
     """Go from the CSV exports in ``data_dir`` to four saved classifiers, and return their train and test quality.
 
+    The best of the four is published, ready for scoring, in ``<out_dir>/model``.
+
     Every stage is stored in ``out_dir`` with a stamp of its input. Another run skips the stages, models and
     search trials that are finished, and redoes them only if the exports have changed.
     """
     out = output_folder(spark, out_dir)
-    files = export_listing(spark, data_dir)
+    files = Exports(spark, data_dir, csv.feed_paths).listing().withColumn("options", F.lit(repr(csv)))
     stage = partial(ensure_tables, out / "tables", files.agg(fingerprint(*files.columns)).first()[0])
 
-    tables = stage(_LOAD_TABLES, partial(load_exports, spark, data_dir))
+    tables = stage(_LOAD_TABLES, partial(load_exports, spark, data_dir, csv))
     tables |= stage(_COHORT_TABLES, partial(_cohort_tables, distinct_sources(tables)))
     tables |= stage(_FEATURE_TABLES, partial(_feature_tables, tables["cohort"]))
     for name in ("fact_preview", "class_balance", "split_sizes"):
         log_report(name, tables[name])
 
-    models = _fit_models(tables["features"].where(in_split(TRAIN)), out, n_trials)
-    return _report(models, tables["features"], out / "reports")
+    models = _fit_models(tables["features"].where(in_split(TRAIN)), out, n_trials, max_fit_rows, concurrent_fits)
+    reports = _report(models, tables["features"], out / "reports")
+    chosen = reports["model_choice"].where("chosen").first().model
+    _publish_choice(chosen, models[chosen], tables, out)
+    return reports["model_metrics"]
+
+
+@releases_intermediates
+def study_to_scored_orders(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_trials: int = N_TRIALS,
+    max_fit_rows: int | None = MAX_FIT_ROWS,
+    concurrent_fits: int = CONCURRENT_FITS,
+    csv: CsvOptions = DEFAULT_CSV,
+) -> DataFrame:
+    """Score the exports' unreviewed order lines with the model that the study chooses, and store the predictions.
+
+    A finished study of the same exports in ``out_dir`` is reused, and nothing is fitted again.
+    """
+    out = output_folder(spark, out_dir)
+    review_model_study(spark, data_dir, out.path, n_trials, max_fit_rows, concurrent_fits, csv)
+    shop = distinct_sources({feed: Table(out / "tables" / feed).read() for feed in SHOP_TABLES})
+    facts = fact_rows(shop._replace(orders=orders_without(shop.orders, shop.reviews), reviews=shop.reviews.limit(0)))
+    lines = with_durations(facts.where(F.col("product_id").isNotNull()).distinct())
+    name = F.lit(Versions(out / "model").latest_note()["model"]).alias("model")
+    columns = ("order_id", CUSTOMER, "product_id", "seller_id", "price", name, "status", "probability", "prediction")
+    return Table(out / "predictions").replace(ReviewModel.load(out / "model").score(lines).select(*columns))

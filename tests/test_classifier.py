@@ -1,4 +1,6 @@
 import math
+from dataclasses import replace
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +8,9 @@ from pyspark.sql import functions as F
 from starcast.models import classifier as classifier_module
 from starcast.models import training
 from starcast.models.classifier import fit_and_save, fit_classifier, saved_setting
+from starcast.models.comparison import model_settings
 from starcast.models.settings import BoostingSetting, ForestSetting
+from starcast.models.stages import stage_losses
 from starcast.storage.files import Location
 from tests.support import labelled_features, rows_of
 
@@ -64,10 +68,29 @@ def test_a_forest_fitted_in_parts_has_all_its_trees_and_none_twice(train):
     assert len({tree.toDebugString.partition("\n")[2] for tree in trees_of(train, 23)}) == 23
 
 
-def test_the_size_of_a_tree_is_bounded(train, monkeypatch):
-    monkeypatch.setattr(training, "MAX_ROWS_GROWN_IN_FULL", 1000)
-    monkeypatch.setattr(training, "MAX_LEAVES", 10)
-    assert max(tree.numNodes for tree in trees_of(train, 23)) <= 2 * 10 + 1
+@pytest.mark.parametrize(("setting", "leaf_rows"), [(ForestSetting(1, 1), 1), (ForestSetting(1, 1, 11), 6), (BOOSTING, 1)])
+def test_the_least_leaf_size_follows_from_the_setting_alone(spark, setting, leaf_rows):
+    (part,) = fit_classifier(labelled_features(spark, 70_000), setting).parts
+    assert part.getMinInstancesPerNode() == leaf_rows
+
+
+def test_the_bounded_fit_rows_are_the_same_in_any_layout(train):
+    def fit_rows(rows, bound) -> list:
+        with training.training_rows(rows, bound) as fitted:
+            return sorted(map(str, fitted.rows.collect()))
+
+    assert fit_rows(train, 100) == fit_rows(train.orderBy("price").repartition(3), 100)
+    assert [len(fit_rows(train, bound)) for bound in (100, 1499, None)] == [100, 1499, 1500]
+
+
+def test_a_low_bound_still_scores_every_row_and_is_saved_reported_and_stamped(spark, train, tmp_path):
+    folder, bounded = Location(spark, str(tmp_path)), ForestSetting(n_trees=1, max_fit_rows=20)
+    model = fit_and_save(train, bounded, folder)
+    assert model.parts[0].totalNumNodes < 2 * 20
+    assert model.score(train).dropna().count() == 1500
+    assert saved_setting(folder) == bounded
+    assert '"max_fit_rows": 20' in model_settings(spark, {"small": model}).first().setting
+    assert fit_and_save(train, ForestSetting(n_trees=1, max_fit_rows=None), folder).parts[0].totalNumNodes > 2 * 20
 
 
 @both_kinds
@@ -80,3 +103,11 @@ def test_a_saved_model_is_loaded_instead_of_refitted(spark, train, held_out, tmp
     assert rows_of(fit_and_save(train, setting, folder).score(held_out)) == rows_of(fitted.score(held_out))
     with pytest.raises(pytest.fail.Exception, match="fitted again"):
         fit_and_save(held_out, setting, folder)
+
+
+def test_the_loss_of_a_sure_but_wrong_stage_is_finite(train):
+    reckless = fit_classifier(train, BoostingSetting(n_stages=1, max_depth=1))
+    (model,) = reckless.parts
+    overweight = replace(reckless, parts=[SimpleNamespace(trees=model.trees, treeWeights=[1e4])])
+    losses = stage_losses(overweight, train.withColumn("split", F.lit("train")))
+    assert tuple(losses.agg(F.min("loss"), F.max("loss")).first()) == (0, pytest.approx(-math.log(1e-15)))

@@ -1,14 +1,20 @@
 """What must hold for the jobs to work on large, skewed data, checked on plans and partitions."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.columns import DATE_TEXTS
+from starcast.columns import DATE_TEXTS, FEATURES
+from starcast.models.classifier import Classifier
+from starcast.models.published import INPUT_COLUMNS, ReviewModel
+from starcast.models.settings import ForestSetting
 from starcast.operators.cleaning import build_cohort, clean_rows
 from starcast.operators.encoding import MeanEncoding
 from starcast.operators.facts import fact_rows, unreviewed_items
 from starcast.operators.narrowing import narrowed
+from starcast.operators.scaling import RobustScaling
 from starcast.sources.shop import Shop, read_shop
 from starcast.storage.files import Location
 from starcast.storage.scratch import materialize
@@ -86,6 +92,18 @@ def test_a_hot_person_is_spread_by_the_repeat_filter_and_the_encoding(skewed, as
     assert split_join_keys(MeanEncoding.fit(stored).apply(stored)) == {"customer_unique_id"}
 
 
+def test_a_hot_person_is_split_in_both_scorings_of_the_publishing_check(skewed, as_if_large):
+    rows, ones, split_keys = materialize(clean_rows(skewed)), dict.fromkeys(FEATURES, 1.0), []
+    model = ReviewModel(Classifier(ForestSetting(), []), MeanEncoding.fit(rows), RobustScaling(ones, ones))
+
+    def store(first_scoring: DataFrame) -> DataFrame:
+        split_keys.append(split_join_keys(first_scoring))
+        return materialize(first_scoring)
+
+    second_scoring = model.disagreements(model, rows.select(*INPUT_COLUMNS), SimpleNamespace(store=store))
+    assert [*split_keys, split_join_keys(second_scoring)] == [{"customer_unique_id"}] * 2
+
+
 def test_a_table_is_narrowed_without_a_shuffle_and_only_by_a_small_batch(skewed, as_if_large):
     batch = materialize(skewed.reviews.limit(10))
     plan = final_plan(narrowed(skewed.items, batch, "order_id"))

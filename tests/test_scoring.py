@@ -11,6 +11,7 @@ from starcast.plans import campaigns, campaigns_sql, features_sql, scoring, scor
 from starcast.sources.shop import read_table
 from starcast.storage.files import Location
 from starcast.storage.tables import Versions, read_output
+from starcast.streaming.requests import score_request_stream
 from tests.support import assert_same_rows, macro_precision, rows_of, run_sql
 
 
@@ -103,3 +104,12 @@ def test_estimated_reach_is_close(request, spark, data):
     for state, n_orders, n_people in estimates:
         assert n_orders == exact[state]["n_orders"]
         assert 1 <= n_people == pytest.approx(exact[state]["n_people"], rel=0.05, abs=2)
+
+
+def test_people_with_good_past_scores_get_higher_probabilities(spark, published, medium_dir):
+    means = ReviewModel.load(Location(spark, published.folder)).encoding.customers
+    for job in (scoring.score_unreviewed_orders, score_request_stream):
+        ready = job(spark, medium_dir, model_dir=published.folder).where("status = 'ready'")
+        groups = ready.join(means, "customer_unique_id").groupBy(F.col("mean_by_customer") >= 3.5)
+        (_, n_low, low), (_, n_high, high) = rows_of(groups.agg(F.count("*"), F.avg("probability")))
+        assert min(n_low, n_high) >= 100 and high > low

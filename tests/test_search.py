@@ -1,23 +1,13 @@
-from collections import Counter
-
 import pytest
-from pyspark.sql import functions as F
 
 from starcast.models import search
 from starcast.models.classifier import saved_setting
-from starcast.models.search import cross_validate_separately, random_search
-from starcast.models.settings import BoostingSetting, ForestSetting, draw_trials
-from starcast.models.shared_boosting import cross_validate_boosting
-from starcast.operators.splitting import with_stratified_folds
+from starcast.models.search import cross_validate, random_search
+from starcast.models.settings import BoostingSetting, ForestSetting, draw_trials, with_fit_bound
 from starcast.storage.files import Location
-from starcast.storage.scratch import materialize
 from tests.support import labelled_features
 
 
-def cell_counts(results) -> Counter:
-    return +Counter({(trial, *cell): n_rows for trial, counts in results for *cell, n_rows in counts})
-
-
 def test_draws_repeat_and_cover_their_ranges():
     assert draw_trials(ForestSetting) == draw_trials(ForestSetting) != draw_trials(ForestSetting, seed=1)
     assert list(draw_trials(BoostingSetting)) == list(range(1, 21))
@@ -35,28 +25,6 @@ def test_draws_repeat_and_cover_their_ranges():
     assert all(0.1 <= rate <= 0.2 for rate in drawn(BoostingSetting, "learning_rate"))
 
 
-def test_shared_boosting_predicts_as_the_mllib_fits_of_a_larger_search_do(spark, monkeypatch):
-    # With eight values per feature, both give every value its own bin.
-    folded = materialize(with_stratified_folds(labelled_features(spark, 3000)))
-    trials = {1: BoostingSetting(6, 0.2, 2), 2: BoostingSetting(3, 0.5, 3), 3: BoostingSetting(1, 0.1, 1)}
-    shared = cell_counts(cross_validate_boosting(folded, trials))
-    monkeypatch.setattr(search, "MAX_ROWS_BOOSTED_TOGETHER", 2999)
-    monkeypatch.delattr(search, "cross_validate_boosting")
-    assert cell_counts(search.cross_validate(folded, trials)) == shared
-
-
-def test_deep_trees_are_the_same_however_few_rows_fit_in_a_task(spark):
-    rows = labelled_features(spark, 1200, n_values=100)
-    hot_copies = rows.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(600))))
-    hot_copies = hot_copies.withColumn("positive", (F.col("copy") % 3 > 0).cast("int")).drop("copy")
-    folded = materialize(with_stratified_folds(rows.union(hot_copies)))
-    trials = {1: BoostingSetting(3, 0.2, 49), 2: BoostingSetting(2, 0.1, 2)}
-
-    in_large_tasks = cell_counts(cross_validate_boosting(folded, trials))
-    assert in_large_tasks.total() == 2 * 1800
-    assert cell_counts(cross_validate_boosting(folded.repartition(3), trials, rows_per_task=400)) == in_large_tasks
-
-
 @pytest.mark.parametrize("setting", [ForestSetting(2, 2, 10), BoostingSetting(2, 0.1, 2)], ids=lambda own: own.kind)
 @pytest.mark.parametrize("n_rows", [0, 1])
 def test_a_search_copes_with_empty_folds(spark, tmp_path, setting, n_rows):
@@ -67,14 +35,14 @@ def test_a_search_copes_with_empty_folds(spark, tmp_path, setting, n_rows):
 def test_a_stopped_search_resumes_and_the_first_best_trial_wins(spark, tmp_path, monkeypatch):
     train, folder = labelled_features(spark, 1000), Location(spark, str(tmp_path))
     weak, strong = ForestSetting(1, 1, 10, "sqrt"), ForestSetting(5, 4, 10, "all")
-    trials, started = {1: weak, 2: strong, 3: strong}, []
+    trials, started = with_fit_bound({1: weak, 2: strong, 3: strong}, 400), []
 
-    def stop_after_one_trial(folded, pending):
+    def stop_after_one_trial(folded, pending, concurrent_fits):
         started.append(list(pending))
         if len(started) == 1:
-            yield from cross_validate_separately(folded, {1: pending[1]})
+            yield from cross_validate(folded, {1: pending[1]})
             raise InterruptedError
-        yield from cross_validate_separately(folded, pending)
+        yield from cross_validate(folded, pending)
 
     monkeypatch.setattr(search, "cross_validate", stop_after_one_trial)
     with pytest.raises(InterruptedError):
@@ -82,7 +50,7 @@ def test_a_stopped_search_resumes_and_the_first_best_trial_wins(spark, tmp_path,
     result = random_search(train, trials, folder)
 
     assert started == [[1, 2, 3], [2, 3]]
-    assert result.winner.setting == saved_setting(folder) == strong
+    assert result.winner.setting == saved_setting(folder) == trials[2]
     scores = result.scores.collect()
     assert {row.trial for row in scores if row.is_best} == {2}
     for trial in trials:
