@@ -15,31 +15,53 @@ from starcast.plans import (
     evaluation,
     facts,
     features,
+    feedback,
+    history,
     loading,
     scoring,
     study,
     tuning,
 )
 from starcast.session import build_session
+from starcast.sources.csv_feeds import CsvOptions
 from starcast.streaming import cohort_refresh, items, requests, review_files
 
-_BATCH_MODULES = (study, loading, facts, cohort, audits, features, baseline, evaluation, tuning, scoring, campaigns)
+_TABLE_MODULES = (loading, facts, cohort, audits, features)
+_MODEL_MODULES = (study, baseline, evaluation, tuning, history, scoring, feedback, campaigns)
 _STREAMING_MODULES = (requests, items, review_files, cohort_refresh)
 
+
+def _row_bound(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
+def _feed_paths(text: str) -> dict[str, str]:
+    return dict(pair.split("=", 1) for pair in text.split(","))
+
+
 # How each optional parameter of a job is given on the command line.
 _OPTIONS = {
     "out_dir": {"help": "folder for the job's tables, models and progress; without it they are not kept"},
     "model_dir": {"help": "folder of the published model"},
     "search_dir": {"help": "folder in which the searches saved their winners"},
     "n_trials": {"type": int, "help": "number of settings to try per search"},
+    "max_fit_rows": {"type": _row_bound, "metavar": "N|all", "help": "most train rows to fit a model on"},
+    "concurrent_fits": {"type": int, "help": "number of models that a search fits at the same time"},
+    "cutoff": {"metavar": "TIME", "help": "requests before this time are learned from, later ones decide"},
     "interval": {"help": "keep running, and look for new files this often, e.g. '1 minute'"},
     "load_starts": {"nargs": "+", "metavar": "DAY", "help": "the days on which the second and later loads begin"},
 }
+# The same for the fields of the parameter ``csv``.
+_CSV_OPTIONS = {
+    "feed_paths": {"type": _feed_paths, "metavar": "FEED=PATH,...", "help": "each feed's file or folder in data_dir"},
+    "date_format": {"help": "form of the order dates, e.g. 'dd/MM/yyyy HH:mm:ss'"},
+    "split_files": {"action": "store_true", "help": "let many tasks read each file; needs balanced quotes"},
+}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name."""
-    modules = (*_BATCH_MODULES, *_STREAMING_MODULES)
+    modules = (*_TABLE_MODULES, *_MODEL_MODULES, *_STREAMING_MODULES)
     return {name: getattr(module, name) for module in modules for name in module.__all__}
 
 
@@ -50,8 +72,9 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder of the source tables or CSV exports")
-        for option in list(inspect.signature(job).parameters)[2:]:
-            command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **_OPTIONS[option])
+        for parameter in list(inspect.signature(job).parameters)[2:]:
+            for option, form in (_CSV_OPTIONS if parameter == "csv" else {parameter: _OPTIONS[parameter]}).items():
+                command.add_argument(f"--{option.replace('_', '-')}", default=argparse.SUPPRESS, **form)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print if it is not saved")
     return parser
@@ -60,6 +83,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     name, save, show = (arguments.pop(key) for key in ("job", "save", "show"))
+    if csv := {option: arguments.pop(option) for option in _CSV_OPTIONS if option in arguments}:
+        arguments["csv"] = CsvOptions(**csv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("starcast").setLevel(logging.INFO)
 

@@ -29,7 +29,7 @@ from starcast.plans.features import prepare
 from starcast.plans.scoring import FINAL_MODEL, held_out_inputs, read_unreviewed_items, score_unreviewed_orders
 from starcast.sources.shop import read_table
 from starcast.storage.files import Location
-from starcast.storage.scratch import materialize
+from starcast.storage.scratch import materialize, releases_intermediates
 from starcast.storage.tables import Table, output_folder
 
 __all__ = [
@@ -71,13 +71,15 @@ def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@releases_intermediates
 def campaign_audience(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Rate the people with unreviewed orders, and store those likely to review positively as the audience."""
     out = output_folder(spark, out_dir)
     predictions = score_unreviewed_orders(spark, data_dir, out.path, model_dir)
-    people = materialize(audience_candidates(predictions.where(is_ready())).withColumn("selected", is_selected()))
+    rated = audience_candidates(predictions.where(is_ready())).withColumn("selected", is_selected())
+    people = Table(out / "rated_people").replace(rated)
     Table(out / "audience").replace(people.where("selected").select(CUSTOMER, "probability"))
     return people
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.columns import CUSTOMER, FEATURES, LABEL, STATE, TEST, TRAIN
+from starcast.functions.hashing import fingerprint
 from starcast.operators.cleaning import build_cohort
 from starcast.operators.encoding import encode_out_of_fold, has_means, mean_scores, merge_scores
 from starcast.operators.preparation import Preparation
@@ -11,6 +12,7 @@ from starcast.operators.quantiles import as_feature_values
 from starcast.operators.scaling import scale_stats
 from starcast.operators.splitting import in_split, split_by_order, with_order_folds, with_stratified_folds
 from starcast.sources.shop import read_shop
+from starcast.storage.scratch import releases_intermediates
 from starcast.storage.tables import Table, log_report, output_folder, write_tables
 
 __all__ = [
@@ -72,6 +74,7 @@ def approx_scale_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return scale_stats(prepare(spark, data_dir).encoded.where(has_means()), ["split"], exact=False)
 
 
+@releases_intermediates
 def model_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store model-ready train and test sets, with the lookups, statistics and row counts behind them."""
     prepared = prepare(spark, data_dir)
@@ -138,13 +141,16 @@ def feature_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_customer_means(lookup: Table, rows: DataFrame, batch: int) -> DataFrame:
     """Merge a numbered batch of scored rows into a stored customer lookup, unless it is already in it."""
     if batch > lookup.last_batch():
-        lookup.replace(merge_scores(lookup.read(), rows, CUSTOMER), batch=batch)
+        lookup.replace(merge_scores(lookup.read(), rows, CUSTOMER), batch=batch, stamp=lookup.stamp())
     return lookup.read()
 
 
+@releases_intermediates
 def customer_mean_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the train lookup of customer means, then refresh it with the scores of the held-out rows."""
     rows = holdout_split(spark, data_dir)
     lookup = Table(output_folder(spark, out_dir) / "customer_means")
-    lookup.replace(mean_scores(rows.where(in_split(TRAIN)), CUSTOMER))
+    stamp = rows.agg(fingerprint("row_hash")).first()[0]
+    if lookup.stamp() != stamp:
+        lookup.replace(mean_scores(rows.where(in_split(TRAIN)), CUSTOMER), stamp=stamp)
     return upsert_customer_means(lookup, rows.where(in_split(TEST)), batch=1).drop("score_sum")

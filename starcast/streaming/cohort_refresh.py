@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.columns import CLEAN_COLUMNS, CUSTOMER, LABEL, SCORE, STATE
+from starcast.functions.numbers import total
 from starcast.operators.cleaning import clean_rows, is_lone_row, positive_label, with_salt
 from starcast.operators.narrowing import is_small, narrowed
 from starcast.sources.shop import Shop, read_shop, read_table
 from starcast.storage.files import Location
-from starcast.storage.scratch import Scratch, scratch_space
+from starcast.storage.scratch import Scratch, materialize, releases_intermediates, scratch_space
 from starcast.storage.tables import Table, output_folder
 
 __all__ = ["cohort_incremental_refresh"]
@@ -18,6 +19,8 @@ __all__ = ["cohort_incremental_refresh"]
 # The days on which the second and third load begin.
 LOAD_STARTS = ("2023-01-01", "2023-07-01")
 
+_FILE_IDENTITY = ["file_path", "file_size", "file_modification_time"]
+
 
 def _sources_of_load(shop: Shop, scratch: Scratch) -> Shop:
     """The sources, cut down to the reviewed orders if those are few, so that only they are shuffled."""
@@ -37,14 +40,15 @@ def _unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
     return rows.alias("new").join(narrowed(seen, rows, "salt").alias("old"), is_same, "left_anti")
 
 
-def _once_lone_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that have a single row, or had one until this load, with that row's salt."""
+def _once_lone_keys(rows: DataFrame, key: str, n_rows: Column) -> DataFrame:
+    """The keys that have a single row, or had one until this load, with that row's salt and person."""
     return (
         rows.groupBy(F.col(key).alias("lone_key"))
         .agg(
-            F.count("*").alias("n_now"),
-            F.count_if(~F.col("is_new")).alias("n_before"),
+            total(n_rows).alias("n_now"),
+            total(n_rows, where=~F.col("is_new")).alias("n_before"),
             F.min_by("salt", "is_new").alias("lone_salt"),
+            F.min_by(CUSTOMER, "is_new").alias("person"),
         )
         .where((F.col("n_now") == 1) | (F.col("n_before") == 1))
     )
@@ -60,24 +64,33 @@ def _keep_repeated(rows: DataFrame, key: str, once_lone: DataFrame) -> DataFrame
     )
 
 
-def _entering(seen: DataFrame, load: int, scratch: Scratch) -> DataFrame:
+def _count_states(rows: DataFrame) -> DataFrame:
+    """Per state and load: its rows, and the salt and person that identify the row if it is the only one."""
+    identity = (F.min(name).alias(name) for name in ("salt", CUSTOMER))
+    return rows.groupBy(STATE, "seen_load").agg(F.count("*").alias("n_rows"), *identity)
+
+
+def _entering(seen: DataFrame, state_counts: DataFrame, load: int, scratch: Scratch) -> DataFrame:
     """The clean rows that pass both repeat filters after ``load`` but did not before it."""
-    rows = seen.withColumn("is_new", F.col("seen_load") == load)
-    rows = _keep_repeated(rows, STATE, scratch.store(_once_lone_keys(rows, STATE)))
-    people = scratch.store(rows.where("is_new").select(F.col(CUSTOMER).alias("person")).distinct())
-    rows = rows.join(people, F.col(CUSTOMER).eqNullSafe(F.col("person")), "left_semi")
-    entering = _keep_repeated(rows, CUSTOMER, _once_lone_keys(rows, CUSTOMER)).where("is_new")
+    rows, counts = (table.withColumn("is_new", F.col("seen_load") == load) for table in (seen, state_counts))
+    states = scratch.store(_once_lone_keys(counts, STATE, F.col("n_rows")))
+    lifted = states.where(F.col("n_now") > 1).select("person")
+    people = scratch.store(lifted.union(rows.where("is_new").select(CUSTOMER)).distinct())
+    affected = rows.join(people, F.col(CUSTOMER).eqNullSafe(F.col("person")), "left_semi")
+    rows = scratch.store(_keep_repeated(affected, STATE, states))
+    entering = _keep_repeated(rows, CUSTOMER, _once_lone_keys(rows, CUSTOMER, F.lit(1))).where("is_new")
     return entering.select(*CLEAN_COLUMNS, positive_label().alias(LABEL), F.lit(load).alias("entered_load"))
 
 
 class StoredCohort:
     """A cohort that only ever grows, next to all clean rows so far, from which waiting ones enter later.
 
-    A load writes only new rows, and shuffles only the stored rows of the people whom it affects.
+    A load writes only new rows and counts. It scans the stored rows once, for those of the people whom it affects.
     """
 
     def __init__(self, folder: Location):
         self._seen = Table(folder / "clean_rows")
+        self._state_counts = Table(folder / "state_counts")
         self._cohort = Table(folder / "growing_cohort")
 
     def read(self) -> DataFrame:
@@ -96,22 +109,45 @@ class StoredCohort:
                 if self._seen.exists():
                     rows = _unseen(scratch.store(rows), self._seen.read())
                 self._seen.append(rows.withColumn("seen_load", F.lit(load)), load)
-            self._cohort.append(_entering(self._seen.read(), load, scratch), load)
+            seen = self._seen.read()
+            self._state_counts.append(_count_states(seen.where(F.col("seen_load") == load)), load)
+            self._cohort.append(_entering(seen, self._state_counts.read(), load, scratch), load)
 
 
+@releases_intermediates
 def cohort_incremental_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, load_starts: Sequence[str] = LOAD_STARTS
 ) -> DataFrame:
     """Merge the reviews into the stored cohort period by period, noting in which load each row entered.
 
-    Reviews without a time belong to the last load. A finished period is not read again, so reviews that reach
-    it late must be given to :meth:`StoredCohort.apply_load` as a further load.
+    Reviews without a time belong to the last period. Every later run with the same ``out_dir`` merges the review
+    files that are new or have changed since as one further load, and changes nothing if there are none.
     """
-    shop = read_shop(spark, data_dir)
+    out, shop = output_folder(spark, out_dir), read_shop(spark, data_dir)
+    cohort, known = StoredCohort(out), Table(out / "review_files")
     reviews = read_table(spark, data_dir, "shop_reviews", answered_at="timestamp_ntz")
+    reviews = reviews.select("*", *(F.col("_metadata")[name].alias(name) for name in _FILE_IDENTITY))
+    files, n_periods = reviews.select(*_FILE_IDENTITY).distinct(), len(load_starts) + 1
+
+    def note_files(unseen: DataFrame, load: int) -> None:
+        # A load's files are noted before it starts, so that after a stop it resumes with the same ones.
+        known.append(unseen.withColumn("load", F.lit(load)), load)
+
+    def apply_files(load: int) -> None:
+        own = known.read().where(F.col("load") == load)
+        cohort.apply_load(shop._replace(reviews=reviews.join(own, _FILE_IDENTITY, "left_semi")), load)
+
+    is_first_run = not known.exists()
+    note_files(files, n_periods)
     has_begun = [F.col("answered_at") >= F.lit(start).cast("timestamp_ntz") for start in load_starts]
-    load_number = sum((F.coalesce(begun, F.lit(True)).cast("int") for begun in has_begun), F.lit(1))
-    cohort = StoredCohort(output_folder(spark, out_dir))
-    for load in range(1, len(load_starts) + 2):
-        cohort.apply_load(shop._replace(reviews=reviews.where(load_number == load)), load)
+    period = sum((F.coalesce(begun, F.lit(True)).cast("int") for begun in has_begun), F.lit(1))
+    for load in range(1, n_periods + 1):
+        cohort.apply_load(shop._replace(reviews=reviews.where(period == load)), load)
+    if not is_first_run:
+        last_load = known.last_batch()
+        apply_files(last_load)
+        unseen = materialize(files.join(known.read(), _FILE_IDENTITY, "left_anti"))
+        if not unseen.isEmpty():
+            note_files(unseen, last_load + 1)
+            apply_files(last_load + 1)
     return cohort.read()

@@ -6,13 +6,14 @@ from starcast.operators.facts import join_products, order_context
 from starcast.operators.narrowing import narrowed
 from starcast.plans.scoring import ITEM_PREDICTION_COLUMNS, published_model
 from starcast.sources.shop import read_table, stream_table
-from starcast.storage.scratch import materialize, scratch_space
+from starcast.storage.scratch import materialize, releases_intermediates, scratch_space
 from starcast.storage.tables import Table, output_folder
 from starcast.streaming.micro_batches import run_stream
 
 __all__ = ["score_order_item_stream"]
 
 
+@releases_intermediates
 def score_order_item_stream(
     spark: SparkSession,
     data_dir: str,

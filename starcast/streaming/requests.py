@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from starcast.columns import CUSTOMER
 from starcast.models.published import ReviewModel
 from starcast.operators.encoding import is_ready
+from starcast.operators.feedback import REVIEW_TOTALS, review_changes, with_latest_review
 from starcast.operators.targeting import is_selected, mean_probability, summable
 from starcast.plans.features import prepare
 from starcast.plans.scoring import published_model, request_inputs
 from starcast.sources.shop import stream_table
 from starcast.storage.files import Location
-from starcast.storage.scratch import scratch_space
+from starcast.storage.scratch import releases_intermediates, scratch_space
 from starcast.storage.tables import SummaryTable, Table, output_folder
 from starcast.streaming.micro_batches import run_stream, without_retries
 
-__all__ = ["campaign_audience_stream", "request_coverage_stream", "score_request_stream"]
+__all__ = ["campaign_audience_stream", "request_coverage_stream", "request_label_stream", "score_request_stream"]
 
 ANSWER_COLUMNS = ("request_id", "requested_at", CUSTOMER, "status", "probability", "prediction")
 
@@ -24,6 +25,7 @@ def _new_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_retries(request_inputs(stream_table(spark, data_dir, "score_requests")), "request_id")
 
 
+@releases_intermediates
 def score_request_stream(
     spark: SparkSession,
     data_dir: str,
@@ -55,6 +57,7 @@ def current_audience(spark: SparkSession, out_dir: str) -> DataFrame:
     return people.withColumn("selected", is_selected()).drop("probability_sum")
 
 
+@releases_intermediates
 def campaign_audience_stream(
     spark: SparkSession,
     data_dir: str,
@@ -88,6 +91,7 @@ def _coverage_totals(out: Location) -> SummaryTable:
     return SummaryTable(out / "request_coverage", ["request_day", "status"], combine)
 
 
+@releases_intermediates
 def request_coverage_stream(
     spark: SparkSession,
     data_dir: str,
@@ -116,3 +120,29 @@ def request_coverage_stream(
 
     run_stream(_new_requests(spark, data_dir), update, out / "checkpoints" / "request_coverage", interval)
     return totals.read()
+
+
+def _label_totals(out: Location) -> SummaryTable:
+    combine = {"requested_at": F.max, CUSTOMER: F.max, **REVIEW_TOTALS}
+    return SummaryTable(out / "request_labels", ["request_id"], combine)
+
+
+def current_labels(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The requests that :func:`request_label_stream` has seen so far, each with its latest review, if any."""
+    return with_latest_review(_label_totals(Location(spark, out_dir)).read().where(F.col("requested_at").isNotNull()))
+
+
+@releases_intermediates
+def request_label_stream(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, interval: str | None = None
+) -> DataFrame:
+    """Keep each request's label current as requests and their reviews arrive, in any order and however late.
+
+    Both streams add to one total per request, so a review that comes before its request simply waits there.
+    """
+    out = output_folder(spark, out_dir)
+    requests = stream_table(spark, data_dir, "score_requests").select("request_id", "requested_at", CUSTOMER)
+    reviews = review_changes(without_retries(stream_table(spark, data_dir, "request_reviews"), "feedback_id"))
+    both = requests.unionByName(reviews, allowMissingColumns=True)
+    run_stream(both, _label_totals(out).upsert, out / "checkpoints" / "request_labels", interval)
+    return current_labels(spark, out.path)

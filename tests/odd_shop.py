@@ -39,6 +39,7 @@ _NUMBER_TYPES = {
     "product_photos_qty": pa.int32(),
     "price": pa.float64(),
     "request_id": pa.int64(),
+    "feedback_id": pa.int64(),
     "file_id": pa.int64(),
     "answered_at": pa.timestamp("us"),
     "requested_at": pa.timestamp("us"),
@@ -138,6 +139,15 @@ def odd_tables() -> dict[str, pa.Table]:
         }
         for number in range(300)
     ]
+    feedback = [
+        {
+            "feedback_id": number,
+            "request_id": make.randrange(320),
+            "review_score": make.mostly(make.randint(1, 5), [None, 0, 9]),
+            "answered_at": make.choice(answer_times),
+        }
+        for number in range(400)
+    ]
     files = [{"file_id": number, "feed": feed, "csv_text": text} for number, (feed, text) in enumerate(_ODD_FILES)]
     return {
         "shop_orders": table_of(orders),
@@ -147,5 +157,6 @@ def odd_tables() -> dict[str, pa.Table]:
         "shop_products": table_of(products),
         "shop_sellers": table_of(sellers),
         "score_requests": table_of(make.with_repeats(requests)),
+        "request_reviews": table_of(make.with_repeats(feedback)),
         "csv_files": table_of(files),
     }

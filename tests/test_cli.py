@@ -1,7 +1,13 @@
+import re
+from functools import wraps
+from pathlib import Path
+from unittest.mock import Mock
+
 import pytest
 
 from starcast import cli
 from starcast.plans import facts_sql
+from starcast.sources.csv_feeds import CsvOptions
 from starcast.storage.tables import read_output
 from tests.support import assert_same_rows, run_sql
 
@@ -19,3 +25,26 @@ def test_a_job_runs_with_its_options(spark, small_dir, tmp_path, monkeypatch):
     expected = run_sql(small_dir, facts_sql.ORDER_FACT_TABLE)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/copy"), expected)
     assert_same_rows(read_output(spark, f"{tmp_path}/out/facts"), expected)
+
+
+def test_options_reach_the_job_in_its_own_terms(monkeypatch):
+    calls = []
+
+    @wraps(cli.jobs()["review_model_study"])
+    def record(spark, **arguments):
+        calls.append(arguments)
+        return Mock()
+
+    monkeypatch.setattr(cli, "build_session", Mock())
+    monkeypatch.setattr(cli, "jobs", lambda: {"study": record})
+    cli.main(["study", "in", "--max-fit-rows", "all", "--feed-paths", "shop_orders=a.csv", "--split-files"])
+    assert calls == [{"data_dir": "in", "max_fit_rows": None, "csv": CsvOptions({"shop_orders": "a.csv"}, None, True)}]
+
+
+def test_the_first_example_in_the_readme_runs(spark, published, medium_dir, tmp_path, monkeypatch):
+    example = re.search(r"```python\n(.*?)```", (Path(__file__).parents[1] / "README.md").read_text(), re.DOTALL)[1]
+    for name, folder in {"shop": medium_dir, "model": published.folder, "campaign": tmp_path}.items():
+        example = example.replace(f'"{name}/', f'"{folder}/')
+    monkeypatch.setattr("starcast.session.build_session", lambda: spark)
+    exec(example, variables := {})
+    assert variables["audience"].count() > 0
