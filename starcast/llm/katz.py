@@ -313,7 +313,7 @@ class KatzModel:
         questions = corpus.batches.mapInArrow(partial(_ask_trigrams, self.shards, part), BLOCKS)
         return self._consult(self.trigrams[part], _trigram_answers, questions, 2, scratch)
 
-    def _back_off(self, answers: DataFrame, lower_orders: list[tuple[DataFrame, Callable]], scratch: Scratch) -> DataFrame:
+    def _back_off(self, answers: DataFrame, lower_orders: Sequence[tuple], scratch: Scratch) -> DataFrame:
         """The terms among ``answers``, and recursively those of the questions that they leave open."""
         terms = of_kind(answers, _TERMS)
         if not lower_orders:

@@ -89,7 +89,7 @@ def _with_shares(rows: DataFrame, name: str, log_weights: Column) -> DataFrame:
 
 
 def _text_evidence(rows: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Replace ``text`` by its ``log_likelihood``, and by its ``vote``: 1 shared among the languages, 0 if unreadable."""
+    """Replace ``text`` by its ``log_likelihood`` and its ``vote``: 1 shared among the languages, 0 if unreadable."""
     shared = rows.sparkSession.sparkContext.broadcast(vars(profiles))
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

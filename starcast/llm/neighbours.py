@@ -52,6 +52,9 @@ class IndexSettings:
     seed: int = 1
 
 
+DEFAULT_SETTINGS = IndexSettings()
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
@@ -112,8 +115,11 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
 
 def _needed_efforts(rows: DataFrame, forest: ProjectionForest, trials: Points, k: int) -> list[int]:
     """For each true neighbour of the trial queries, found by brute force, the effort at which a search meets it."""
-    pairs = rows.mapInArrow(lambda batches: _rerank(k, ((trials, _points(batch)) for batch in batches if batch)), _PAIRS)
-    truth = rows.join(F.broadcast(_ranked(pairs, k)), "vec_id").toArrow()
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _rerank(k, ((trials, _points(batch)) for batch in batches if batch))
+
+    truth = rows.join(F.broadcast(_ranked(rows.mapInArrow(compare, _PAIRS), k)), "vec_id").toArrow()
     leaves, asked_by = forest.leaves_of(_points(truth)[1]), truth["query_id"].to_numpy()
     efforts = []
     for query_id, query in zip(*trials):
@@ -162,7 +168,9 @@ class NeighbourIndex:
     effort: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, k: int = N_NEIGHBOURS, settings: IndexSettings = IndexSettings()) -> "NeighbourIndex":
+    def build(
+        cls, vectors: DataFrame, k: int = N_NEIGHBOURS, settings: IndexSettings = DEFAULT_SETTINGS
+    ) -> "NeighbourIndex":
         rows = _usable(vectors)
         lengths = rows.groupBy(F.size("embedding").alias("length")).count()
         n_dimensions = lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0] or 0
@@ -178,7 +186,8 @@ class NeighbourIndex:
         effort = max(np.quantile(efforts or [0], settings.target_recall, method="higher"), settings.n_trees * (k + 1))
 
         shared = vectors.sparkSession.sparkContext.broadcast(vars(forest))
-        filed = rows.mapInArrow(partial(_own_leaves, shared), f"{rows.schema.toNullable().toDDL()}, leaves array<bigint>")
+        schema = f"{rows.schema.toNullable().toDDL()}, leaves array<bigint>"
+        filed = rows.mapInArrow(partial(_own_leaves, shared), schema)
         return cls(materialize(filed), shared, n_dimensions, k, int(effort))
 
     def search(self, queries: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ pieces are placed in the order of their documents.
 """
 
 import math
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -24,8 +25,10 @@ from tokenizers import Tokenizer
 from starcast.llm.arrays import list_array, offsets_of, owners, ranges, run_offsets, segment_sums
 from starcast.llm.corpus import Corpus
 from starcast.llm.text import CachedEncoder, Words, text_batches, utf8_bytes
+from starcast.llm.workers import per_worker
 
 _WORDS_PER_CALL = 500
+_SEPARATOR = "^"
 # Text in which a tokenizer shows whether white space, or what lies beyond it, affects a word's ids.
 _PROBE = "It's  a\ttest,\n\n 12 times (or so). "
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
@@ -56,13 +59,24 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
+def _encode_some(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some words and the word of each id. One call on the joined words is fastest."""
+    alone, joined = tokenizer.encode_batch_fast([_SEPARATOR, f" {_SEPARATOR} ".join(words)], add_special_tokens=False)
+    ids = np.array(joined.ids, np.int32)
+    is_separator = np.isin(ids, alone.ids)
+    if len(alone.ids) == 1 and np.count_nonzero(is_separator) == len(words) - 1:
+        return ids[~is_separator], np.cumsum(is_separator)[~is_separator]
+    encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+    return np.array(encoding.ids, np.int32), np.array(encoding.word_ids, np.intp)
+
+
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     ids, lengths = [np.zeros(0, np.int32)], np.zeros(len(words), np.int64)
     for start in range(0, len(words), _WORDS_PER_CALL):
         some = words[start : start + _WORDS_PER_CALL].to_pylist()
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, np.intp), minlength=len(some))
+        own_ids, word = _encode_some(tokenizer, some)
+        ids.append(own_ids)
+        lengths[start : start + len(some)] = np.bincount(word, minlength=len(some))
     return np.concatenate(ids), lengths
 
 
@@ -70,6 +84,8 @@ class _TextEncoder:
     """A tokenizer that is run on distinct words only, if it is of the kind that drops white space."""
 
     def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -121,13 +137,11 @@ class SequencePacker:
         return groups.applyInArrow(lambda group: self._assemble(self._place(group)), _SEQUENCES)
 
     def _pieces(self, corpus: Corpus) -> DataFrame:
-        definition = corpus.spark.sparkContext.broadcast(Path(self.tokenizer_path).read_text(encoding="utf-8"))
+        encoder = per_worker(corpus.spark, _TextEncoder, Path(self.tokenizer_path).read_text(encoding="utf-8"))
 
         def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = None
             for batch in text_batches(batches):
-                encoder = encoder or _TextEncoder(definition.value)
-                yield self._cut(batch["doc_id"], *encoder.encode(batch["text"]))
+                yield self._cut(batch["doc_id"], *encoder().encode(batch["text"]))
 
         return corpus.texts.mapInArrow(cut, _PIECES)
 

@@ -82,7 +82,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = encode_corpus(read_documents(spark, data_dir), is_training=~held_out)
     train_tokens = F.lit(corpus.vocabulary.counts.n_tokens).cast("bigint").alias("train_tokens")
     scores = KatzModel.fit(corpus).score(corpus)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from sentencepiece import SentencePieceProcessor
 from starcast.llm.arrays import list_array, offsets_of, ranges
 from starcast.llm.piece_viterbi import PrefixViterbi
 from starcast.llm.text import CachedEncoder, Words, text_slices, utf8_bytes
+from starcast.llm.workers import per_worker
 
 WORD_MARK = "▁"
 
@@ -84,8 +85,8 @@ class _Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         normalize = self._library.normalize
-        normalised = pa.array([normalize(text or "").replace(WORD_MARK, " ") for text in texts.to_pylist()], pa.string())
-        ids, offsets = self._words.encode(_marked_words(normalised))
+        normalised = [normalize(text or "").replace(WORD_MARK, " ") for text in texts.to_pylist()]
+        ids, offsets = self._words.encode(_marked_words(pa.array(normalised, pa.string())))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -136,15 +137,13 @@ class SentencePieces:
 
     def encode(self, documents: DataFrame, verify: bool = False) -> DataFrame:
         """Add the ``ids`` of each ``text``. With ``verify``, ``round_trips`` says whether they decode to it."""
-        model, by_merges = self.model, self.by_merges
+        codec = per_worker(documents.sparkSession, _Codec, self.model, self.by_merges)
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = None
             for texts in batches:
-                codec = codec or _Codec(model, by_merges)
                 for rows in text_slices(texts.fill_null("")):
-                    ids = codec.encode(texts[rows])
-                    same = pc.equal(codec.decode(ids), texts[rows]) if verify else pa.nulls(len(ids), pa.bool_())
+                    ids = codec().encode(texts[rows])
+                    same = pc.equal(codec().decode(ids), texts[rows]) if verify else pa.nulls(len(ids), pa.bool_())
                     yield pa.StructArray.from_arrays([ids, same.fill_null(True)], ["ids", "round_trips"])
 
         encoded = F.arrow_udf(encode, "ids array<int>, round_trips boolean")(F.col("text").cast("string"))
@@ -152,9 +151,9 @@ class SentencePieces:
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add the ``text`` that each row's ``ids`` spell. A null id, or one out of range, is the unknown piece."""
-        model, by_merges = self.model, self.by_merges
+        codec = per_worker(encoded.sparkSession, _Codec, self.model, self.by_merges)
 
-        def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(_Codec(model, by_merges).decode, batches)
+        def decode(id_lists: pa.Array) -> pa.Array:
+            return codec().decode(id_lists)
 
         return encoded.withColumn("text", F.arrow_udf(decode, "string")(F.col("ids").cast("array<bigint>")))

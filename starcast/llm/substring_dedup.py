@@ -83,7 +83,8 @@ def _find_fragments(inbox: Inbox) -> Iterator[pa.RecordBatch]:
 def _compact(fragments: DataFrame, window: int) -> DataFrame:
     """Join fragments at their common nodes. The nodes that find no partner are the ends of maximal paths."""
     leaving = fragments.select(F.col("start").alias("node"), *_PATH, F.lit(True).alias("is_left"))
-    entering = fragments.select((F.col("start") + F.col("n_edges")).alias("node"), *_PATH, F.lit(True).alias("is_entered"))
+    end = F.col("start") + F.col("n_edges")
+    entering = fragments.select(end.alias("node"), *_PATH, F.lit(True).alias("is_entered"))
     # Spark sorts fastest by a first key that hardly ever ties.
     leaving, entering = (nodes.withColumn("key", F.xxhash64("node", *_PATH)) for nodes in (leaving, entering))
     ends = leaving.join(entering, ["key", "node", *_PATH], "full").where(F.isnull("is_left") | F.isnull("is_entered"))
@@ -136,7 +137,8 @@ def _digest_sources(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in text_batches(batches):
         places, text = _WordPlaces(batch["text"]), _span_owners(batch["spans"])
         start, n_words = (field.to_numpy() for field in batch["spans"].flatten().flatten())
-        columns = [batch["doc_id"].take(text), start, n_words, places.digests(places.word_offsets[text] + start, n_words)]
+        digests = places.digests(places.word_offsets[text] + start, n_words)
+        columns = [batch["doc_id"].take(text), start, n_words, digests]
         yield pa.record_batch(columns, ["source_id", "source_start", "n_words", "digest"])
 
 
@@ -180,8 +182,8 @@ def _verify_and_cut(texts: pa.Array, paths: pa.ListArray) -> pa.StructArray:
     is_true = np.asarray(pc.equal(places.digests(first, n_words), source_digests))
 
     n_places = len(places.starts) + 1
-    depth = np.bincount(first[is_true], minlength=n_places) - np.bincount((first + n_words)[is_true], minlength=n_places)
-    is_removed = np.cumsum(depth)[:-1] > 0
+    opening, closing = (np.bincount(words[is_true], minlength=n_places) for words in (first, first + n_words))
+    is_removed = np.cumsum(opening - closing)[:-1] > 0
     fields = {"start": start, "end": start + n_words, "source_id": source_id, "source_start": source_start}
     spans = pa.record_batch(fields).to_struct_array().filter(is_true)
     cut = {

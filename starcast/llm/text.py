@@ -17,7 +17,7 @@ from starcast.llm.arrays import mix, offsets_of, owners, ranges, run_offsets, se
 
 # About a million words. A longer text is a batch of its own and is never cut.
 BATCH_BYTES = 6_000_000
-MAX_CACHED_BYTES = 16_000_000
+MAX_CACHED_BYTES = 24_000_000
 
 
 def text_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> list[slice]:
@@ -68,8 +68,8 @@ class CharacterCounts(NamedTuple):
 
 def _character_kind(character: str) -> int:
     """The first field of :class:`CharacterCounts` that fits."""
-    fits = (character.isupper(), character.isalpha(), character.isdigit(), character in ".,;:'\"()-’", character in "!?")
-    return (*fits, True).index(True)
+    marks = character in ".,;:'\"()-’", character in "!?"
+    return (character.isupper(), character.isalpha(), character.isdigit(), *marks, True).index(True)
 
 
 def count_characters(strings: pa.Array) -> CharacterCounts:

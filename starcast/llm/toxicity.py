@@ -70,7 +70,8 @@ def _unmask(plain: pa.Array) -> tuple[np.ndarray, pa.Array]:
 def _count_nearby(words: Words, is_counted: np.ndarray, places: np.ndarray, reach: int) -> np.ndarray:
     """For some places of the running text: the counted words of the same text within ``reach``."""
     text, before = np.searchsorted(words.offsets, places, "right") - 1, offsets_of(is_counted)
-    first, end = np.maximum(places - reach, words.offsets[text]), np.minimum(places + reach + 1, words.offsets[text + 1])
+    first = np.maximum(places - reach, words.offsets[text])
+    end = np.minimum(places + reach + 1, words.offsets[text + 1])
     return before[end] - before[first]
 
 

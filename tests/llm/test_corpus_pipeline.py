@@ -18,7 +18,6 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, medium_dir, tmp_pat
 
     labels = read_column(medium_dir, "labels", "doc_id", "toxic")
     toxic, clean = ({doc_id for doc_id, label in labels.items() if label == wanted} for wanted in (1, 0))
-    print("pipeline", len(toxic & polite.keys()), len(toxic), len(clean & polite.keys()), len(clean), len(polite), len(readable), len(distinct), len(cut))
     assert len(toxic & polite.keys()) < 0.2 * len(toxic)
     assert len(clean & polite.keys()) > 0.98 * len(clean)
     assert readable.items() <= polite.items() and len(readable) > 0.98 * len(polite)

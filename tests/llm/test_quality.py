@@ -72,6 +72,5 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
     truth = read_column(large_dir, "labels", "doc_id", "quality")
     rows = quality_scores(spark, large_dir).where("held_out").collect()
     label, predicted = np.array([(truth[row.doc_id], row.predicted) for row in rows if row.doc_id in truth]).T
-    print("quality", predicted[label == 1].mean(), predicted[label == 0].mean())
     assert predicted[label == 1].mean() > 0.98
     assert predicted[label == 0].mean() < 0.05

@@ -69,7 +69,6 @@ def test_held_out_documents_are_classified_well(spark, large_dir):
     assert len(rows) == len(read_column(large_dir, "documents", "doc_id", "lang"))
     judged = [(truth[row.doc_id], row.predicted, row.score) for row in rows if row.held_out and row.doc_id in truth]
     label, predicted, score = np.array(judged).T
-    print("toxicity", label[predicted == 1].mean(), predicted[label == 1].mean(), score.mean(), label.mean())
     assert label[predicted == 1].mean() > 0.95
     assert predicted[label == 1].mean() > 0.9
     assert score.mean() == pytest.approx(label.mean(), abs=0.02)
