@@ -68,7 +68,9 @@ def test_a_forest_fitted_in_parts_has_all_its_trees_and_none_twice(train):
     assert len({tree.toDebugString.partition("\n")[2] for tree in trees_of(train, 23)}) == 23
 
 
-@pytest.mark.parametrize(("setting", "leaf_rows"), [(ForestSetting(1, 1), 1), (ForestSetting(1, 1, 11), 6), (BOOSTING, 1)])
+@pytest.mark.parametrize(
+    ("setting", "leaf_rows"), [(ForestSetting(1, 1), 1), (ForestSetting(1, 1, 11), 6), (BOOSTING, 1)]
+)
 def test_the_least_leaf_size_follows_from_the_setting_alone(spark, setting, leaf_rows):
     (part,) = fit_classifier(labelled_features(spark, 70_000), setting).parts
     assert part.getMinInstancesPerNode() == leaf_rows

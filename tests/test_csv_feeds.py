@@ -146,7 +146,8 @@ def test_a_file_read_by_many_tasks_gives_the_same_tables_and_quarantine(spark, o
     forms = ['o{},5,"a\n\n""b"",\r\nc"\r\n', "o{},4,plain\n\n", ",{},\n", "o{},3,x,surplus\n", 'o{},2,"\n"\n']
     records = (Random(number).choice(forms).format(number) for number in range(9000))
     (tmp_path / "shop_reviews_big.csv").write_text("order_id,review_score,review_comment\n" + "".join(records))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}):
+    small_pieces = {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"}
+    with session_settings(spark, small_pieces):
         assert Exports(spark, folder).lines().where("file_id LIKE '%big.csv'").select("piece").distinct().count() > 5
         split = loading.load_exports(spark, folder, CsvOptions(split_files=True))
         scanned = loading.csv_review_scan(spark, folder, CsvOptions(split_files=True))
