@@ -17,7 +17,7 @@ ODD_TEXTS = [
     "word",
     "  Two\twords \n",
     "Ünïcödé ΣΟΦΌΣ é 日本語 🙂🙂 no break wide \x00nul\x1cfs",
-    "it's <|endoftext|> 12,345 <s> don't",
+    "it's <|endoftext|> 12,345 <s> ^ don't",
     "x" * 3000,
     " ".join(f"w{number % 701}" for number in range(30_000)),
 ]

@@ -55,7 +55,8 @@ def test_hamming_distance_grows_with_edit_distance_although_edits_shift_the_text
 
 def test_samples_cover_the_end_of_a_long_text_as_much_as_its_start():
     random = Random(2)
-    start, *ends = ("".join(chr(0x4E00 + random.randrange(500)) for _ in range(length)) for length in (150_000, 50_000, 50_000))
+    alphabet = [chr(0x4E00 + number) for number in range(500)]
+    start, *ends = ("".join(random.choices(alphabet, k=length)) for length in (150_000, 50_000, 50_000))
     first, second = samples([start + end for end in ends])
     assert 0.62 < (first == second).mean() < 0.88
 

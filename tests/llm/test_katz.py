@@ -30,7 +30,7 @@ class PlainKatz:
             for trigram in trigrams_of(text):
                 for start in range(3):
                     self.followers[trigram[start:2]][trigram[2]] += 1
-        self.n_with = Counter((len(context), count) for context, own in self.followers.items() for count in own.values())
+        self.n_with = Counter((len(context), n) for context, own in self.followers.items() for n in own.values())
         self.seen, self.backoff = cache(self._seen), cache(self._backoff)
 
     def discounted(self, order, count):

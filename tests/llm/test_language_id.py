@@ -73,13 +73,15 @@ def test_the_filter_keeps_readable_documents_in_the_wanted_languages(spark, prof
 def test_empty_tables(spark, profiles):
     assert identify_page_languages(small_table(spark, [], PAGES), profiles).collect() == []
     untrained = fit_profiles(small_table(spark, [], "doc_id bigint, text string, lang string"))
-    assert rows_of(identify_page_languages(small_table(spark, [(1, None, "a")], PAGES), untrained)) == [(1, "und", 0, False)]
+    found = identify_page_languages(small_table(spark, [(1, None, "a")], PAGES), untrained)
+    assert rows_of(found) == [(1, "und", 0, False)]
 
 
 def test_held_out_documents_are_identified(spark, medium_dir):
     source, is_held_out = read_documents(spark, medium_dir), F.col("doc_id") % 3 == 0
     trained = fit_profiles(source.where(~is_held_out), max_fit_rows=400)
-    found = identify_languages(source.where(is_held_out), trained, "doc_id", F.col("text"), F.col("source"), F.lit(None))
+    evidence = F.col("text"), F.col("source"), F.lit(None)
+    found = identify_languages(source.where(is_held_out), trained, "doc_id", *evidence)
     truth = read_column(medium_dir, "documents", "doc_id", "lang")
     assert np.mean([row.language == truth[row.doc_id] for row in found.collect()]) > 0.98
 

@@ -79,5 +79,6 @@ def test_control_unknown_and_broken_ids_decode(spark, library, pieces):
 
 
 def test_the_job_agrees_with_the_library(spark, medium_dir, library):
-    expected = {key: library.encode(text) for key, text in read_column(medium_dir, "documents", "doc_id", "text").items()}
-    assert rows_of(sentence_piece_ids(spark, medium_dir)) == [(key, len(ids), ids, True) for key, ids in expected.items()]
+    texts = read_column(medium_dir, "documents", "doc_id", "text")
+    expected = [(key, len(ids), ids, True) for key, ids in zip(texts, map(library.encode, texts.values()))]
+    assert rows_of(sentence_piece_ids(spark, medium_dir)) == expected
