@@ -217,4 +217,7 @@ def of_kind(blocks: DataFrame, *kinds: int) -> DataFrame:
 
 def free_shuffle_files(spark: SparkSession) -> None:
     """Let Spark drop the files of finished shuffles now; by itself it looks for them only every half hour."""
-    spark._jvm.System.gc()
+    # The scheduler holds on to its last job until it has run another, and some references fall only one by one.
+    for _ in range(2):
+        spark.range(0, 1, 1, 1).collect()
+        spark._jvm.System.gc()
