@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast.llm.workers import limit_arrow_batches
 from starcast.operators.sampling import bounded_sample
 from starcast.storage.files import Location
 from starcast.storage.scratch import materialize
@@ -17,6 +18,7 @@ _SMALL_BYTES_PER_CORE = 4_000_000
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
     """The table ``<name>.parquet``. If it is too small to be read by all cores, ``spread_by`` deals it out."""
+    limit_arrow_batches(spark)
     location = Location(spark, data_dir) / f"{name}.parquet"
     rows, n_cores = spark.read.parquet(location.path), spark.sparkContext.defaultParallelism
     system, path = location.hadoop()
@@ -60,6 +62,7 @@ class Corpus:
 
     @classmethod
     def of(cls, documents: DataFrame) -> "Corpus":
+        limit_arrow_batches(documents.sparkSession)
         rows = documents.where(F.col("doc_id").isNotNull())
         per_id = rows.groupBy("doc_id").agg(
             F.count("*").alias("n_rows"), F.max(F.octet_length(document_text())).alias("n_bytes")

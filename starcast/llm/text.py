@@ -17,7 +17,7 @@ from starcast.llm.arrays import mix, offsets_of, owners, ranges, run_offsets, se
 
 # About a million words. A longer text is a batch of its own and is never cut.
 BATCH_BYTES = 6_000_000
-MAX_CACHED_BYTES = 24_000_000
+MAX_CACHED_BYTES = 16_000_000
 
 
 def text_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> list[slice]:
@@ -29,6 +29,9 @@ def text_slices(texts: pa.Array, max_bytes: int = BATCH_BYTES) -> list[slice]:
 
 def text_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """A partition's rows in batches that are bounded by the size of their ``text``, not by their number."""
+    # Workers are reused, and their allocators would otherwise keep what tasks of other kinds have freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
             yield batch[rows]
@@ -142,7 +145,10 @@ class CachedEncoder:
     def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets into them."""
         distinct = words.distinct.cast(pa.large_string())
-        entries = np.array(pc.index_in(distinct, self._words).fill_null(-1), np.int64)
+        # The batch has fewer words than the cache, so the hash table is built on its side.
+        places = pc.index_in(self._words, distinct)
+        entries = np.full(len(distinct), -1)
+        entries[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
         new_words = distinct.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new_words))
         new_ids, new_lengths = self._encode_words(new_words)

@@ -5,8 +5,22 @@ from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+from starcast.llm.text import BATCH_BYTES
+
 T = TypeVar("T")
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand a worker one batch of text at a time, unless the session has chosen a size of its own.
+
+    By default it hands over ten times as much, and both sides hold several copies of that outside the heap.
+    """
+    if not spark.conf.get(_ARROW_BATCH_BYTES, None):
+        # Spark closes a batch only after the row that crosses the limit.
+        spark.conf.set(_ARROW_BATCH_BYTES, int(0.95 * BATCH_BYTES))
+
 
 def per_worker(spark: SparkSession, build: Callable[..., T], *arguments) -> Callable[[], T]:
     """A getter of ``build(*arguments)``, which a worker builds once and keeps for all its tasks of one job."""
