@@ -24,7 +24,7 @@ from starcast.llm.arrays import matrix_rows, offsets_of, owners, segment_sums
 from starcast.llm.corpus import document_id, document_text, labelled_sample, without_documents
 from starcast.llm.text import Words, code_points, count_characters, text_batches
 from starcast.llm.toxic_lexicon import ABUSIVE_WORDS, GRADES, N_FOLDS, Lexicons, plain_words, stems
-from starcast.session import concurrently, small_table
+from starcast.session import small_table
 from starcast.storage.scratch import scratch_space
 
 MAX_FIT_ROWS = 30_000
@@ -187,8 +187,8 @@ class ToxicityModel:
             lexicons = Lexicons.learn(sample, toxic_share, abusive_words)
             rows = scratch.store(_with_features(sample, lexicons))
             folds = [F.col("fold") == number for number in range(N_FOLDS)]
-            fits = [partial(_fit_trees, rows.where(~own), n_rows) for own in folds]
-            ensembles = concurrently(rows.sparkSession, fits)
+            # Side by side, the fits' many small jobs would swell the heap of the process that schedules them.
+            ensembles = [_fit_trees(rows.where(~own), n_rows) for own in folds]
             unseen = (_with_raw_score(rows.where(own), [trees]) for own, trees in zip(folds, ensembles))
             return cls(toxic_share, lexicons, ensembles, _fit_calibration(reduce(DataFrame.unionByName, unseen)))
 
