@@ -108,7 +108,8 @@ class Exports:
 
     def _sources(self) -> list[_Source]:
         folder = Location(self.spark, self.data_dir)
-        return [_Source(folder / path, feed) for feed, path in (self.feed_paths or {}).items()] or [_Source(folder, None)]
+        named = [_Source(folder / path, feed) for feed, path in (self.feed_paths or {}).items()]
+        return named or [_Source(folder, None)]
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, *columns: Column | str) -> DataFrame:
         # Spark applies a condition on this column to its listing, before it opens any file.
