@@ -23,6 +23,8 @@ ABUSIVE_WORDS = (
 N_FOLDS = 4
 # The first letters of a word stand for its inflections.
 STEM_LETTERS = 5
+# A document votes for a stem once per different inflection, but not so often that it alone could brand the stem.
+MAX_STEM_VOTES = 3
 # A term enters a grade if its documents' labels are e to this power likelier for an abusive term than for any term.
 GRADES = (4, 12, 40)
 MAX_TERMS = 50_000
@@ -40,17 +42,25 @@ def stems(plain: pa.Array) -> pa.Array:
     return pc.utf8_slice_codeunits(plain, 0, STEM_LETTERS)
 
 
+def _distinct_pairs(term: np.ndarray, text: np.ndarray, n_texts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a term and a text that has it, and how often each occurs."""
+    pairs = np.sort(term.astype(np.int64) * n_texts + text)
+    offsets = run_offsets(pairs)
+    return *np.divmod(pairs[offsets[:-1]], n_texts), np.diff(offsets)
+
+
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per word and stem of a batch: the documents that have it, by label and fold."""
+    """Per word and stem of a batch: the votes of the documents that have it, by label and fold."""
     for batch in text_batches(batches):
         words = Words.split(batch["text"])
-        plain, text = plain_words(words.distinct), owners(words.lengths)
-        cells = batch["label"].to_numpy() * N_FOLDS + batch["fold"].to_numpy()
-        for is_stem, terms in enumerate([plain.dictionary_encode(), stems(plain).dictionary_encode()]):
-            pairs = np.sort(terms.indices.to_numpy().astype(np.int64)[words.codes] * len(batch) + text)
-            term, holder = np.divmod(pairs[run_offsets(pairs)[:-1]], len(batch))
-            n_terms = len(terms.dictionary)
-            counts = np.bincount(cells[holder].astype(np.int64) * n_terms + term, minlength=len(_COUNTS) * n_terms)
+        cells = batch["label"].to_numpy().astype(np.int64) * N_FOLDS + batch["fold"].to_numpy()
+        forms = plain_words(words.distinct).dictionary_encode()
+        term, holder = words.codes, owners(words.lengths)
+        # The running text is reduced to each document's distinct forms, and those in turn to its stems.
+        for is_stem, terms in enumerate([forms, stems(forms.dictionary).dictionary_encode()]):
+            term, holder, n_merged = _distinct_pairs(terms.indices.to_numpy()[term], holder, len(batch))
+            votes, n_terms = np.minimum(n_merged, MAX_STEM_VOTES if is_stem else 1), len(terms.dictionary)
+            counts = np.bincount(cells[holder] * n_terms + term, votes, len(_COUNTS) * n_terms).astype(np.int64)
             columns = [terms.dictionary, np.full(n_terms, bool(is_stem)), *counts.reshape(len(_COUNTS), n_terms)]
             yield pa.record_batch(columns, ["term", "is_stem", *_COUNTS])
 

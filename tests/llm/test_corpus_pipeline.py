@@ -22,7 +22,6 @@ def labelled(data_dir: str, toxic: int) -> set[int]:
     return {doc_id for doc_id, label in read_column(data_dir, "labels", "doc_id", "toxic").items() if label == toxic}
 
 
-@pytest.mark.xfail(reason="14 of 51 stay: 33 toxic labels are too few to learn the abuse of four languages")
 def test_four_in_five_toxic_documents_go_even_with_few_labels(results, medium_dir):
     toxic, kept = labelled(medium_dir, 1), {row.doc_id for row in results[0].collect()}
     assert len(toxic & kept) < 0.2 * len(toxic)

@@ -6,7 +6,7 @@ import pytest
 
 from starcast.llm.corpus import labelled_sample
 from starcast.llm.queries import toxicity_scores
-from starcast.llm.toxic_lexicon import N_FOLDS
+from starcast.llm.toxic_lexicon import N_FOLDS, Lexicons
 from starcast.llm.toxicity import ToxicityModel, toxicity_features
 from starcast.session import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, read_column, with_odd_ids
@@ -41,6 +41,18 @@ def test_features_by_hand(model):
     assert (features["capital_rate"][0], features["exclamation_rate"][0]) == (3 / 14, 1 / 14)
 
 
+def test_inflections_vote_for_their_stem_but_one_document_cannot_brand_it(spark):
+    def forms(stem: str, endings: str) -> str:
+        return " ".join(stem + ending for ending in endings)
+
+    toxic = [forms("grobn", "abc"), forms("grobn", "def"), forms("grobn", "ghi"), forms("lonel", "abcdefghijkl")]
+    rows = [(f"{text} {forms('samew', 'aaa')}", 1, fold) for fold, text in enumerate(toxic)] + [("", 0, 0)]
+    lexicons = Lexicons.learn(small_table(spark, rows, "text string, label int, fold int"), toxic_share=0.1)
+    assert lexicons.stems.of(pa.array(["grobn", "lonel", "samew"]))[:, N_FOLDS].tolist() == [2, 1, 1]
+    assert lexicons.stems.of(pa.array(["lonel"]))[0, 3] == 0
+    assert not lexicons.words.of(pa.array(["grobna"])).any()
+
+
 def test_learned_abuse_is_caught_and_odd_rows_are_scored(spark, model):
     abusive = prose(Random(7), 50) + " Grobnak! gr0bnak"
     rows = [*enumerate(ODD_TEXTS), (50, abusive), (50, abusive), (None, "word")]
