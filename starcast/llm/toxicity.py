@@ -152,8 +152,10 @@ def _fit_trees(rows: DataFrame, n_rows: int) -> GBTClassificationModel:
 def _fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
     # The two ends anchor the curve where few rows, or none of one class, are left to calibrate on.
     ends = small_table(scored.sparkSession, [(0.0, 0), (1.0, 1)], "raw_score double, label int")
-    regression = IsotonicRegression(featuresCol="raw_score", predictionCol="calibrated")
-    return regression.fit(scored.select(*ends.columns).unionByName(ends))
+    rows = scored.select(*ends.columns).unionByName(ends)
+    # Copies have equal scores. Pooling them here keeps MLlib from shuffling them all to one task to do so.
+    pooled = rows.groupBy("raw_score").agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    return IsotonicRegression(featuresCol="raw_score", weightCol="weight", predictionCol="calibrated").fit(pooled)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ import pytest
 from starcast.llm.corpus import labelled_sample
 from starcast.llm.queries import toxicity_scores
 from starcast.llm.toxic_lexicon import N_FOLDS, Lexicons
-from starcast.llm.toxicity import ToxicityModel, toxicity_features
+from starcast.llm.toxicity import ToxicityModel, _fit_calibration, toxicity_features
 from starcast.session import small_table
 from tests.llm.support import ODD_TEXTS, documents, prose, read_column, with_odd_ids
 from tests.support import rows_of
@@ -53,6 +53,12 @@ def test_inflections_vote_for_their_stem_but_one_document_cannot_brand_it(spark)
     assert not lexicons.words.of(pa.array(["grobna"])).any()
 
 
+def test_calibration_weighs_tied_scores_by_their_rows(spark):
+    rows = [(0.2, 1), (0.2, 0), (0.4, 1), *[(0.4, 0)] * 7, *[(0.8, 1)] * 3, (0.8, 0)]
+    calibration = _fit_calibration(small_table(spark, rows, "raw_score double, label int"))
+    assert [calibration.predict(score) for score in (0.2, 0.4, 0.8)] == pytest.approx([2 / 10, 2 / 10, 3 / 4])
+
+
 def test_learned_abuse_is_caught_and_odd_rows_are_scored(spark, model):
     abusive = prose(Random(7), 50) + " Grobnak! gr0bnak"
     rows = [*enumerate(ODD_TEXTS), (50, abusive), (50, abusive), (None, "word")]
