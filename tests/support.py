@@ -4,6 +4,8 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
+from uuid import uuid4
 
 import duckdb
 import numpy as np
@@ -72,6 +74,24 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[SimpleNamespace]:
+    """Afterwards: the ``shuffled_rows`` and ``written_rows`` of each stage with any, and all ``shuffled_bytes``."""
+    context, group, moved = spark.sparkContext, uuid4().hex, SimpleNamespace()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    stages = [store.lastStageAttempt(stage) for stage in sorted(ids) if tracker.getStageInfo(stage)]
+    moved.shuffled_rows = [n_rows for stage in stages if (n_rows := stage.shuffleWriteRecords())]
+    moved.written_rows = [n_rows for stage in stages if (n_rows := stage.outputRecords())]
+    moved.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+
+
 def labelled_features(spark: SparkSession, n_rows: int, seed: int = 1, n_values: int = 8) -> DataFrame:
     """Made-up feature rows whose label follows, with noise, from the customer mean and the days to hand-off."""
     random = np.random.default_rng(seed)
