@@ -26,7 +26,7 @@ def _sources_of_load(shop: Shop, scratch: Scratch) -> Shop:
     """The sources, cut down to the reviewed orders if those are few, so that only they are shuffled."""
     if is_small(shop.items):
         return shop
-    reviews = scratch.store(shop.reviews.select("order_id", SCORE))
+    reviews = scratch.store(shop.reviews.select("order_id", SCORE, "seen_load"))
     if not is_small(reviews):
         return shop._replace(reviews=reviews)
     orders, items = (scratch.store(narrowed(rows, reviews, "order_id")) for rows in (shop.orders, shop.items))
@@ -34,10 +34,17 @@ def _sources_of_load(shop: Shop, scratch: Scratch) -> Shop:
     return Shop(orders, customers, reviews, items, products)
 
 
-def _unseen(rows: DataFrame, seen: DataFrame) -> DataFrame:
-    """The salted rows that are not in ``seen``."""
+def _unseen(rows: DataFrame, seen: DataFrame, scratch: Scratch) -> DataFrame:
+    """The salted rows that are not in ``seen``.
+
+    Hashes are matched first, so whole rows are shuffled only if a load repeats many of them.
+    """
+    key = F.xxhash64("salt", CUSTOMER).alias("key")
+    shared = scratch.store(seen.select(key).join(rows.select(key), "key", "left_semi"))
+    if is_small(shared):
+        seen = scratch.store(seen.select(*CLEAN_COLUMNS, key).join(shared, "key", "left_semi"))
     is_same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in CLEAN_COLUMNS]
-    return rows.alias("new").join(narrowed(seen, rows, "salt").alias("old"), is_same, "left_anti")
+    return rows.alias("new").join(seen.alias("old"), is_same, "left_anti")
 
 
 def _once_lone_keys(rows: DataFrame, key: str, n_rows: Column) -> DataFrame:
@@ -71,21 +78,27 @@ def _count_states(rows: DataFrame) -> DataFrame:
 
 
 def _entering(seen: DataFrame, state_counts: DataFrame, load: int, scratch: Scratch) -> DataFrame:
-    """The clean rows that pass both repeat filters after ``load`` but did not before it."""
+    """The clean rows that pass both repeat filters after ``load`` but did not before it.
+
+    People are counted from their ids and salts alone. Of the earlier rows, only those that enter are fetched whole.
+    """
     rows, counts = (table.withColumn("is_new", F.col("seen_load") == load) for table in (seen, state_counts))
     states = scratch.store(_once_lone_keys(counts, STATE, F.col("n_rows")))
     lifted = states.where(F.col("n_now") > 1).select("person")
     people = scratch.store(lifted.union(rows.where("is_new").select(CUSTOMER)).distinct())
+    rows = _keep_repeated(rows, STATE, states)
     affected = rows.join(people, F.col(CUSTOMER).eqNullSafe(F.col("person")), "left_semi")
-    rows = scratch.store(_keep_repeated(affected, STATE, states))
-    entering = _keep_repeated(rows, CUSTOMER, _once_lone_keys(rows, CUSTOMER, F.lit(1))).where("is_new")
+    once_lone = scratch.store(_once_lone_keys(affected, CUSTOMER, F.lit(1)).select("lone_key", "lone_salt", "n_now"))
+    joined = scratch.store(once_lone.where(F.col("n_now") > 1).select(F.col("lone_salt").alias("salt")))
+    candidates = rows.where("is_new").unionByName(narrowed(rows.where(~F.col("is_new")), joined, "salt"))
+    entering = _keep_repeated(candidates, CUSTOMER, once_lone).where("is_new")
     return entering.select(*CLEAN_COLUMNS, positive_label().alias(LABEL), F.lit(load).alias("entered_load"))
 
 
 class StoredCohort:
     """A cohort that only ever grows, next to all clean rows so far, from which waiting ones enter later.
 
-    A load writes only new rows and counts. It scans the stored rows once, for those of the people whom it affects.
+    A load writes only new rows and counts. Of the stored rows it shuffles keys, and only few rows whole.
     """
 
     def __init__(self, folder: Location):
@@ -98,16 +111,28 @@ class StoredCohort:
 
     def apply_load(self, shop: Shop, load: int) -> None:
         """Merge in ``shop.reviews`` as the load with this number; a finished load is skipped."""
-        if load <= self._cohort.last_batch():
+        self.apply_loads(shop, [load], F.lit(load))
+
+    def apply_loads(self, shop: Shop, loads: Sequence[int], load_of_review: Column) -> None:
+        """Merge in the unfinished ``loads`` in rising order. The other sources are joined once for all of them."""
+        finished, unfinished = self._cohort.last_batch(), self._seen.last_batch()
+        pending = sorted(load for load in loads if load > finished)
+        if not pending:
             return
-        unfinished = self._seen.last_batch()
-        if unfinished not in (self._cohort.last_batch(), load):
-            raise ValueError(f"Load {unfinished} was stopped midway and must be applied before load {load}")
-        with scratch_space(shop.reviews.sparkSession) as scratch:
-            if load != unfinished:
-                rows = with_salt(clean_rows(_sources_of_load(shop, scratch)).select(*CLEAN_COLUMNS))
+        if unfinished not in (finished, pending[0]):
+            raise ValueError(f"Load {unfinished} was stopped midway and must be applied before load {pending[0]}")
+        reviews = shop.reviews.withColumn("seen_load", load_of_review).where(F.col("seen_load").isin(pending))
+        with scratch_space(reviews.sparkSession) as scratch:
+            clean = clean_rows(_sources_of_load(shop._replace(reviews=reviews), scratch), by=["seen_load"])
+            rows = scratch.store(with_salt(clean.select(*CLEAN_COLUMNS, "seen_load")), compact=True)
+            for load in pending:
+                self._merge(rows.where(F.col("seen_load") == load).drop("seen_load"), load)
+
+    def _merge(self, rows: DataFrame, load: int) -> None:
+        with scratch_space(rows.sparkSession) as scratch:
+            if load > self._seen.last_batch():
                 if self._seen.exists():
-                    rows = _unseen(scratch.store(rows), self._seen.read())
+                    rows = _unseen(rows, self._seen.read(), scratch)
                 self._seen.append(rows.withColumn("seen_load", F.lit(load)), load)
             seen = self._seen.read()
             self._state_counts.append(_count_states(seen.where(F.col("seen_load") == load)), load)
@@ -141,8 +166,7 @@ def cohort_incremental_refresh(
     note_files(files, n_periods)
     has_begun = [F.col("answered_at") >= F.lit(start).cast("timestamp_ntz") for start in load_starts]
     period = sum((F.coalesce(begun, F.lit(True)).cast("int") for begun in has_begun), F.lit(1))
-    for load in range(1, n_periods + 1):
-        cohort.apply_load(shop._replace(reviews=reviews.where(period == load)), load)
+    cohort.apply_loads(shop._replace(reviews=reviews), range(1, n_periods + 1), period)
     if not is_first_run:
         last_load = known.last_batch()
         apply_files(last_load)
