@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starcast.columns import DATE_TEXTS
 from starcast.streaming.cohort_refresh import cohort_incremental_refresh
 from starcast.streaming.cohort_refresh_sql import COHORT_INCREMENTAL_REFRESH
+from starcast.streaming.items import score_order_item_stream
 from tests.support import assert_same_rows, run_sql, session_settings, traffic
 
 N_ORDERS, N_REVIEWS, N_ITEMS = 2000, 1800, 3001
@@ -45,3 +46,13 @@ def test_three_loads_share_one_join_of_the_items(spark, shop_dir):
         cohort = cohort_incremental_refresh(spark, shop_dir)
     assert moved.shuffled_rows.count(N_ITEMS) == 2, "once by product and once by order"
     assert_same_rows(cohort, run_sql(shop_dir, COHORT_INCREMENTAL_REFRESH))
+
+
+def test_streamed_items_are_neither_stored_nor_shuffled_for_their_means(spark, shop_dir, published, monkeypatch):
+    def run_one_batch(stream, handle, *_):
+        handle(spark.read.parquet(f"{shop_dir}/shop_order_items.parquet").select(*stream.columns), 1)
+
+    monkeypatch.setattr("starcast.streaming.items.run_stream", run_one_batch)
+    with traffic(spark) as moved:
+        score_order_item_stream(spark, shop_dir, model_dir=published.folder)
+    assert (moved.shuffled_rows.count(N_ITEMS), moved.written_rows.count(N_ITEMS)) == (2, 1)
