@@ -11,7 +11,6 @@ from starcast.operators.encoding import has_means
 from starcast.operators.metrics import class_report, confusion_cells, confusion_counts, with_macro_figures
 from starcast.operators.splitting import in_split, split_by_order, split_by_row
 from starcast.plans.features import out_of_fold_encoding, prepare
-from starcast.session import concurrently
 from starcast.sources.shop import read_shop
 
 __all__ = [
@@ -109,6 +108,7 @@ def _leakage(rows: DataFrame, scheme: str) -> DataFrame:
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much splitting by row flatters the rule, compared with splitting by order."""
-    cohort = build_cohort(read_shop(spark, data_dir), with_order=True)
-    by_row, by_order = concurrently(spark, [lambda: split_by_row(cohort), lambda: split_by_order(cohort)])
+    by_row = split_by_row(build_cohort(read_shop(spark, data_dir), with_order=True))
+    # The first split has stored the cohort, so the second need not build it again.
+    by_order = split_by_order(by_row.select("order_id", CUSTOMER, SCORE, LABEL))
     return _leakage(by_row, "by_row").unionByName(_leakage(by_order, "by_order"))

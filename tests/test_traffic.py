@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcast.columns import DATE_TEXTS
+from starcast.plans.baseline import split_leakage_audit
+from starcast.plans.cohort_sql import LABELLED_COHORT
 from starcast.streaming.cohort_refresh import cohort_incremental_refresh
 from starcast.streaming.cohort_refresh_sql import COHORT_INCREMENTAL_REFRESH
 from starcast.streaming.items import score_order_item_stream
@@ -56,3 +58,10 @@ def test_streamed_items_are_neither_stored_nor_shuffled_for_their_means(spark, s
     with traffic(spark) as moved:
         score_order_item_stream(spark, shop_dir, model_dir=published.folder)
     assert (moved.shuffled_rows.count(N_ITEMS), moved.written_rows.count(N_ITEMS)) == (2, 1)
+
+
+def test_both_splits_of_the_leakage_audit_share_one_cohort(spark, shop_dir):
+    with traffic(spark) as moved:
+        split_leakage_audit(spark, shop_dir).collect()
+    n_rows = run_sql(shop_dir, LABELLED_COHORT).num_rows
+    assert moved.shuffled_rows.count(n_rows) <= 3, "to drop copies, lone states and lone people"
