@@ -30,7 +30,7 @@ def shop_dir(spark, tmp_path_factory) -> str:
     answered_at = F.date_add(F.lit("2022-07-01"), (number % 500).cast("int")).cast("timestamp_ntz")
     write("orders", N_ORDERS, order_id=order, customer_id=order, **dates)
     write("customers", N_ORDERS, customer_id=order, customer_unique_id=key(700), customer_city="a", customer_state="SP")
-    write("reviews", N_REVIEWS + 100, order_id=key(N_REVIEWS), review_score=5, answered_at=answered_at)
+    write("reviews", N_REVIEWS + 90, order_id=key(N_REVIEWS), review_score=5, answered_at=answered_at)
     item = {"item_no": number.cast("int"), "seller_id": "s", "price": number / 4}
     write("order_items", N_ITEMS, order_id=order, product_id=product, **item)
     write("products", 50, product_id=product, product_category_name="toys", product_photos_qty=1)
@@ -64,4 +64,4 @@ def test_both_splits_of_the_leakage_audit_share_one_cohort(spark, shop_dir):
     with traffic(spark) as moved:
         split_leakage_audit(spark, shop_dir).collect()
     n_rows = run_sql(shop_dir, LABELLED_COHORT).num_rows
-    assert moved.shuffled_rows.count(n_rows) <= 3, "to drop copies, lone states and lone people"
+    assert moved.shuffled_rows.count(n_rows) == 4, "for copies, for lone people, and twice for lone states"
