@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starcast.columns import DATE_TEXTS
 from starcast.plans.baseline import split_leakage_audit
+from starcast.plans.campaigns import campaign_audience
 from starcast.plans.cohort_sql import LABELLED_COHORT
 from starcast.streaming.cohort_refresh import cohort_incremental_refresh
 from starcast.streaming.cohort_refresh_sql import COHORT_INCREMENTAL_REFRESH
@@ -65,3 +66,10 @@ def test_both_splits_of_the_leakage_audit_share_one_cohort(spark, shop_dir):
         split_leakage_audit(spark, shop_dir).collect()
     n_rows = run_sql(shop_dir, LABELLED_COHORT).num_rows
     assert moved.shuffled_rows.count(n_rows) == 4, "for copies, for lone people, and twice for lone states"
+
+
+@pytest.mark.parametrize("job", [campaign_audience])
+def test_items_of_reviewed_orders_are_shuffled_only_once(spark, shop_dir, published, job):
+    with traffic(spark) as moved:
+        job(spark, shop_dir, model_dir=published.folder)
+    assert moved.shuffled_rows.count(N_ITEMS) == 1
