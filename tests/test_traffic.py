@@ -7,6 +7,7 @@ from starcast.columns import DATE_TEXTS
 from starcast.plans.baseline import split_leakage_audit
 from starcast.plans.campaigns import campaign_audience
 from starcast.plans.cohort_sql import LABELLED_COHORT
+from starcast.plans.scoring import score_unreviewed_orders
 from starcast.streaming.cohort_refresh import cohort_incremental_refresh
 from starcast.streaming.cohort_refresh_sql import COHORT_INCREMENTAL_REFRESH
 from starcast.streaming.items import score_order_item_stream
@@ -68,7 +69,7 @@ def test_both_splits_of_the_leakage_audit_share_one_cohort(spark, shop_dir):
     assert moved.shuffled_rows.count(n_rows) == 4, "for copies, for lone people, and twice for lone states"
 
 
-@pytest.mark.parametrize("job", [campaign_audience])
+@pytest.mark.parametrize("job", [campaign_audience, score_unreviewed_orders])
 def test_items_of_reviewed_orders_are_shuffled_only_once(spark, shop_dir, published, job):
     with traffic(spark) as moved:
         job(spark, shop_dir, model_dir=published.folder)
