@@ -1,3 +1,6 @@
+import tracemalloc
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,3 +39,16 @@ def test_a_stored_forest_gives_exactly_the_numbers_of_mllib(spark, forest, tmp_p
         assert rows_of(model.score(rows), "row_hash", "probability", "prediction") == expected
         assert model.importances() == pytest.approx(inline.importances())
     assert rows_of(forest.score(rows.where("row_hash = ''"))) == []
+
+
+def test_scoring_holds_a_bin_per_feature_and_not_a_value_per_threshold(forest):
+    n_rows, nodes = 10_000, forest.parts[0].nodes.value
+    columns = np.random.default_rng(3).uniform(0, 50, (len(forest.features), n_rows))
+    tracemalloc.start()
+    try:
+        probabilities = nodes.probability(columns)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 5 * columns.nbytes
+    assert probabilities[:7].tolist() == nodes.probability(columns[:, :7]).tolist()

@@ -1,17 +1,29 @@
 """How often jobs move their largest tables, on a made-up shop that is planned like a large one."""
 
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
 from starcast.columns import DATE_TEXTS
+from starcast.models.settings import ForestSetting
+from starcast.models.training import FIT_SEED, training_rows
+from starcast.operators import narrowing
+from starcast.operators.cleaning import build_cohort
+from starcast.operators.ranking import among_first
+from starcast.operators.sampling import bounded_sample
 from starcast.plans.baseline import split_leakage_audit
 from starcast.plans.campaigns import campaign_audience
 from starcast.plans.cohort_sql import LABELLED_COHORT
-from starcast.plans.scoring import score_unreviewed_orders
+from starcast.plans.feedback import newcomer_model_metrics
+from starcast.plans.loading import load_exports
+from starcast.plans.scoring import read_unreviewed_items, score_unreviewed_orders
+from starcast.sources.csv_feeds import CsvOptions
+from starcast.sources.shop import SCHEMAS, read_shop
 from starcast.streaming.cohort_refresh import cohort_incremental_refresh
 from starcast.streaming.cohort_refresh_sql import COHORT_INCREMENTAL_REFRESH
 from starcast.streaming.items import score_order_item_stream
-from tests.support import assert_same_rows, run_sql, session_settings, traffic
+from tests.support import assert_same_rows, labelled_features, rows_of, run_sql, session_settings, traffic
 
 N_ORDERS, N_REVIEWS, N_ITEMS = 2000, 1800, 3001
 
@@ -36,6 +48,9 @@ def shop_dir(spark, tmp_path_factory) -> str:
     item = {"item_no": number.cast("int"), "seller_id": "s", "price": number / 4}
     write("order_items", N_ITEMS, order_id=order, product_id=product, **item)
     write("products", 50, product_id=product, product_category_name="toys", product_photos_qty=1)
+    for name in ("score_requests", "request_reviews"):
+        columns = [F.lit(None).cast(kind).alias(column) for column, kind in SCHEMAS[name].items()]
+        spark.range(0).select(*columns).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -74,3 +89,63 @@ def test_items_of_reviewed_orders_are_shuffled_only_once(spark, shop_dir, publis
     with traffic(spark) as moved:
         job(spark, shop_dir, model_dir=published.folder)
     assert moved.shuffled_rows.count(N_ITEMS) == 1
+
+
+def test_newcomers_and_the_cohort_share_one_join_of_the_items(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr("starcast.plans.feedback.DEFAULT_SETTINGS", {"default_forest": ForestSetting(n_trees=1)})
+    with traffic(spark) as moved:
+        newcomer_model_metrics(spark, shop_dir).collect()
+    assert moved.shuffled_rows.count(N_ITEMS) == 2, "once by product and once by order"
+
+
+def test_the_records_of_a_split_file_are_never_gathered_by_file(spark, tmp_path):
+    (tmp_path / "export").write_text("order_id,review_score\n" + "".join(f"{order},5\n" for order in range(N_REVIEWS)))
+    csv = CsvOptions({"shop_reviews": "export"}, split_files=True)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4kb"}), traffic(spark) as moved:
+        reviews = load_exports(spark, str(tmp_path), csv)["shop_reviews"]
+    assert sorted(int(row.order_id) for row in reviews.collect()) == list(range(N_REVIEWS))
+    assert max(moved.shuffled_rows) < 10, "only the totals of the pieces"
+
+
+def test_a_split_reads_its_tie_columns_only_if_it_cuts_through_a_tie(spark):
+    ordered = [("aaa0", 9), ("aaa1", 1), ("aaa1", 2), ("aaa2", 0)]
+    rows = spark.createDataFrame(ordered, "hash string, tie int")
+    assert rows_of(rows.where(among_first(rows, "hash", ["tie"], Fraction(2, 4)))) == ordered[:2]
+    only_hashes = spark.createDataFrame([row[:1] for row in ordered], "hash string")
+    first = only_hashes.where(among_first(rows, "hash", ["tie"], Fraction(3, 4)))
+    assert rows_of(first) == [row[:1] for row in ordered[:3]]
+
+
+def test_the_features_are_computed_once_to_pick_the_rows_of_a_fit(spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(price: float) -> float:
+        n_computed.add(1)
+        return price
+
+    train = labelled_features(spark, 2000)
+    with training_rows(train.withColumn("price", counted.asNondeterministic()("price")), 100) as training:
+        picked = training.rows.collect()
+    assert n_computed.value == 2000
+    with training_rows(bounded_sample(train, sorted(train.columns), 100, FIT_SEED), None) as expected:
+        assert picked == expected.rows.collect()
+
+
+def test_large_tables_are_not_shuffled_whole_to_score_unreviewed_orders(spark, shop_dir, published, monkeypatch):
+    expected = score_unreviewed_orders(spark, shop_dir, model_dir=published.folder)
+    monkeypatch.setattr(narrowing, "MIN_SIEVED_BYTES", 0)
+    with traffic(spark) as moved:
+        scored = score_unreviewed_orders(spark, shop_dir, model_dir=published.folder)
+    assert moved.shuffled_rows.count(N_ITEMS) == 0
+    assert moved.shuffled_rows.count(N_ORDERS) == 1, "the orders, and not their customers"
+    assert_same_rows(scored, expected)
+
+
+@pytest.mark.parametrize("n_words", [1, narrowing.SIEVE_WORDS])
+def test_a_sieve_changes_no_row_even_when_it_is_crowded(spark, odd_dir, monkeypatch, n_words):
+    unreviewed = read_unreviewed_items(spark, odd_dir)
+    monkeypatch.setattr(narrowing, "MIN_SIEVED_BYTES", 0)
+    monkeypatch.setattr(narrowing, "SIEVE_WORDS", n_words)
+    assert_same_rows(read_unreviewed_items(spark, odd_dir), unreviewed)
+    assert_same_rows(build_cohort(read_shop(spark, odd_dir)), run_sql(odd_dir, LABELLED_COHORT))
