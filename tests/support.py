@@ -76,7 +76,7 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """Afterwards: the ``shuffled_rows`` and ``written_rows`` of each stage with any, and all ``shuffled_bytes``."""
+    """Afterwards: the ``shuffled_rows`` and ``written_rows`` of each stage with any, and all their bytes."""
     context, group, moved = spark.sparkContext, uuid4().hex, SimpleNamespace()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -90,6 +90,7 @@ def traffic(spark: SparkSession) -> Iterator[SimpleNamespace]:
     moved.shuffled_rows = [n_rows for stage in stages if (n_rows := stage.shuffleWriteRecords())]
     moved.written_rows = [n_rows for stage in stages if (n_rows := stage.outputRecords())]
     moved.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    moved.written_bytes = sum(stage.outputBytes() for stage in stages)
 
 
 def labelled_features(spark: SparkSession, n_rows: int, seed: int = 1, n_values: int = 8) -> DataFrame:

@@ -1,6 +1,7 @@
 """How often jobs move their largest tables, on a made-up shop that is planned like a large one."""
 
 from fractions import Fraction
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,6 +108,15 @@ def test_the_records_of_a_split_file_are_never_gathered_by_file(spark, tmp_path)
     assert max(moved.shuffled_rows) < 10, "only the totals of the pieces"
 
 
+def test_the_stored_lines_and_records_of_a_split_file_take_little_more_room_than_the_file(spark, tmp_path):
+    orders = [sha256(str(number).encode()).hexdigest() for number in range(20_000)]
+    n_bytes = (tmp_path / "export").write_text("order_id,review_score\n" + "".join(f"{order},5\n" for order in orders))
+    with traffic(spark) as moved:
+        tables = load_exports(spark, str(tmp_path), CsvOptions({"shop_reviews": "export"}, split_files=True))
+    assert rows_of(tables["shop_reviews"]) == [(order, 5) for order in sorted(orders)]
+    assert moved.written_bytes < 1.4 * n_bytes
+
+
 def test_a_split_reads_its_tie_columns_only_if_it_cuts_through_a_tie(spark):
     ordered = [("aaa0", 9), ("aaa1", 1), ("aaa1", 2), ("aaa2", 0)]
     rows = spark.createDataFrame(ordered, "hash string, tie int")
