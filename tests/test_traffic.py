@@ -99,6 +99,15 @@ def test_newcomers_and_the_cohort_share_one_join_of_the_items(spark, shop_dir, m
     assert moved.shuffled_rows.count(N_ITEMS) == 2, "once by product and once by order"
 
 
+def test_the_train_rows_are_not_stored_again_with_the_newcomers(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr("starcast.plans.feedback.DEFAULT_SETTINGS", {"default_forest": ForestSetting(n_trees=1)})
+    with traffic(spark) as moved:
+        n_rows = dict(rows_of(newcomer_model_metrics(spark, shop_dir), "split", "n_rows"))
+    assert sorted(n_rows) == ["live", "past", "train"]
+    assert n_rows["past"] in moved.written_rows
+    assert n_rows["train"] + n_rows["past"] not in moved.written_rows
+
+
 def test_the_records_of_a_split_file_are_never_gathered_by_file(spark, tmp_path):
     (tmp_path / "export").write_text("order_id,review_score\n" + "".join(f"{order},5\n" for order in range(N_REVIEWS)))
     csv = CsvOptions({"shop_reviews": "export"}, split_files=True)
