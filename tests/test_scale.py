@@ -10,9 +10,10 @@ from starcast.columns import DATE_TEXTS, FEATURES
 from starcast.models.classifier import Classifier
 from starcast.models.published import INPUT_COLUMNS, ReviewModel
 from starcast.models.settings import ForestSetting
+from starcast.operators import narrowing
 from starcast.operators.cleaning import build_cohort, clean_rows
 from starcast.operators.encoding import MeanEncoding
-from starcast.operators.facts import fact_rows, unreviewed_items
+from starcast.operators.facts import fact_rows, join_customers, join_products, unreviewed_items
 from starcast.operators.narrowing import narrowed
 from starcast.operators.scaling import RobustScaling
 from starcast.sources.shop import Shop, read_shop
@@ -104,6 +105,22 @@ def test_a_hot_person_is_split_in_both_scorings_of_the_publishing_check(skewed,
     assert [*split_keys, split_join_keys(second_scoring)] == [{"customer_unique_id"}] * 2
 
 
+def test_rows_are_sorted_for_a_lookup_only_if_it_is_too_large_to_hash(skewed, as_if_large, monkeypatch):
+    encoding = MeanEncoding.fit(skewed.customers.withColumn("review_score", F.lit(5)))
+
+    def joins() -> list[DataFrame]:
+        items, orders = join_products(skewed.items, skewed.products), join_customers(skewed.orders, skewed.customers)
+        return [items, orders, encoding.apply(skewed.customers)]
+
+    by_hashing = joins()
+    assert ["SortMergeJoin" in final_plan(rows) for rows in by_hashing] == [False] * 3
+    assert "hashpartitioning" not in final_plan(join_products(skewed.items, materialize(skewed.products.limit(10))))
+    monkeypatch.setattr(narrowing, "MAX_HASHED_BYTES", 100)
+    for hashed, merged in zip(by_hashing, joins()):
+        assert "SortMergeJoin" in final_plan(merged)
+        assert_same_rows(hashed, merged)
+
+
 def test_a_table_is_narrowed_without_a_shuffle_and_only_by_a_small_batch(skewed, as_if_large):
     batch = materialize(skewed.reviews.limit(10))
     plan = final_plan(narrowed(skewed.items, batch, "order_id"))
