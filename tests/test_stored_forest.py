@@ -1,13 +1,15 @@
+import time
 import tracemalloc
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.models import stored_forest
-from starcast.models.classifier import Classifier, fit_classifier
+from starcast.models import classifier, stored_forest
+from starcast.models.classifier import Classifier, fit_classifier, fit_on
 from starcast.models.settings import ForestSetting
 from starcast.models.stored_forest import StoredForest
+from starcast.models.training import TrainingRows
 from starcast.storage.files import Location
 from tests.support import labelled_features, rows_of
 
@@ -23,6 +25,21 @@ def test_only_the_large_parts_of_a_forest_leave_the_heap(forest):
     assert [(isinstance(part, StoredForest), part.getNumTrees) for part in forest.parts] == [(True, 20), (False, 1)]
 
 
+@pytest.mark.parametrize("n_rows, n_at_once", [(1000, 5), (10**9, 3)])
+def test_all_parts_of_a_forest_grow_at_once_if_the_heap_has_room(spark, monkeypatch, n_rows, n_at_once):
+    growing = []
+
+    def count_growing(estimator, _) -> int:
+        growing.append(estimator)
+        time.sleep(1)
+        n_growing = len(growing)
+        growing.remove(estimator)
+        return n_growing
+
+    monkeypatch.setattr(classifier, "_fit_part", count_growing)
+    assert max(fit_on(TrainingRows(spark.range(0), n_rows), ForestSetting()).parts) == n_at_once
+
+
 def test_a_stored_forest_gives_exactly_the_numbers_of_mllib(spark, forest, tmp_path, monkeypatch):
     folder = Location(spark, str(tmp_path))
     forest.save(folder)
