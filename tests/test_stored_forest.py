@@ -69,3 +69,26 @@ def test_scoring_holds_a_bin_per_feature_and_not_a_value_per_threshold(forest):
         tracemalloc.stop()
     assert peak_bytes < 5 * columns.nbytes
     assert probabilities[:7].tolist() == nodes.probability(columns[:, :7]).tolist()
+
+
+def test_scoring_holds_one_word_per_row_for_all_its_bins(forest):
+    nodes = forest.parts[0].nodes.value
+    columns = np.full((len(forest.features), 10_000), 25.0)
+    tracemalloc.start()
+    try:
+        probabilities = nodes.probability(columns)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 2 * columns.nbytes
+    assert set(probabilities) == set(nodes.probability(columns[:, :1]))
+
+
+def test_a_stored_forest_is_exact_with_more_thresholds_than_usual(spark, monkeypatch):
+    rows, setting = labelled_features(spark, 3000, n_values=1000), ForestSetting(n_trees=5, max_depth=10)
+    monkeypatch.setattr("starcast.models.settings.N_BINS", 100)
+    inline = fit_classifier(rows, setting)
+    monkeypatch.setattr(stored_forest, "MAX_INLINE_NODES", 0)
+    stored = fit_classifier(rows, setting)
+    assert min(map(len, stored.parts[0].nodes.value.thresholds)) > 32
+    assert rows_of(stored.score(rows)) == rows_of(inline.score(rows))
