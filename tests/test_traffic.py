@@ -6,11 +6,12 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.columns import DATE_TEXTS
+from starcast.columns import CLEAN_COLUMNS, DATE_TEXTS
 from starcast.models.settings import ForestSetting
 from starcast.models.training import FIT_SEED, training_rows
-from starcast.operators import narrowing
-from starcast.operators.cleaning import build_cohort
+from starcast.operators import cleaning, narrowing
+from starcast.operators.cleaning import build_cohort, clean_rows, stored_clean_rows, with_salt
+from starcast.operators.facts import weighted_fact_rows
 from starcast.operators.ranking import among_first
 from starcast.operators.sampling import bounded_sample
 from starcast.plans.baseline import split_leakage_audit
@@ -168,3 +169,29 @@ def test_a_sieve_changes_no_row_even_when_it_is_crowded(spark, odd_dir, monkeypa
     monkeypatch.setattr(narrowing, "SIEVE_WORDS", n_words)
     assert_same_rows(read_unreviewed_items(spark, odd_dir), unreviewed)
     assert_same_rows(build_cohort(read_shop(spark, odd_dir)), run_sql(odd_dir, LABELLED_COHORT))
+
+
+def test_only_salts_and_likely_copies_are_shuffled_to_drop_copies(spark, shop_dir, monkeypatch):
+    shop = read_shop(spark, shop_dir)
+    with traffic(spark) as joins:
+        weighted_fact_rows(shop).dropna().select(*CLEAN_COLUMNS).collect()
+    with traffic(spark) as whole:
+        expected = stored_clean_rows(shop)
+    monkeypatch.setattr(narrowing, "MIN_SIEVED_BYTES", 0)
+    with traffic(spark) as sieved:
+        clean = stored_clean_rows(shop)
+    assert sieved.shuffled_bytes - joins.shuffled_bytes < (whole.shuffled_bytes - joins.shuffled_bytes) / 2
+    assert_same_rows(clean, expected)
+
+
+@pytest.mark.parametrize("keep", [(), ("order_id", "n_copies")])
+@pytest.mark.parametrize("n_salts", [3, 2**31])
+def test_copies_are_merged_exactly_even_if_salts_collide(spark, odd_dir, monkeypatch, keep, n_salts):
+    shop = read_shop(spark, odd_dir)
+    free = shop.items.withColumn("price", F.lit(-0.0)).distinct()
+    shop = shop._replace(items=shop.items.union(shop.items).union(free))
+    monkeypatch.setattr(narrowing, "MIN_SIEVED_BYTES", 0)
+    monkeypatch.setattr(cleaning, "with_salt", lambda rows: with_salt(rows).withColumn("salt", F.col("salt") % n_salts))
+    clean = stored_clean_rows(shop, keep=keep).drop("salt")
+    assert_same_rows(clean, clean_rows(shop).select(*CLEAN_COLUMNS, *keep))
+    assert {str(price) for (price,) in rows_of(clean, "price") if price == 0} == {"0.0"}
